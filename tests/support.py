@@ -1,8 +1,10 @@
 """Building small inputs and comparing results."""
 
 import gzip
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -84,6 +86,24 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-7) -> None:
     assert len(actual) == len(expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in changes}
+    try:
+        for key, value in changes.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def line(year=2024, month=1, day=10, hour=0, **measures) -> str:
     """A report line in the source's fixed-width layout; what is not given is missing."""
     numbers = "".join(f" {measures.get(name, -9999):>5}" for name in MEASURES)

@@ -5,17 +5,21 @@ import io
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from dayvane.definitions import definition
 from dayvane.schema import DECIMAL, MEASURES
 from dayvane.sources.datasets import Dataset
+from dayvane.sources.files import OwnFolder
 
 STATION = "100000-20000"
 OTHER_STATION = "300000-40000"
@@ -42,9 +46,9 @@ def frame(spark: SparkSession, dataset: Dataset, rows: Iterable[dict]) -> DataFr
     return spark.createDataFrame(arrow_table(dataset, rows))
 
 
-def write_rows(path: Path | str, dataset: Dataset, rows: Iterable[dict]) -> None:
+def write_rows(path: Path | str, dataset: Dataset, rows: Iterable[dict], without=()) -> None:
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(dataset, rows), path)
+    pq.write_table(arrow_table(dataset, rows).drop_columns(without), path)
 
 
 def read_rows(dataset: Dataset, data_dir: str) -> list[dict]:
@@ -135,3 +139,37 @@ def copy_of(lines: list[str], snapshot_date, file_name=f"{STATION}-2024.gz") ->
 
 def report(hour=0, day=10, month=1, year=2024, station_id=STATION, **measures) -> dict:
     return dict(station_id=station_id, year=year, month=month, day=day, hour=hour, **measures)
+
+
+def day(on: date, station_id: str | None = STATION, n_records: int = 4, **values) -> dict:
+    return dict(station_id=station_id, date=on, n_records=n_records, **values)
+
+
+def temperatures(table) -> dict[tuple[str, date], float]:
+    """A daily table as each station-day's mean temperature. No key may be there twice."""
+    rows = table.read().collect()
+    found = {(row.station_id, row.date): row.air_temperature_avg for row in rows}
+    assert len(found) == len(rows)
+    return found
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopped_at_commit(table: Path | str, after: bool = False) -> Iterator[None]:
+    """Expect the block to be cut off just before, or just after, its next commit to a table."""
+    publish = OwnFolder.publish_as
+
+    def publish_or_stop(folder: OwnFolder, uri: str) -> bool:
+        if f"{table}/_commits/" not in uri:
+            return publish(folder, uri)
+        if after:
+            publish(folder, uri)
+        raise Stopped
+
+    with mock.patch.object(OwnFolder, "publish_as", publish_or_stop):
+        with pytest.raises((Stopped, StreamingQueryException)) as caught:
+            yield
+    assert "Stopped" in repr(caught.value) + str(caught.value)

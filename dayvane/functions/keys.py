@@ -64,15 +64,9 @@ def legacy_station(file_name: Column | str) -> Column:
 def natural_order(name: Column) -> Column:
     """A string that sorts as ``name`` does when its runs of digits are read as numbers.
 
-    A number is written as the length of its length, its length, and its digits, so shorter
-    numbers come first however long they get. The hyphen moves behind the letters.
+    A number loses its leading zeros and gains a ``#`` for each digit, as in ``##!42``. So shorter
+    numbers come first however long they get, and all of them before any letter. The hyphen moves
+    behind the letters.
     """
-
-    def encode(run: Column) -> Column:
-        digits = F.ltrim(run, F.lit("0"))
-        length = F.length(digits).cast("string")
-        number = F.concat(F.length(length).cast("string"), length, digits)
-        return F.when(run.rlike("[0-9]"), number).otherwise(F.translate(run, "-", "~"))
-
-    runs = F.regexp_extract_all(name, F.lit("[0-9]+|[^0-9]+"), 0)
-    return F.array_join(F.transform(runs, encode), "")
+    doubled = F.regexp_replace(name, "0*([0-9]+)", "$1!$1")
+    return F.translate(F.regexp_replace(doubled, "[0-9](?=[0-9]*!)", "#"), "-", "~")

@@ -14,15 +14,17 @@ def id_fits(station_id: Column | str = "station_id", max_length: int = MAX_ID_LE
 
 
 def exact_mean(total: str, count: str, kind: str = DECIMAL) -> Column:
-    """``total / count`` as ``kind``, halves away from zero; null if the count is 0.
+    """The mean of integers as an 'int' or to five places, halves away from zero; null for none.
 
-    Sums stay integers during aggregation and only this last step is decimal. Its quotient has 18
-    places, too many for any count below 10**12 to be mistaken for a tie at the fifth.
+    Whole-number division cuts the mean off after the sixth place, which decides the rounding. That
+    is several times faster than decimal division. Only the remainder is scaled up, so nothing
+    overflows below 10**12 values.
     """
-    quotient = f"try_divide(CAST({total} AS decimal(20,0)), CAST({count} AS decimal(20,0)))"
+    millionths = f"{total} div {count} * 1000000 + {total} % {count} * 1000000 div {count}"
+    mean = f"CAST({millionths} AS decimal(16,0)) * 0.000001"
     if kind == "int":
-        quotient = f"round({quotient})"
-    return F.expr(f"CAST({quotient} AS {kind})")
+        mean = f"round({mean})"
+    return F.expr(f"if({count} > 0, CAST({mean} AS {kind}), NULL)")
 
 
 def is_plausible(column: str) -> Column:

@@ -1,9 +1,11 @@
-"""Rules for bringing new daily rows together with stored ones. None of them deletes a key.
+"""Rules for bringing new rows together with stored ones.
 
-Both sides hold each station and date at most once, so these joins and windows cannot be skewed.
+Both sides hold each key at most once, so these joins cannot be skewed. They are all anti joins,
+which carry only the other side's key, and which Spark turns into a broadcast if that is small.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,26 +14,40 @@ from dayvane.functions.measures import id_fits
 from dayvane.schema import DAILY_KEY
 
 
-def upsert(stored: DataFrame, new: DataFrame, key: list[str] = DAILY_KEY) -> DataFrame:
+@dataclass(frozen=True)
+class Rule:
+    """A merge as the least that it has to write.
+
+    The result is ``write(stored, new)`` together with the side that the rule keeps whole, whose
+    files stay as they are.
+    """
+
+    write: Callable[[DataFrame, DataFrame], DataFrame]
+    keeps_stored: bool = False
+    keeps_new: bool = False
+
+
+def upsert(key: Iterable[str] = DAILY_KEY) -> Rule:
     """A new row replaces the whole stored row of its key, nulls included, or is added."""
-    return stored.join(new, key, "left_anti").unionByName(new)
+    return Rule(lambda stored, new: _unmatched(stored, new, key), keeps_new=True)
 
 
-def add_missing(stored: DataFrame, new: DataFrame) -> DataFrame:
+def add_missing(key: Iterable[str] = DAILY_KEY) -> Rule:
     """Stored rows stay as they are; a new row is added only where its key is absent."""
-    return upsert(new, stored)
+    return Rule(lambda stored, new: _unmatched(new, stored, key), keeps_stored=True)
 
 
-def upsert_unless_older(*rank: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """An upsert that spares the stored rows which rank higher than their new counterpart."""
+def upsert_unless_older(*rank: str) -> Rule:
+    """An upsert that spares the stored days whose ``rank`` columns are greater; null is least."""
+    own, other = (
+        f"struct({', '.join(f'{side}.{name}' for name in rank)})" for side in ("own", "other")
+    )
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.withColumn("is_new", F.lit(False)).unionByName(
-            new.withColumn("is_new", F.lit(True))
-        )
-        return highest_ranking(both, *rank, "is_new").drop("is_new")
+    def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
+        spared = _unmatched(stored, new, DAILY_KEY, f"{other} >= {own}")
+        return spared.unionByName(_unmatched(new, stored, DAILY_KEY, f"{other} > {own}"))
 
-    return combine
+    return Rule(winners)
 
 
 def highest_ranking(versions: DataFrame, *rank: str) -> DataFrame:
@@ -49,3 +65,9 @@ def broken_keys(rows: DataFrame) -> DataFrame:
     )
     counted = rows.groupBy(*DAILY_KEY).count()
     return counted.select(*DAILY_KEY, fault.alias("fault")).where("fault IS NOT NULL")
+
+
+def _unmatched(own: DataFrame, other: DataFrame, key: Iterable[str], *also: str) -> DataFrame:
+    """The rows of ``own`` whose key ``other`` lacks. Nulls in a key are equal."""
+    matches = " AND ".join([*(f"own.{name} <=> other.{name}" for name in key), *also])
+    return own.alias("own").join(other.alias("other"), F.expr(matches), "left_anti")

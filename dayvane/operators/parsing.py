@@ -8,6 +8,10 @@ space is a field too many. A line's ``fault`` is the first that applies, or null
 ``integer``  one of the last 12 is not a sign and ASCII digits within 32 bits
 ``station``  the first is missing or has the wrong length
 ``date``     year, month and day name no real day
+
+Nearly all lines are *aligned*: they keep to the source's fixed columns. One pattern proves such a
+line well-formed, and its numbers are then cut out by position, only those that a query uses. Just
+the remaining lines are split at their white space.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,21 +20,39 @@ from pyspark.sql import functions as F
 from dayvane.functions.dates import has_real_date
 from dayvane.functions.keys import file_station, key_file_name
 from dayvane.functions.measures import id_fits
-from dayvane.schema import INTEGER_FIELDS, MAX_ID_LENGTH, MISSING, STAGING_COLUMNS
+from dayvane.schema import INTEGER_FIELDS, MAX_ID_LENGTH, MEASURES, MISSING, STAGING_COLUMNS
 from dayvane.sources.archives import block_lines
 from dayvane.sources.gzip_text import OK
 
 LINE_KEY = ["file_name", "snapshot_date", "line_no"]
 
-# Casts overlook control characters around a number, so the text after the first field is also
-# matched against the characters it may hold. Spelled out, these classes compile to a bit test.
-_LOOSE = (r"\s+", r"\A\S*+[ \t\n\x0B\f\r+\-0123456789]*+\z")
-_SINGLE_BLANKS = (" ", r"\A[^ ]*+[ +\-0123456789]*+\z")
+# Where each number starts in an aligned line, and how wide it is. A blank stands between them.
+_CELLS = {
+    "year": (1, 4),
+    "month": (6, 2),
+    "day": (9, 2),
+    "hour": (12, 2),
+    **{measure: (15 + 6 * n, 5) for n, measure in enumerate(MEASURES)},
+}
+_RIGHT_ALIGNED_IN_FIVE = r"(?:[-0-9]\d\d\d|   [- 0-9]|  [-0-9]\d| [-0-9]\d\d)\d"
+_ALIGNED = r"\A\d\d\d\d \d\d \d\d \d\d" + f" {_RIGHT_ALIGNED_IN_FIVE}" * len(MEASURES) + r"\z"
+
+# A normalised line whose numbers are all too short to overflow.
+_SHORT_NUMBERS = r"\A[^ ]*+" + r" -?+\d{1,9}+" * len(INTEGER_FIELDS) + r"\z"
+
+# A cast alone would overlook control characters around a number, and a pattern its range.
+# What cannot be cast becomes null, which sorts first.
+_NUMBERS = f"slice(fields, 2, {len(INTEGER_FIELDS)})"
+_FAULT_OF_FIELDS = rf"""CASE
+    WHEN size(fields) != {len(STAGING_COLUMNS)} THEN 'fields'
+    WHEN array_join({_NUMBERS}, ' ') NOT RLIKE r'\A[+-]?\d++(?: [+-]?\d++)*+\z' THEN 'integer'
+    WHEN sort_array(try_cast({_NUMBERS} AS array<int>))[0] IS NULL THEN 'integer'
+END"""
 
 
 def normalized_line(station: Column | str) -> Column:
     """The normalised form of the ``value`` column."""
-    return F.regexp_replace(_prefixed(station), r"\s+", " ")
+    return F.regexp_replace(F.concat(station, F.lit(" "), "value"), r"\s+", " ")
 
 
 def normalize_lines(lines: DataFrame) -> DataFrame:
@@ -40,9 +62,7 @@ def normalize_lines(lines: DataFrame) -> DataFrame:
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add the staging columns and ``fault`` to rows of ``file_name`` and ``value``."""
-    return _check_station_and_date(
-        _type_fields(lines, _prefixed(file_station("file_name")), *_LOOSE)
-    )
+    return _check_raw_lines(lines.withColumn("station", file_station("file_name")), MAX_ID_LENGTH)
 
 
 def check_archives(blocks: DataFrame, max_id_length: int = MAX_ID_LENGTH) -> DataFrame:
@@ -51,9 +71,9 @@ def check_archives(blocks: DataFrame, max_id_length: int = MAX_ID_LENGTH) -> Dat
     An archive without lines leaves one row with a null ``line_no``. Its ``fault`` is the reason
     why the archive was skipped, or null if it is sound and merely empty.
     """
-    lines = block_lines(blocks.withColumn("station", file_station(key_file_name())))
-    typed = _type_fields(lines, _prefixed("station"), *_LOOSE)
-    return _check_station_and_date(typed, max_id_length).selectExpr(
+    station = F.when(F.col("text").isNotNull(), file_station(key_file_name()))
+    lines = block_lines(blocks.withColumn("station", station))
+    return _check_raw_lines(lines, max_id_length).selectExpr(
         "object_key AS source",
         "line_no",
         "value",
@@ -68,9 +88,20 @@ def check_combined_lines(lines: DataFrame, max_id_length: int) -> DataFrame:
     Every single blank separates fields. Ids may be short and dates are not looked at: the staging
     table takes them, and the rules of the daily table apply later.
     """
-    typed = _type_fields(lines, F.col("value"), *_SINGLE_BLANKS)
-    return typed.withColumn(
-        "fault", F.expr(f"nvl(fault, if(length(station_id) <= {max_id_length}, NULL, 'station'))")
+    fault = f"if(value RLIKE r'{_SHORT_NUMBERS}', NULL, {_FAULT_OF_FIELDS}) AS fault"
+    numbers = (
+        _number(f"if(fault IS NULL, get(fields, {place}), NULL)", name)
+        for place, name in enumerate(INTEGER_FIELDS, start=1)
+    )
+    return (
+        lines.selectExpr("*", _computed_once("split(value, ' ', -1) AS fields"))
+        .selectExpr("*", _computed_once(fault, f"nullif(fields[0], '{MISSING}') AS station_id"))
+        .selectExpr(
+            *lines.columns,
+            "station_id",
+            *numbers,
+            f"nvl(fault, if(length(station_id) <= {max_id_length}, NULL, 'station')) AS fault",
+        )
     )
 
 
@@ -92,53 +123,48 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     return check_lines(lines).where("fault IS NOT NULL").select(*LINE_KEY, "value", "fault")
 
 
-def _prefixed(station: Column | str) -> Column:
-    return F.concat(station, F.lit(" "), "value")
-
-
-def _computed_once(*expressions: str) -> str:
-    """Select expressions through a one-row generator.
-
-    Catalyst copies the expressions of a plain projection into every filter that uses them, which
-    here would split each line dozens of times. It cannot push a filter through a generator.
-    """
-    return f"inline(array(struct({', '.join(expressions)})))"
+def report_fault(max_id_length: int = MAX_ID_LENGTH) -> Column:
+    """Why a typed report cannot enter the daily table: 'station', 'date', or null if it can."""
+    return (
+        F.when(~id_fits(max_length=max_id_length), "station")
+        .when(has_real_date(), None)
+        .otherwise("date")
+    )
 
 
-def _type_fields(rows: DataFrame, line: Column, separator: str, alphabet: str) -> DataFrame:
-    numbered = list(enumerate(INTEGER_FIELDS, start=1))
-    split = _computed_once(
-        f"split(line, r'{separator}', -1) AS fields", f"line RLIKE r'{alphabet}' AS numeric"
-    )
-    complete = f"size(fields) = {len(STAGING_COLUMNS)}"
-    typed = _computed_once(
-        f"nullif(fields[0], '{MISSING}') AS station_id",
-        *(
-            f"if(numeric AND {complete} AND get(fields, {n}) != '{MISSING}',"
-            f" try_cast(get(fields, {n}) AS int), NULL) AS {name}"
-            for n, name in numbered
-        ),
-    )
-    unreadable = " OR ".join(
-        f"({name} IS NULL AND get(fields, {n}) != '{MISSING}')" for n, name in numbered
+def _check_raw_lines(lines: DataFrame, max_id_length: int) -> DataFrame:
+    """Replace ``station`` by the staging columns and ``fault``. Aligned lines get no ``fields``."""
+    aligned = rf"value RLIKE r'{_ALIGNED}' AND station NOT RLIKE r'\s'"
+    fields = rf"if({aligned}, NULL, split(concat(station, ' ', value), r'\s+', -1)) AS fields"
+    station_id = f"nullif(nvl(fields[0], station), '{MISSING}') AS station_id"
+    year, month, day, *hour_and_measures = (
+        _number(
+            f"""CASE
+                WHEN fields IS NULL THEN string(substring(bytes, {start}, {width}))
+                WHEN fault IS NULL THEN get(fields, {place})
+            END""",
+            name,
+        )
+        for place, (name, (start, width)) in enumerate(_CELLS.items(), start=1)
     )
-    fault = f"CASE WHEN NOT {complete} THEN 'fields' WHEN {unreadable} THEN 'integer' END AS fault"
     return (
-        rows.withColumn("line", line)
-        .selectExpr("*", split)
-        .selectExpr("*", typed)
-        .selectExpr(*rows.columns, *STAGING_COLUMNS, fault)
+        lines.selectExpr("*", _computed_once(fields, "binary(value) AS bytes"))
+        .selectExpr("*", _computed_once(f"if(fields IS NULL, NULL, {_FAULT_OF_FIELDS}) AS fault"))
+        .selectExpr("*", _computed_once(station_id, year, month, day), *hour_and_measures)
+        .withColumn("fault", F.coalesce("fault", report_fault(max_id_length)))
+        .drop("station", "fields", "bytes")
     )
 
 
-def _check_station_and_date(typed: DataFrame, max_id_length: int = MAX_ID_LENGTH) -> DataFrame:
-    return typed.withColumn("fault", F.coalesce("fault", report_fault(max_id_length)))
+def _number(text: str, name: str) -> str:
+    return f"try_cast(nullif({text}, '{MISSING}') AS int) AS {name}"
 
 
-def report_fault(max_id_length: int = MAX_ID_LENGTH) -> Column:
-    """Why a typed report cannot enter the daily table: 'station', 'date', or null if it can."""
-    return (
-        F.when(~id_fits(max_length=max_id_length), "station")
-        .when(has_real_date(), None)
-        .otherwise("date")
-    )
+def _computed_once(*expressions: str) -> str:
+    """Select expressions through a one-row generator.
+
+    Catalyst copies the expressions of a plain projection into every filter that uses them. Here
+    that would match each line dozens of times, in a method too long for the JVM to compile. It
+    cannot push a filter through a generator.
+    """
+    return f"inline(array(struct({', '.join(expressions)})))"

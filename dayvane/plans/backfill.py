@@ -18,7 +18,7 @@ from dayvane.tables.daily import DailyTable
 
 OnConflict = Literal["fail", "replace", "keep"]
 
-_MERGE_RULES = {"fail": None, "replace": merging.upsert, "keep": merging.add_missing}
+_MERGE_RULES = {"fail": None, "replace": merging.upsert(), "keep": merging.add_missing()}
 
 
 def load_years(
@@ -40,7 +40,7 @@ def load_years(
     A scheduler that retries should pass a ``load_id``. The table remembers it with the rows, so a
     retry of a run that did get through does nothing, instead of failing on its own rows.
     """
-    combine = _MERGE_RULES[on_conflict]
+    rule = _MERGE_RULES[on_conflict]
     table = DailyTable(spark, target).create()
     run = run_name("backfill", years)
     load = Load(load_id) if load_id else None
@@ -52,9 +52,9 @@ def load_years(
         other_year = F.when(F.col("year") != file_year(), "other_year")
         checked = checked.withColumn("fault", F.coalesce("fault", other_year))
     with staged(checked, table.quarantine, run, strict) as stage:
-        days = summarize(stage.reports).withColumn("loaded_by", F.lit("historical"))
-        if combine:
-            table.merge(days, combine, load)
+        days = summarize(stage.passed).withColumn("loaded_by", F.lit("historical"))
+        if rule:
+            table.merge(days, rule, load)
         else:
             table.insert(days, load)
     return LoadReport(run, stage.refused, table.version())

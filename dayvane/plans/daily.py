@@ -29,5 +29,5 @@ def load_recent_changes(
         spark, source, [periods.open_year(run_time)], periods.change_cutoff(run_time)
     )
     with staged(check_archives(changed.blocks()), table.quarantine, run, strict) as stage:
-        table.merge(summarize(stage.reports).withColumn("loaded_by", F.lit("daily")))
+        table.merge(summarize(stage.passed).withColumn("loaded_by", F.lit("daily")))
     return LoadReport(run, stage.refused, table.version())

@@ -50,12 +50,12 @@ def _ingest(
 ) -> DataFrame:
     """Load the files without a bad line, quarantine the bad lines, and report on every file."""
     spark = lines.sparkSession
-    text_files = lines.where(F.col("file_path").rlike(_TEXT_FILE))
-    checked = check_combined_lines(text_files.selectExpr("file_path AS source", "value"), max_id_length)
-    with staged(checked, Quarantine(spark, target), run) as stage:
+    wanted = lines.where(F.col("file_path").rlike(_TEXT_FILE))
+    checked = check_combined_lines(wanted.selectExpr("file_path AS source", "value"), max_id_length)
+    with staged(checked, Quarantine(spark, target), run, keep=["source"]) as stage:
         report = materialize(_file_report(stage.rows), "files")
         refused = report.where("NOT loaded").selectExpr("file_path AS source")
-        years = [row.year for row in report.select("year").distinct().collect()] if by_year else None
+        years = [row[0] for row in report.select("year").distinct().collect()] if by_year else None
         accepted = Lookup(refused, ["source"]).join_to(stage.rows, "left_anti")
         staging_table(spark, target).replace(accepted, years)
     return report

@@ -45,4 +45,4 @@ def upsert_and_refresh(new_days: DataFrame, daily: DailyTable, monthly: StoredTa
             daily.read(years=years).select("*", month_start()).join(touched, MONTH_KEY, "left_semi")
         )
         with monthly.draft(station_months(of_touched).withColumn("refreshed", F.lit(True))) as new:
-            monthly.merge(new, lambda stored, months: upsert(stored, months, MONTH_KEY))
+            monthly.merge(new, upsert(MONTH_KEY))

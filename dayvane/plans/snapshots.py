@@ -13,9 +13,9 @@ from dayvane.functions.keys import key_file_name
 from dayvane.operators import merging
 from dayvane.operators.copies import newest_copies
 from dayvane.operators.parsing import LINE_KEY, check_lines, faulty_lines
-from dayvane.operators.summary import summarize
+from dayvane.operators.summary import daily_rows, summarize
 from dayvane.plans.extract import extract_lines
-from dayvane.plans.staging import LoadReport, staged
+from dayvane.plans.staging import LoadReport, staged, staged_totals
 from dayvane.sources import files
 from dayvane.sources.datasets import RAW_LINES
 from dayvane.sources.scratch import qualify
@@ -57,14 +57,11 @@ def catch_up(spark: SparkSession, landing: str, target: str, strict: bool = Fals
     that gives it four reports. A row from a still newer snapshot stays in the table.
     """
     table = DailyTable(spark, target).create()
-    lines = RAW_LINES.spread(RAW_LINES.read_path(spark, landing))
-    with staged(checked_copies(lines), table.quarantine, "catch-up", strict) as stage:
-        versions = summarize(stage.reports, by=["snapshot_date"])
-        days = merging.highest_ranking(versions, "snapshot_date")
-        table.merge(
-            days.withColumn("loaded_by", F.lit("daily")),
-            merging.upsert_unless_older("snapshot_date"),
-        )
+    checked = checked_copies(RAW_LINES.spread(RAW_LINES.read_path(spark, landing)))
+    by = ["snapshot_date"]
+    with staged_totals(checked, table.quarantine, "catch-up", by, strict=strict) as stage:
+        days = merging.highest_ranking(daily_rows(stage.passed, by), *by)
+        table.merge(days.withColumn("loaded_by", F.lit("daily")), merging.upsert_unless_older(*by))
     return LoadReport("catch-up", stage.refused, table.version())
 
 
@@ -76,7 +73,7 @@ def rebuild(spark: SparkSession, landing: str, target: str, strict: bool = False
     table = DailyTable(spark, target)
     lines = newest_copies(RAW_LINES.spread(RAW_LINES.read_path(spark, landing)))
     with staged(checked_copies(lines), table.quarantine, "rebuild", strict) as stage:
-        table.replace(summarize(stage.reports).withColumn("loaded_by", F.lit("rebuild")))
+        table.replace(summarize(stage.passed).withColumn("loaded_by", F.lit("rebuild")))
     return LoadReport("rebuild", stage.refused, table.version())
 
 

@@ -1,16 +1,21 @@
-"""The step that all loads share: type the input once, and set aside what cannot be loaded."""
+"""The step that all loads share: go through the input once, and set aside what cannot be loaded."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayvane.errors import BadInput
+from dayvane.functions.dates import real_date
+from dayvane.operators.summary import day_totals
 from dayvane.sources.scratch import temporary_copy
 from dayvane.tables.quarantine import Quarantine
 
+# What the quarantine needs to know of a refused line, and a load does not of a good one.
+_EVIDENCE = ("source", "line_no", "value")
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -29,24 +34,54 @@ class Stage:
     refused: dict[str, int]
 
     @property
-    def reports(self) -> DataFrame:
-        """The lines that passed."""
+    def passed(self) -> DataFrame:
+        """The rows that stand for good lines."""
         return self.rows.where("fault IS NULL AND station_id IS NOT NULL")
 
 
-@contextmanager
 def staged(
-    checked: DataFrame, quarantine: Quarantine, run: str, strict: bool = False
-) -> Iterator[Stage]:
+    checked: DataFrame,
+    quarantine: Quarantine,
+    run: str,
+    strict: bool = False,
+    keep: Sequence[str] = (),
+) -> AbstractContextManager[Stage]:
     """Write checked lines to a fresh stage, and their refusals to the quarantine.
 
     The input is decoded and parsed once, however often the stage is read, and no run can see
-    another's leftovers. The stage is dropped when the block ends. With ``strict``, any refusal
-    fails the run before the block begins.
+    another's leftovers. The stage is dropped when the block ends. Good lines lose their ``source``
+    and ``line_no`` unless ``keep`` names them. With ``strict``, any refusal fails the run before
+    the block begins.
+    """
+    unneeded = [name for name in _EVIDENCE if name not in keep]
+    return _stage(_only_where_refused(checked, unneeded), quarantine, run, strict)
+
+
+def staged_totals(
+    checked: DataFrame,
+    quarantine: Quarantine,
+    run: str,
+    by: Sequence[str],
+    *extra: Column,
+    strict: bool = False,
+) -> AbstractContextManager[Stage]:
+    """Like :func:`staged`, but good lines are staged only as their day's totals.
+
+    Refused lines pass through the same aggregate as groups of one. A backlog, which repeats the
+    same files many times, is thus read once and never written out line by line.
     """
-    text_of_refused = F.expr("if(fault IS NULL, NULL, value)")
-    with temporary_copy(checked.withColumn("value", text_of_refused), "stage") as rows:
-        refused = quarantine.record(run, rows.where("fault IS NOT NULL"))
+    lines = _only_where_refused(checked, _EVIDENCE).withColumn("date", real_date())
+    return _stage(day_totals(lines, [*by, *_EVIDENCE, "fault"], *extra), quarantine, run, strict)
+
+
+def _only_where_refused(checked: DataFrame, names: Sequence[str]) -> DataFrame:
+    return checked.withColumns({name: F.expr(f"nvl2(fault, {name}, NULL)") for name in names})
+
+
+@contextmanager
+def _stage(rows: DataFrame, quarantine: Quarantine, run: str, strict: bool) -> Iterator[Stage]:
+    with temporary_copy(rows, "stage") as copy:
+        refused = quarantine.record(run, copy.where("fault IS NOT NULL"))
         if strict and refused:
             raise BadInput(f"{run} met bad input: {refused}")
-        yield Stage(rows, refused)
+        yield Stage(copy, refused)

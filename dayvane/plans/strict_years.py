@@ -37,7 +37,8 @@ def append_years_strictly(
     """
     table = DailyTable(spark, target).create()
     checked = check_archives(ArchiveFiles.find(spark, source, years).blocks(), HISTORICAL_ID_LENGTH)
-    with staged(checked, table.quarantine, run_name("strict", years)) as stage:
+    run = run_name("strict", years)
+    with staged(checked, table.quarantine, run, keep=["source", "line_no"]) as stage:
         lines = stage.rows.withColumn("file_year", file_year())
         line_facts = {row.file_year: row for row in _line_facts(lines).collect()}
         readable = [year for year, row in line_facts.items() if not (row.bad_line or row.bad_date)]

@@ -53,8 +53,8 @@ def follow_archives(
     def load_batch(archives: DataFrame, load: Load) -> None:
         regular = ARCHIVES.spread(archives).where(keys.is_regular(prefix))
         blocks = with_strays(unpack(regular), archives, prefix)
-        with staged(check_archives(blocks), quarantine, str(load)) as stage:
-            staging_table.append(stage.reports, load)
+        with staged(check_archives(blocks), quarantine, str(load), keep=["source"]) as stage:
+            staging_table.append(stage.passed, load)
             ledger_table.append(_entries(stage.rows), load)
 
     arrivals = ARCHIVES.stream(spark, landing, max_files)
@@ -69,6 +69,6 @@ def _entries(checked: DataFrame) -> DataFrame:
     END AS status"""
     return checked.groupBy(F.col("source").alias("object_key")).agg(
         F.expr(status),
-        F.expr("count(line_no) FILTER (WHERE fault IS NULL) AS n_staged"),
+        F.expr("count(station_id) FILTER (WHERE fault IS NULL) AS n_staged"),
         F.expr("count(line_no) FILTER (WHERE fault IS NOT NULL) AS n_quarantined"),
     )

@@ -1,13 +1,13 @@
 """Daily rows kept live from a stream of single reports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dayvane.operators.merging import upsert
 from dayvane.operators.summary import summarize
 from dayvane.schema import DAILY_COLUMNS, DAILY_KEY
 from dayvane.sources.datasets import OBSERVATIONS
+from dayvane.sources.scratch import temporary_copy
 from dayvane.streaming import runner
 from dayvane.tables.commits import Load
 from dayvane.tables.stored import StoredTable
@@ -33,8 +33,9 @@ def follow_reports(
     table = live_table(spark, target)
 
     def load_batch(changed_days: DataFrame, load: Load) -> None:
-        with table.draft(changed_days) as batch:
-            table.merge(batch, upsert, load)
+        # Finding the ranges of a draft reads its rows twice; the state is to be updated once.
+        with temporary_copy(changed_days, "days") as days, table.draft(days) as batch:
+            table.merge(batch, upsert(), load)
 
     days = summarize(OBSERVATIONS.stream(spark, landing, max_files))
     return runner.start(days, "live-days", target, load_batch, interval)

@@ -1,9 +1,9 @@
 """A feed that delivers each distinct report once, out of ever-repeated copies of the files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dayvane.operators.merging import add_missing
 from dayvane.operators.parsing import parse_lines
 from dayvane.schema import STAGING_COLUMNS
 from dayvane.sources.datasets import RAW_LINES
@@ -14,9 +14,7 @@ from dayvane.tables.stored import StoredTable
 
 def feed(spark: SparkSession, target: str) -> StoredTable:
     """All distinct reports so far, by the month that they are dated in. It only ever grows."""
-    return StoredTable(
-        spark, target, STAGING_COLUMNS, "year * 100 + month", ["station_id", "day", "hour"]
-    )
+    return StoredTable(spark, target, STAGING_COLUMNS, "year * 100 + month", STAGING_COLUMNS)
 
 
 def follow_lines(
@@ -37,12 +35,7 @@ def follow_lines(
     def load_batch(lines: DataFrame, load: Load) -> None:
         reports = parse_lines(RAW_LINES.spread(lines)).selectExpr(*STAGING_COLUMNS).distinct()
         with table.draft(reports) as batch:
-            table.merge(batch, _unseen, load, keep_stored=True)
+            table.merge(batch, add_missing(STAGING_COLUMNS), load)
 
     arrivals = RAW_LINES.stream(spark, landing, max_files)
     return runner.start(arrivals, "new-lines", target, load_batch, interval)
-
-
-def _unseen(stored: DataFrame, new: DataFrame) -> DataFrame:
-    same = " AND ".join(f"new.{name} <=> stored.{name}" for name in STAGING_COLUMNS)
-    return new.alias("new").join(stored.alias("stored"), F.expr(same), "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dayvane.functions.dates import hour_date, hour_number, hour_timestamp
 from dayvane.operators import series
+from dayvane.operators.merging import Rule
 from dayvane.operators.summary import timed
 from dayvane.sources.datasets import OBSERVATIONS
 from dayvane.streaming import runner
@@ -46,7 +47,7 @@ def follow_silences(
 
     def load_batch(reports: DataFrame, load: Load) -> None:
         with spells.draft(_unite(_active_days(reports))) as batch:
-            spells.merge(batch, lambda stored, new: _unite(stored.unionByName(new)), load)
+            spells.merge(batch, Rule(lambda stored, new: _unite(stored.unionByName(new))), load)
         if not batch.folders:
             return
         # A report cannot change an outage that ended before it.

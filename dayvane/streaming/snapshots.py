@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dayvane.operators import merging
 from dayvane.operators.copies import COPY_KEY
-from dayvane.operators.summary import daily_rows, dated, day_totals, merge_totals
+from dayvane.operators.summary import daily_rows, merge_totals
 from dayvane.plans.snapshots import checked_copies
-from dayvane.plans.staging import staged
+from dayvane.plans.staging import staged_totals
+from dayvane.schema import DAILY_KEY
 from dayvane.sources.datasets import RAW_LINES
 from dayvane.streaming import runner
 from dayvane.tables.commits import Load
@@ -31,21 +32,24 @@ def follow_snapshots(
     table = DailyTable(spark, target).create()
 
     def load_batch(lines: DataFrame, load: Load) -> None:
-        with staged(checked_copies(RAW_LINES.spread(lines)), table.quarantine, str(load)) as stage:
-            days = merging.highest_ranking(_days_of_copies(stage.reports), *PRECEDENCE)
-            combine = merging.upsert_unless_older(*PRECEDENCE)
-            table.merge(days.withColumn("loaded_by", F.lit("stream")), combine, load)
+        checked = checked_copies(RAW_LINES.spread(lines)).withColumn("position", F.col("line_no"))
+        part, start = [*COPY_KEY, "landed_in"], F.min("position").alias("start")
+        with staged_totals(checked, table.quarantine, str(load), part, start) as stage:
+            days = merging.highest_ranking(_days_of_copies(stage.passed), *PRECEDENCE)
+            rule = merging.upsert_unless_older(*PRECEDENCE)
+            table.merge(days.withColumn("loaded_by", F.lit("stream")), rule, load)
 
-    arrivals = RAW_LINES.stream(spark, landing).selectExpr("*", "_metadata.file_path AS landed_in")
-    return runner.start(arrivals, "snapshots", target, load_batch, interval)
+    arrivals = RAW_LINES.stream(spark, landing)
+    marked = arrivals.selectExpr("*", "xxhash64(_metadata.file_path) AS landed_in")
+    return runner.start(marked, "snapshots", target, load_batch, interval)
 
 
-def _days_of_copies(reports: DataFrame) -> DataFrame:
+def _days_of_copies(parts: DataFrame) -> DataFrame:
     """Summarise each copy on its own, whether it spans landed files or was landed twice.
 
-    Totals are taken per landed file first. Those of a repeated file are equal down to their first
-    line number and count once; those of different parts of a copy add up.
+    ``parts`` holds totals per landed file. Those of a repeated file are equal down to the line at
+    which they start, and count once; those of different parts of a copy add up.
     """
-    first_line = F.min("line_no").alias("first_line_no")
-    parts = day_totals(dated(reports), [*COPY_KEY, "landed_in"], first_line)
-    return daily_rows(merge_totals(parts.drop("landed_in").distinct(), COPY_KEY), COPY_KEY)
+    # One shuffle serves all three steps: a station-day has a row per copy, not per line.
+    together = parts.drop("landed_in").repartition(*DAILY_KEY)
+    return daily_rows(merge_totals(together.distinct(), COPY_KEY), COPY_KEY)

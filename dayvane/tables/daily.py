@@ -1,6 +1,6 @@
 """The stored daily table: one row per station and date, partitioned by year."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ class DailyTable:
     def create(self) -> "DailyTable":
         """Create the table, empty, if it is absent."""
         if not self.version():
-            self.store.commit({})
+            self.store.commit([])
         return self
 
     def version(self) -> int:
@@ -58,28 +58,25 @@ class DailyTable:
 
     def restore(self, rows: DataFrame) -> "DailyTable":
         """Make this an exact copy of another daily table's rows, without judging them."""
-        self.store.replace(_with_lineage(rows))
+        self.store.replace(_with_lineage(rows), shuffle=False)
         return self
 
     def replace(self, rows: DataFrame) -> None:
         """Put new rows in the place of all stored ones."""
         with self._checked(rows) as batch:
             for seen in self.store.attempts():
-                if self.store.commit(dict.fromkeys(batch.folders, batch), seen.partitions, seen):
+                if self.store.commit(batch.parts(), seen.partitions, seen):
                     return
 
     def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame] = merging.upsert,
-        load: Load | None = None,
+        self, rows: DataFrame, rule: merging.Rule | None = None, load: Load | None = None
     ) -> None:
         """Upsert new rows, or apply another rule from :mod:`~dayvane.operators.merging`.
 
-        Only the years that the new rows fall in are read and rewritten.
+        Only the years that the new rows fall in are read.
         """
         with self._checked(rows) as batch:
-            self.store.merge(batch, combine, load)
+            self.store.merge(batch, rule or merging.upsert(), load)
 
     def insert(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add new rows; if any of their keys is already stored, fail and write nothing."""
@@ -87,7 +84,7 @@ class DailyTable:
             for seen in self.store.attempts(load) if batch.folders else ():
                 if conflicts := self._conflicts(batch, seen):
                     raise KeyConflict(f"station-days already stored, by year: {conflicts}")
-                if self.store.commit(dict.fromkeys(batch.folders, batch), (), seen, load):
+                if self.store.commit(batch.parts(), (), seen, load):
                     return
 
     def insert_years(self, rows: DataFrame) -> dict[int, int]:
@@ -95,7 +92,7 @@ class DailyTable:
         with self._checked(rows) as batch:
             for seen in self.store.attempts():
                 conflicts = self._conflicts(batch, seen)
-                clean = {year: batch for year in batch.folders if int(year) not in conflicts}
+                clean = batch.parts(without=set(map(str, conflicts)))
                 if not clean or self.store.commit(clean, (), seen):
                     break
         return conflicts

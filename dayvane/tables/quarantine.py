@@ -23,9 +23,7 @@ class Quarantine:
     """The quarantine that belongs to the job output at ``target``."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self._table = StoredTable(
-            spark, f"{target}/_quarantine", COLUMNS, partition_by="run", cluster_by=["source"]
-        )
+        self._table = StoredTable(spark, f"{target}/_quarantine", COLUMNS, partition_by="run")
 
     def record(self, run: str, refused: DataFrame) -> dict[str, int]:
         """Store a run's refusals, in place of those of its earlier attempts, and count them.
@@ -34,7 +32,8 @@ class Quarantine:
         whole file.
         """
         absent = {name: F.lit(None) for name in COLUMNS.keys() - set(refused.columns)}
-        self._table.replace(refused.withColumns(absent | {"run": F.lit(run)}), [run])
+        rows = refused.withColumns(absent | {"run": F.lit(run)})
+        self._table.replace(rows.hint("rebalance"), [run])
         counts = dict(sorted(self.read(run).groupBy("fault").count().collect()))
         if counts:
             logger.warning("%s set aside %s; see %s", run, counts, self._table.uri)

@@ -1,17 +1,20 @@
 """A partitioned Parquet table that several jobs can load at once."""
 
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from dayvane.operators.merging import Rule
 from dayvane.schema import ddl
 from dayvane.sources import files
 from dayvane.sources.scratch import qualify
 from dayvane.tables.commits import CommitLog, Load, Manifest
 
+# Up to this many partitions, a task can write a file for each without the files getting small.
+_FEW_PARTITIONS = 4
+
 
 @dataclass
 class Draft:
@@ -20,12 +23,17 @@ class Draft:
     folders: dict[str, str]
     committed: set[str] = field(default_factory=set)
 
+    def parts(self, without: Collection[str] = ()) -> list[tuple[str, "Draft"]]:
+        """The draft's partitions, in the form that a commit takes."""
+        return [(name, self) for name in self.folders if name not in without]
+
 
 class StoredTable:
     """Rows with the given ``columns``, partitioned by the SQL expression ``partition_by``.
 
-    With ``cluster_by``, a write rebalances its rows into well-sized files, splitting large
-    partitions over many tasks, and sorts each file. Without it, a write adds no shuffle.
+    With ``cluster_by``, rows are written in sorted ranges of partition and these columns. Every
+    task then gets as many rows, however uneven the partitions are, and a reader who filters on
+    the columns can skip most files. Without it, a write adds no shuffle.
     """
 
     def __init__(
@@ -54,15 +62,19 @@ class StoredTable:
         return self._scan(draft.folders[name] for name in names)
 
     @contextmanager
-    def draft(self, rows: DataFrame) -> Iterator[Draft]:
-        """Write ``rows`` out of sight. What is not committed within the block is removed again."""
+    def draft(self, rows: DataFrame, shuffle: bool = True) -> Iterator[Draft]:
+        """Write ``rows`` out of sight. What is not committed within the block is removed again.
+
+        Without ``shuffle``, each task sorts and writes the rows that it already has.
+        """
         folder = files.OwnFolder(f"{self.uri}/data", "load")
         rows = rows.selectExpr(
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()),
             f"{self._partition_by} AS part",
         )
         if self._cluster_by:
-            rows = rows.hint("rebalance", F.col("part"))
+            if shuffle:
+                rows = rows.repartitionByRange("part", *self._cluster_by)
             rows = rows.sortWithinPartitions("part", *self._cluster_by)
         draft = Draft({})
         try:
@@ -79,19 +91,19 @@ class StoredTable:
 
     def commit(
         self,
-        added: dict[str, Draft],
+        added: list[tuple[str, Draft]],
         replaced: Collection[str] = (),
         based_on: Manifest | None = None,
         load: Load | None = None,
     ) -> bool:
         """Publish partitions of drafts in one step; see :meth:`CommitLog.commit`."""
         # Marked first: if the commit is interrupted its outcome is unknown and the files must stay.
-        for name, draft in added.items():
+        for name, draft in added:
             draft.committed.add(name)
-        folders = {name: draft.folders[name] for name, draft in added.items()}
+        folders = [(name, draft.folders[name]) for name, draft in added]
         if self.log.commit(folders, replaced, based_on, load):
             return True
-        for name, draft in added.items():
+        for name, draft in added:
             draft.committed.remove(name)
         return False
 
@@ -99,51 +111,47 @@ class StoredTable:
         """Add rows, unless the table already holds this ``load``."""
         if not self.log.latest().holds(load):
             with self.draft(rows) as batch:
-                self.commit(dict.fromkeys(batch.folders, batch), load=load)
+                self.commit(batch.parts(), load=load)
 
-    def replace(self, rows: DataFrame, partitions: Iterable | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Iterable | None = None, shuffle: bool = True
+    ) -> None:
         """Put rows in the place of some partitions, or of the whole table."""
         named = None if partitions is None else set(map(str, partitions))
-        with self.draft(rows) as batch:
+        with self.draft(rows, shuffle) as batch:
             for seen in self.attempts():
                 replaced = seen.partitions if named is None else named
-                if self.commit(dict.fromkeys(batch.folders, batch), replaced, seen):
+                if self.commit(batch.parts(), replaced, seen):
                     return
 
-    def merge(
-        self,
-        batch: Draft,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        load: Load | None = None,
-        keep_stored: bool = False,
-    ) -> None:
-        """Rewrite the stored partitions that a batch touches as ``combine(stored, new)``.
+    def merge(self, batch: Draft, rule: Rule, load: Load | None = None) -> None:
+        """Bring a batch together with the stored partitions that it touches.
 
-        With ``keep_stored`` that result is added to them instead. Partitions that only the batch
-        has are adopted as they were drafted, and those that it lacks are not read. If another
-        writer changes a touched partition first, the merge is done again on top of that.
+        Partitions that only the batch has are adopted as they were drafted, and those that it
+        lacks are not read. If another writer changes a touched partition first, the merge is done
+        again on top of that.
         """
         for seen in self.attempts(load) if batch.folders else ():
             shared = batch.folders.keys() & seen.partitions.keys()
-            added = dict.fromkeys(batch.folders.keys() - shared, batch)
             if not shared:
-                done = self.commit(added, (), seen, load)
+                done = self.commit(batch.parts(), (), seen, load)
             else:
-                rows = combine(self.read(shared, seen), self.read_draft(batch, shared))
-                with self.draft(rows) as merged:
-                    added |= dict.fromkeys(merged.folders, merged)
-                    done = self.commit(added, () if keep_stored else shared, seen, load)
+                adopted = batch.parts(without=() if rule.keeps_new else shared)
+                replaced = () if rule.keeps_stored else shared
+                rows = rule.write(self.read(shared, seen), self.read_draft(batch, shared))
+                with self.draft(rows, shuffle=len(shared) > _FEW_PARTITIONS) as merged:
+                    done = self.commit(merged.parts() + adopted, replaced, seen, load)
             if done:
                 return
 
     def compact(self) -> None:
-        """Rewrite the partitions that appends have scattered over several folders."""
+        """Rewrite the partitions that loads have scattered over several folders."""
         for seen in self.attempts():
             scattered = [name for name, folders in seen.partitions.items() if len(folders) > 1]
             if not scattered:
                 return
             with self.draft(self.read(scattered, seen)) as merged:
-                if self.commit(dict.fromkeys(merged.folders, merged), scattered, seen):
+                if self.commit(merged.parts(), scattered, seen):
                     return
 
     def attempts(self, load: Load | None = None) -> Iterator[Manifest]:

@@ -109,11 +109,11 @@ def test_migration_sets_broken_rows_aside_and_can_be_repeated(spark, tmp_path, d
 
 def test_a_job_that_fails_while_writing_leaves_no_trace(table, days, tmp_path):
     def failing(stored, new):
-        return merging.upsert(stored, new).where(F.assert_true(F.col("date") != NEWER).isNull())
+        return stored.unionByName(new).where(F.assert_true(F.col("date") != NEWER).isNull())
 
     before = data_files(tmp_path)
     with pytest.raises(PySparkException):
-        table.merge(days(day(date(2010, 1, 1)), day(NEWER)), failing)
+        table.merge(days(day(date(2010, 1, 1)), day(NEWER)), merging.Rule(failing))
     assert temperatures(table) == AT_FIRST
     assert data_files(tmp_path) == before
 
@@ -143,9 +143,9 @@ def test_a_merge_that_is_overtaken_is_done_again(table, days):
         if not attempts:
             table.merge(days(day(NEW, OTHER_STATION), day(date(2010, 1, 2))))
         attempts.append(stored.count())
-        return merging.upsert(stored, new)
+        return merging.upsert().write(stored, new)
 
-    table.merge(days(day(NEWER), day(date(2010, 1, 1))), overtaken)
+    table.merge(days(day(NEWER), day(date(2010, 1, 1))), merging.Rule(overtaken, keeps_new=True))
     assert attempts == [1, 3]
     assert len(temperatures(table)) == 6
 
@@ -160,7 +160,7 @@ def test_of_rival_inserts_of_one_key_exactly_one_succeeds(spark, table, days):
 def test_racing_commits_all_arrive(spark, tmp_path):
     def commit_many(writer):
         for n in range(25):
-            assert CommitLog(str(tmp_path), "").commit({"shared": f"{writer}-{n}"})
+            assert CommitLog(str(tmp_path), "").commit([("shared", f"{writer}-{n}")])
 
     side_by_side(spark, *(partial(commit_many, writer) for writer in range(8)))
     latest = CommitLog(str(tmp_path), "").latest()

@@ -53,7 +53,7 @@ def staged(
     and ``line_no`` unless ``keep`` names them. With ``strict``, any refusal fails the run before
     the block begins.
     """
-    unneeded = [name for name in _EVIDENCE if name not in keep]
+    unneeded = [name for name in checked.columns if name in _EVIDENCE and name not in keep]
     return _stage(_only_where_refused(checked, unneeded), quarantine, run, strict)
 
 

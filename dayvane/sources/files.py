@@ -42,8 +42,10 @@ def make_folder(uri: str) -> None:
 def list_names(folder: str) -> list[str]:
     """The names directly in a folder; none if it does not exist."""
     store, path = locate(folder)
-    entries = store.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return sorted(entry.base_name for entry in entries)
+    try:
+        return sorted(entry.base_name for entry in store.get_file_info(fs.FileSelector(path)))
+    except FileNotFoundError:
+        return []
 
 
 def read_text(uri: str) -> str:

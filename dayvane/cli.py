@@ -98,7 +98,9 @@ def _tidy(spark: SparkSession, table: str) -> str:
     return "\n".join(store.superseded_folders())
 
 
-def _query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame | None:
+def _query(
+    spark: SparkSession, name: str, data: str, output: str | None = None
+) -> DataFrame | None:
     """Run a named query on a data folder; show its first rows, or write them all."""
     rows = QUERIES[name](spark, data)
     return rows.write.parquet(output) if output else rows
@@ -109,6 +111,7 @@ COMMANDS: dict[str, Callable] = {
     "create-table": _create_table,
     "initial-load": deployment.initial_load,
     "daily": daily.load_recent_changes,
+    "late-changes": daily.load_late_changes,
     "backfill": backfill.load_years,
     "backfill-resume": backfill.resume,
     "backfill-strict": strict_years.append_years_strictly,
@@ -120,6 +123,7 @@ COMMANDS: dict[str, Callable] = {
     "land-snapshot": _land,
     "catch-up": snapshots.catch_up,
     "rebuild": snapshots.rebuild,
+    "retract": snapshots.retract,
     "follow-snapshots": follow_snapshots,
     "follow-archives": follow_archives,
     "follow-reports": follow_reports,
@@ -163,7 +167,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",

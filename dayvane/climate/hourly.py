@@ -14,6 +14,8 @@ SECTORS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
 PERCENTS = (1, 25, 50, 75, 99)
 
+_CALM_OR_DIRECTED = "wind_speed = 0 OR (wind_speed > 0 AND wind_direction BETWEEN 1 AND 360)"
+
 # A quantile's rank is off by at most one in this many values.
 _QUANTILE_ACCURACY = 2000
 
@@ -46,7 +48,7 @@ def wind_sectors(reports: DataFrame) -> DataFrame:
     nearest = F.expr("int((wind_direction + 22) div 45 % 8)")
     sector = F.when(F.col("wind_speed") == 0, "calm").otherwise(F.lit(list(SECTORS))[nearest])
     sectors = (
-        reports.where("wind_speed = 0 OR (wind_speed > 0 AND wind_direction BETWEEN 1 AND 360)")
+        reports.where(_CALM_OR_DIRECTED)
         .groupBy("station_id", sector.alias("sector"))
         .agg(
             F.count("*").alias("n_reports"),
@@ -58,6 +60,33 @@ def wind_sectors(reports: DataFrame) -> DataFrame:
     return sectors.selectExpr("station_id", "sector", "n_reports", share, "mean_speed", "max_speed")
 
 
+def wind_vectors(reports: DataFrame) -> DataFrame:
+    """Each station-day's wind as the mean of its vectors, from reports with a plausible speed.
+
+    The daily table averages directions as numbers, so 350 and 10 degrees make a south wind; as
+    vectors they make a north wind. ``direction`` is where it blows from, in whole degrees from 1
+    to 360, or null if the day's winds cancel out. ``steadiness`` runs from 0 for such a day to 1
+    for a wind that never turns, and is null for a calm day.
+    """
+    winds = dated(reports.where(is_plausible("wind_speed")).where(_CALM_OR_DIRECTED))
+    days = winds.groupBy(*DAILY_KEY).agg(
+        F.expr("count(*) AS n_reports"),
+        F.expr("avg(wind_speed) AS mean_speed"),
+        F.expr("avg(wind_speed * sin(radians(nvl(wind_direction, 0)))) AS from_east"),
+        F.expr("avg(wind_speed * cos(radians(nvl(wind_direction, 0)))) AS from_north"),
+    )
+    # The inner rounding takes off the noise that would tip an exact half degree either way.
+    degrees = "int(floor(round(degrees(atan2(from_east, from_north)), 6) + 0.5))"
+    return days.withColumn("vector_speed", F.hypot("from_east", "from_north")).selectExpr(
+        *DAILY_KEY,
+        "n_reports",
+        f"if(vector_speed > 1e-6, pmod({degrees} - 1, 360) + 1, NULL) AS direction",
+        "vector_speed",
+        "mean_speed",
+        "try_divide(vector_speed, mean_speed) AS steadiness",
+    )
+
+
 def temperature_by_hour(reports: DataFrame) -> DataFrame:
     """Per station and hour of day: mean, exact median, and mean departure from the day's mean.
 

@@ -19,6 +19,11 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.wind_sectors(OBSERVATIONS.read(spark, data_dir))
 
 
+def daily_wind_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station-day's true mean wind direction, and how steadily the wind kept to it."""
+    return hourly.wind_vectors(OBSERVATIONS.read(spark, data_dir))
+
+
 def diurnal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's typical temperature by hour, and so the bias of days with few reports."""
     return hourly.temperature_by_hour(OBSERVATIONS.read(spark, data_dir))

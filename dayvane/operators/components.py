@@ -1,11 +1,17 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayvane.functions.tally import Tally
 from dayvane.operators.lookup import Lookup
 from dayvane.sources.scratch import materialize
 
+# Once contraction has left no more edges than this, one task finishes the graph in a second.
+LOCAL_EDGES = 250_000
+
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Give each ``node`` of the edges between ``a`` and ``b`` a ``component``, one of its nodes.
@@ -14,21 +20,35 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     graph that results is solved in the same way. Each step shrinks the graph by a constant factor
     on average, so even a long chain takes only logarithmically many.
     """
+    size = Tally(n_edges="count(*)")
+    undirected = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    edges = materialize(size.over(undirected), "edges")
+    if size["n_edges"] <= LOCAL_EDGES:
+        return edges.groupBy().applyInPandas(_label_nodes, edges.toDF("node", "component").schema)
+
     choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
     lowest = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
     leaders = Lookup(choices.groupBy("node").agg(lowest.alias("leader")), ["node"])
-
     half_moved = leaders.join_to(edges.selectExpr("a AS node", "b"))
     moved = leaders.join_to(half_moved.selectExpr("b AS node", "leader AS other"))
-    contracted = materialize(
-        moved.where("leader != other")
-        .selectExpr("least(leader, other) AS a", "greatest(leader, other) AS b")
-        .distinct(),
-        "contracted",
-    )
-    if contracted.isEmpty():
-        return leaders.rows.selectExpr("node", "leader AS component")
+    contracted = moved.where("leader != other").selectExpr("leader AS a", "other AS b")
 
     above = connected_components(contracted, seed + 1).withColumnRenamed("node", "leader")
     labelled = Lookup(above, ["leader"]).join_to(leaders.rows, "left")
     return labelled.selectExpr("node", "nvl(component, leader) AS component")
+
+
+def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node of a graph inside one task, the least node number that it is connected to."""
+    leaders = np.arange(n_nodes)
+    while not np.array_equal(*(ends := (leaders[a], leaders[b]))):
+        np.minimum.at(leaders, np.maximum(*ends), np.minimum(*ends))
+        while not np.array_equal(leaders, leaders[leaders]):
+            leaders = leaders[leaders]
+    return leaders
+
+
+def _label_nodes(edges: pd.DataFrame) -> pd.DataFrame:
+    numbers, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
+    leaders = least_connected(len(nodes), *np.split(numbers, 2))
+    return pd.DataFrame({"node": nodes, "component": nodes[leaders]})

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayvane.functions.tally import Tally
 from dayvane.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 << 20
@@ -20,11 +21,12 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, key: list[str]):
-        self.rows = materialize(rows, "lookup")
-        self.key = key
         texts = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
         row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(rows.columns)), *texts])
-        self.n_bytes = self.rows.selectExpr(f"nvl(sum({row_bytes}), 0)").first()[0]
+        size = Tally(n_bytes=f"sum({row_bytes})")
+        self.rows = materialize(size.over(rows), "lookup")
+        self.n_bytes = size["n_bytes"]
+        self.key = key
 
     def is_empty(self) -> bool:
         return self.n_bytes == 0

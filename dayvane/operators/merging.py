@@ -29,12 +29,12 @@ class Rule:
 
 def upsert(key: Iterable[str] = DAILY_KEY) -> Rule:
     """A new row replaces the whole stored row of its key, nulls included, or is added."""
-    return Rule(lambda stored, new: _unmatched(stored, new, key), keeps_new=True)
+    return Rule(lambda stored, new: unmatched(stored, new, key), keeps_new=True)
 
 
 def add_missing(key: Iterable[str] = DAILY_KEY) -> Rule:
     """Stored rows stay as they are; a new row is added only where its key is absent."""
-    return Rule(lambda stored, new: _unmatched(new, stored, key), keeps_stored=True)
+    return Rule(lambda stored, new: unmatched(new, stored, key), keeps_stored=True)
 
 
 def upsert_unless_older(*rank: str) -> Rule:
@@ -44,8 +44,8 @@ def upsert_unless_older(*rank: str) -> Rule:
     )
 
     def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
-        spared = _unmatched(stored, new, DAILY_KEY, f"{other} >= {own}")
-        return spared.unionByName(_unmatched(new, stored, DAILY_KEY, f"{other} > {own}"))
+        spared = unmatched(stored, new, DAILY_KEY, f"{other} >= {own}")
+        return spared.unionByName(unmatched(new, stored, DAILY_KEY, f"{other} > {own}"))
 
     return Rule(winners)
 
@@ -67,7 +67,7 @@ def broken_keys(rows: DataFrame) -> DataFrame:
     return counted.select(*DAILY_KEY, fault.alias("fault")).where("fault IS NOT NULL")
 
 
-def _unmatched(own: DataFrame, other: DataFrame, key: Iterable[str], *also: str) -> DataFrame:
+def unmatched(own: DataFrame, other: DataFrame, key: Iterable[str], *also: str) -> DataFrame:
     """The rows of ``own`` whose key ``other`` lacks. Nulls in a key are equal."""
     matches = " AND ".join([*(f"own.{name} <=> other.{name}" for name in key), *also])
     return own.alias("own").join(other.alias("other"), F.expr(matches), "left_anti")

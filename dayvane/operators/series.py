@@ -102,10 +102,11 @@ def gaps(spans: DataFrame, max_step: int) -> DataFrame:
     """
     inner = Window.partitionBy("station_id", "slice_no").orderBy("first")
     outer = Window.partitionBy("station_id", "scope").orderBy("first")
+    neighbours = {"before": F.lag("last").over(inner), "following": F.lead("first").over(inner)}
     at_edge = "before IS NULL OR following IS NULL"
     return (
         spans.selectExpr("station_id", "first", "last", f"{_slice('first')} AS slice_no")
-        .withColumns({"before": F.lag("last").over(inner), "following": F.lead("first").over(inner)})
+        .withColumns(neighbours)
         .where(f"first - before > {max_step} OR {at_edge}")
         .selectExpr("*", f"if({at_edge}, NULL, slice_no) AS scope")
         .withColumn("before", F.coalesce("before", F.lag("last").over(outer)))

@@ -4,13 +4,13 @@ from collections.abc import Collection
 from itertools import groupby
 from typing import Literal
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from dayvane.operators import merging
 from dayvane.operators.parsing import check_archives
 from dayvane.operators.summary import summarize
-from dayvane.plans.staging import LoadReport, staged
+from dayvane.plans.staging import LoadReport, staged, within_file_year
 from dayvane.schema import HISTORICAL_ID_LENGTH
 from dayvane.sources.year_folders import ArchiveFiles
 from dayvane.tables.commits import Load
@@ -49,8 +49,7 @@ def load_years(
 
     checked = check_archives(ArchiveFiles.find(spark, source, years).blocks(), HISTORICAL_ID_LENGTH)
     if own_year_only:
-        other_year = F.when(F.col("year") != file_year(), "other_year")
-        checked = checked.withColumn("fault", F.coalesce("fault", other_year))
+        checked = within_file_year(checked)
     with staged(checked, table.quarantine, run, strict) as stage:
         days = summarize(stage.passed).withColumn("loaded_by", F.lit("historical"))
         if rule:
@@ -75,11 +74,6 @@ def resume(spark: SparkSession, years: Collection[int], source: str, target: str
     return load_years(spark, pending, source, target, own_year_only=True)
 
 
-def file_year() -> Column:
-    """The year of the folder that a checked line's ``source`` lies in."""
-    return F.expr("int(left(source, 4))")
-
-
 def run_name(job: str, years: Collection[int]) -> str:
     """Name a run after its stretches of years, as in ``backfill_1999-2004_2010-2010``."""
     stretches = groupby(enumerate(sorted(set(years))), key=lambda pair: pair[1] - pair[0])

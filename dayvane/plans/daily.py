@@ -1,14 +1,15 @@
-"""The daily job: bring the open year of the daily table up to date."""
+"""The daily job: bring the daily table up to date with the files that have just changed."""
 
+from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayvane import periods
 from dayvane.operators.parsing import check_archives
 from dayvane.operators.summary import summarize
-from dayvane.plans.staging import LoadReport, staged
+from dayvane.plans.staging import LoadReport, staged, within_file_year
 from dayvane.sources.year_folders import ArchiveFiles
 from dayvane.tables.daily import DailyTable
 
@@ -23,11 +24,35 @@ def load_recent_changes(
     or fallen below four reports, keeps its row. Unsound archives and faulty lines go to the
     table's quarantine; with ``strict`` they also stop the run before it writes to the table.
     """
-    table = DailyTable(spark, target).create()
-    run = f"daily-{periods.in_utc(run_time):%Y%m%dT%H%M%S}"
-    changed = ArchiveFiles.find(
-        spark, source, [periods.open_year(run_time)], periods.change_cutoff(run_time)
-    )
-    with staged(check_archives(changed.blocks()), table.quarantine, run, strict) as stage:
-        table.merge(summarize(stage.passed).withColumn("loaded_by", F.lit("daily")))
+    checked = _changed_lines(spark, run_time, source, [periods.open_year(run_time)])
+    return _upsert(checked, target, "daily", run_time, strict)
+
+
+def load_late_changes(
+    spark: SparkSession, run_time: datetime, source: str, target: str, strict: bool = False
+) -> LoadReport:
+    """Upsert the days of the closed years' archives that changed in the 24 hours before the run.
+
+    The daily job stops looking at a year on New Year's Day, just when its last reports arrive,
+    and old years are corrected too. This job picks both up without reloading whole years. Lines
+    dated outside their file's year are set aside: they must not replace another file's day.
+    """
+    checked = _changed_lines(spark, run_time, source, periods.closed_years(run_time))
+    return _upsert(within_file_year(checked), target, "late", run_time, strict)
+
+
+def _changed_lines(
+    spark: SparkSession, run_time: datetime, source: str, years: Collection[int]
+) -> DataFrame:
+    changed = ArchiveFiles.find(spark, source, years, periods.change_cutoff(run_time))
+    return check_archives(changed.blocks())
+
+
+def _upsert(
+    checked: DataFrame, target: str, job: str, run_time: datetime, strict: bool
+) -> LoadReport:
+    table = DailyTable(checked.sparkSession, target).create()
+    run = f"{job}-{periods.in_utc(run_time):%Y%m%dT%H%M%S}"
+    with staged(checked, table.quarantine, run, strict) as stage:
+        table.merge(summarize(stage.passed).withColumn("loaded_by", F.lit(job)), few_years=True)
     return LoadReport(run, stage.refused, table.version())

@@ -12,9 +12,8 @@ from dayvane.plans.backfill import load_years
 from dayvane.plans.daily import load_recent_changes
 from dayvane.plans.parallel import side_by_side
 from dayvane.plans.staging import LoadReport
-from dayvane.schema import DAILY_COLUMNS
 from dayvane.sources.scratch import temporary_copy
-from dayvane.tables.daily import DailyTable
+from dayvane.tables.daily import DailyTable, as_refusals
 
 
 def migrate_rows(rows: DataFrame, target: str) -> LoadReport:
@@ -26,10 +25,7 @@ def migrate_rows(rows: DataFrame, target: str) -> LoadReport:
     table = DailyTable(rows.sparkSession, target).create()
     with temporary_copy(broken_keys(rows).toDF("bad_id", "bad_date", "fault"), "keys") as broken:
         is_broken = F.expr("station_id <=> bad_id AND date <=> bad_date")
-        refused = rows.join(broken, is_broken).selectExpr(
-            "station_id AS source", f"to_json(struct({', '.join(DAILY_COLUMNS)})) AS value", "fault"
-        )
-        counts = table.quarantine.record("migration", refused)
+        counts = table.quarantine.record("migration", as_refusals(rows.join(broken, is_broken)))
         table.merge(rows.join(broken, is_broken, "left_anti"))
     return LoadReport("migration", counts, table.version())
 

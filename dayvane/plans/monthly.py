@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from dayvane.climate.rollups import MONTH_KEY, month_start, station_months
 from dayvane.operators.merging import upsert
 from dayvane.schema import DECIMAL
-from dayvane.sources.scratch import temporary_copy
 from dayvane.tables.daily import DailyTable
 from dayvane.tables.stored import StoredTable
 
@@ -37,12 +36,10 @@ def upsert_and_refresh(new_days: DataFrame, daily: DailyTable, monthly: StoredTa
     The months come from the daily table and not from differences, since a replaced day may have
     been a month's extreme. After a stop between the two steps, running both again is correct.
     """
-    with temporary_copy(new_days, "days") as days:
-        daily.merge(days)
-        years = [year for (year,) in days.select(F.year("date")).distinct().collect()]
-        touched = days.select("station_id", month_start()).distinct()
-        of_touched = (
-            daily.read(years=years).select("*", month_start()).join(touched, MONTH_KEY, "left_semi")
-        )
+    with daily.checked(new_days) as batch:
+        daily.store.merge(batch, upsert())
+        touched = daily.store.read_draft(batch).select("station_id", month_start()).distinct()
+        of_years = daily.store.read(batch.folders).select("*", month_start())
+        of_touched = of_years.join(touched, MONTH_KEY, "left_semi")
         with monthly.draft(station_months(of_touched).withColumn("refreshed", F.lit(True))) as new:
             monthly.merge(new, upsert(MONTH_KEY))

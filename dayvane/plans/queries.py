@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayvane.operators.listing import in_year_folders, recently_changed
-from dayvane.periods import DEFAULT_RUN_TIME, closed_years
+from dayvane.periods import DEFAULT_RUN_TIME, change_cutoff, closed_years
 from dayvane.plans import (
     backfill,
     combine,
@@ -24,7 +24,7 @@ from dayvane.plans import (
     snapshots,
     staged_reports,
 )
-from dayvane.plans.daily import load_recent_changes
+from dayvane.plans.daily import load_late_changes, load_recent_changes
 from dayvane.plans.extract import extract_lines
 from dayvane.plans.mirror import mirror_archives
 from dayvane.plans.parallel import side_by_side
@@ -45,13 +45,24 @@ def daily_incremental_load(
     return table.read()
 
 
+def closed_year_refresh(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """The daily table after the last day's changes to closed years, ``loaded_by`` 'late'."""
+    closed = in_year_folders(ARCHIVES.read_spread(spark, data_dir), closed_years(run_time))
+    changed = closed.where(F.col("last_modified") > change_cutoff(run_time))
+    source, table = _fetch_and_copy(changed, data_dir)
+    load_late_changes(spark, run_time, source, table.uri)
+    return table.read("loaded_by")
+
+
 def historical_backfill(
     spark: SparkSession, data_dir: str, years: Collection[int] = closed_years(DEFAULT_RUN_TIME)
 ) -> DataFrame:
     """A new daily table after the historical job has appended all closed years."""
     source = _fetch(in_year_folders(ARCHIVES.read_spread(spark, data_dir), years))
     table = _new_table(spark)
-    backfill.load_years(spark, years, source, table.uri, load_id=backfill.run_name("backfill", years))
+    backfill.load_years(spark, years, source, table.uri, load_id="closed-years")
     return table.read()
 
 
@@ -78,7 +89,7 @@ def backfill_resume(
     spark: SparkSession, data_dir: str, years: Collection[int] = closed_years(DEFAULT_RUN_TIME)
 ) -> DataFrame:
     """The rows that the daily table gains when the closed years that it lacks are loaded."""
-    table = working_copy(WEATHER.read(spark, data_dir))
+    table = working_copy(spark, data_dir)
     pending = backfill.pending_years(spark, years, table.uri)
     source = _fetch(in_year_folders(ARCHIVES.read_spread(spark, data_dir), pending))
     backfill.resume(spark, years, source, table.uri)
@@ -109,7 +120,7 @@ def overlapping_loads(
 
 def daily_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after a backlog of snapshots, with the one that supplied each row."""
-    table = working_copy(WEATHER.read(spark, data_dir))
+    table = working_copy(spark, data_dir)
     snapshots.catch_up(spark, RAW_LINES.path(data_dir), table.uri)
     return table.read("snapshot_date")
 
@@ -121,16 +132,23 @@ def rebuild_from_latest_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def retract_withdrawn_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table without the days that the newest copy of their file no longer supports."""
+    table = working_copy(spark, data_dir)
+    snapshots.retract(spark, RAW_LINES.path(data_dir), table.uri)
+    return table.read()
+
+
 def upsert_staged_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after the staging table's days have been upserted."""
-    table = working_copy(WEATHER.read(spark, data_dir))
+    table = working_copy(spark, data_dir)
     staged_reports.upsert_reports(OBSERVATIONS.read(spark, data_dir), table.uri)
     return table.read()
 
 
 def append_staged_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after the staging table's years without conflicts have been inserted."""
-    table = working_copy(WEATHER.read(spark, data_dir))
+    table = working_copy(spark, data_dir)
     staged_reports.append_reports(OBSERVATIONS.read(spark, data_dir), table.uri)
     return table.read()
 
@@ -144,7 +162,7 @@ def create_weather_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly summary after it has followed an upsert of the staging table."""
-    table = working_copy(WEATHER.read(spark, data_dir))
+    table = working_copy(spark, data_dir)
     months = monthly.monthly_table(spark, scratch_folder(spark, "months"))
     monthly.build_months(table, months)
     new_days = staged_reports.loadable_days(OBSERVATIONS.read(spark, data_dir))
@@ -156,7 +174,7 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_TIME.date()
 ) -> DataFrame:
     """The dashboard's datasets after a refresh: one row for each, with its size."""
-    table = working_copy(WEATHER.read(spark, data_dir))
+    table = working_copy(spark, data_dir)
     catalog = dashboard.refresh(spark, table.uri, scratch_folder(spark, "dashboard"), today)
     return catalog.drop("location")
 
@@ -195,6 +213,19 @@ def ingest_daily_files(
     return ingest.staging_table(spark, target).read()
 
 
+def upsert_daily_files(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_TIME.date()
+) -> DataFrame:
+    """The daily table after the day's combined text files were staged, summarised and upserted."""
+    reports, table = side_by_side(
+        spark,
+        partial(ingest_daily_files, spark, data_dir, run_date),
+        partial(working_copy, spark, data_dir),
+    )
+    staged_reports.upsert_reports(reports, table.uri)
+    return table.read()
+
+
 def ingest_historical_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which combined text files could be bulk-loaded into their year's stage."""
     lines = COMBINED_LINES.read(spark, data_dir)
@@ -217,5 +248,5 @@ def _fetch(archives: DataFrame) -> str:
 
 def _fetch_and_copy(archives: DataFrame, data_dir: str) -> list:
     spark = archives.sparkSession
-    weather = WEATHER.read(spark, data_dir)
-    return side_by_side(spark, partial(_fetch, archives), partial(working_copy, weather))
+    copy = partial(working_copy, spark, data_dir)
+    return side_by_side(spark, partial(_fetch, archives), copy)

@@ -16,10 +16,12 @@ from dayvane.operators.parsing import LINE_KEY, check_lines, faulty_lines
 from dayvane.operators.summary import daily_rows, summarize
 from dayvane.plans.extract import extract_lines
 from dayvane.plans.staging import LoadReport, staged, staged_totals
+from dayvane.quality.feeds import orphaned_days
+from dayvane.schema import DAILY_KEY
 from dayvane.sources import files
 from dayvane.sources.datasets import RAW_LINES
-from dayvane.sources.scratch import qualify
-from dayvane.tables.daily import DailyTable
+from dayvane.sources.scratch import qualify, temporary_copy
+from dayvane.tables.daily import DailyTable, as_refusals
 from dayvane.tables.quarantine import Quarantine
 from dayvane.tables.stored import StoredTable
 
@@ -61,7 +63,8 @@ def catch_up(spark: SparkSession, landing: str, target: str, strict: bool = Fals
     by = ["snapshot_date"]
     with staged_totals(checked, table.quarantine, "catch-up", by, strict=strict) as stage:
         days = merging.highest_ranking(daily_rows(stage.passed, by), *by)
-        table.merge(days.withColumn("loaded_by", F.lit("daily")), merging.upsert_unless_older(*by))
+        rule = merging.upsert_unless_older(*by)
+        table.merge(days.withColumn("loaded_by", F.lit("daily")), rule, few_years=True)
     return LoadReport("catch-up", stage.refused, table.version())
 
 
@@ -77,6 +80,27 @@ def rebuild(spark: SparkSession, landing: str, target: str, strict: bool = False
     return LoadReport("rebuild", stage.refused, table.version())
 
 
+def retract(spark: SparkSession, landing: str, target: str) -> LoadReport:
+    """Delete the stored days that the newest copy of their file no longer supports.
+
+    An upsert never does that, and a rebuild needs a copy of every file. Here the days of files
+    without a copy stay, as do those loaded from a newer snapshot than ``landing`` has. The deleted
+    rows are kept in the table's quarantine.
+    """
+    table = DailyTable(spark, target)
+    stored, run = table.read("snapshot_date"), f"retraction-{table.version()}"
+    orphans = orphaned_days(RAW_LINES.read_path(spark, landing), stored)
+    withdrawn = (
+        stored.join(orphans.selectExpr(*DAILY_KEY, "snapshot_date AS newest_copy"), DAILY_KEY)
+        .where("snapshot_date IS NULL OR snapshot_date < newest_copy")
+        .withColumn("fault", F.lit("withdrawn"))
+    )
+    with temporary_copy(withdrawn, "withdrawn") as rows:
+        counts = table.quarantine.record(run, as_refusals(rows))
+        table.delete(rows)
+    return LoadReport(run, counts, table.version())
+
+
 def screen(lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """Quarantine the faulty lines of snapshots without loading anything.
 

@@ -74,6 +74,17 @@ def staged_totals(
     return _stage(day_totals(lines, [*by, *_EVIDENCE, "fault"], *extra), quarantine, run, strict)
 
 
+def file_year() -> Column:
+    """The year of the folder that a checked line's ``source`` lies in."""
+    return F.expr("int(left(source, 4))")
+
+
+def within_file_year(checked: DataFrame) -> DataFrame:
+    """Also refuse the lines of archives that are dated outside their folder's year."""
+    other_year = F.when(F.col("year") != file_year(), "other_year")
+    return checked.withColumn("fault", F.coalesce("fault", other_year))
+
+
 def _only_where_refused(checked: DataFrame, names: Sequence[str]) -> DataFrame:
     return checked.withColumns({name: F.expr(f"nvl2(fault, {name}, NULL)") for name in names})
 

@@ -7,6 +7,7 @@ in order.
 
 from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,14 +15,22 @@ from dayvane.functions.dates import has_impossible_date, real_date
 from dayvane.functions.measures import id_fits
 from dayvane.operators.parsing import check_archives
 from dayvane.operators.summary import daily_rows, day_totals
-from dayvane.plans.backfill import file_year, run_name
-from dayvane.plans.staging import staged
+from dayvane.plans.backfill import run_name
+from dayvane.plans.staging import file_year, staged
 from dayvane.schema import DAILY_KEY, HISTORICAL_ID_LENGTH
 from dayvane.sources.scratch import temporary_copy
 from dayvane.sources.year_folders import ArchiveFiles
 from dayvane.tables.daily import DailyTable
 
-_OUTCOME = "year int, status string, n_archives bigint, n_lines bigint, n_inserted bigint"
+_OUTCOME = pa.struct(
+    {
+        "year": pa.int32(),
+        "status": pa.string(),
+        "n_archives": pa.int64(),
+        "n_lines": pa.int64(),
+        "n_inserted": pa.int64(),
+    }
+)
 
 
 def append_years_strictly(
@@ -51,7 +60,7 @@ def append_years_strictly(
             loaded = [year for year, status, *_ in outcomes if status == "loaded"]
             accepted = days.where(F.col("file_year").isin(loaded))
             table.insert(accepted.withColumn("loaded_by", F.lit("historical")))
-    return spark.createDataFrame(outcomes, _OUTCOME)
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(outcomes, _OUTCOME)))
 
 
 def _line_facts(lines: DataFrame) -> DataFrame:

@@ -15,11 +15,12 @@ The result here is exact without that:
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dayvane.operators.components import connected_components
+from dayvane.operators.components import connected_components, least_connected
 from dayvane.operators.lookup import Lookup
+from dayvane.schema import DAILY_VALUES
 from dayvane.sources.scratch import materialize
 
 SIGNATURE = [
@@ -68,6 +69,21 @@ def duplicate_groups(weather: DataFrame, min_dates: int = 5) -> DataFrame:
     return grouped.select("station_id", "group_id", "group_size", "n_links")
 
 
+def merged_series(weather: DataFrame, min_dates: int = 5) -> DataFrame:
+    """The daily rows with each group of duplicates as one station, under the group's id.
+
+    Where several of a group's ids have a day, the row with the most reports is kept, and of those
+    the least id's. ``source_id`` is the id that the row was filed under.
+    """
+    groups = duplicate_groups(weather, min_dates).select("station_id", "group_id")
+    members = Lookup(groups, ["station_id"])
+    fullest = Window.partitionBy("group_id", "date").orderBy(F.desc("n_records"), "station_id")
+    merged = members.join_to(weather).withColumn("place", F.row_number().over(fullest))
+    rest = ["date", *DAILY_VALUES, "station_id AS source_id"]
+    single = members.join_to(weather, "left_anti").selectExpr("station_id", *rest)
+    return single.unionByName(merged.where("place = 1").selectExpr("group_id AS station_id", *rest))
+
+
 def _station_tokens(weather: DataFrame, min_dates: int) -> DataFrame:
     """The stations that have enough tokens, at most one per date, with their unit's name."""
     days = weather.select("station_id", *SIGNATURE).dropna()
@@ -150,13 +166,7 @@ def _link_tile(tile: pd.DataFrame, min_dates: int) -> pd.DataFrame:
     facing = tile["against"].to_numpy()[:, None] == tile["block"].to_numpy()
     linked = facing & (_shared_token_counts(tile["tokens"]) >= min_dates)
     np.fill_diagonal(linked, False)
-
-    leaders, previous = np.arange(len(tile)), None
-    while not np.array_equal(leaders, previous):
-        previous = leaders
-        leaders = np.where(linked, leaders, leaders[:, None]).min(axis=1)
-        leaders = leaders[leaders]
-
+    leaders = least_connected(len(tile), *np.nonzero(linked))
     units = tile["unit"].to_numpy()
     n_links = linked @ tile["weight"].to_numpy()
     return pd.DataFrame({"unit": units, "partner": units[leaders], "n_links": n_links})[n_links > 0]

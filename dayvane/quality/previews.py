@@ -69,8 +69,9 @@ def change_log(reports: DataFrame, weather: DataFrame) -> DataFrame:
             f"if(in_table, {erased}, NULL) AS n_erased",
         )
     )
-    action = "CASE WHEN n_changed = 0 THEN 'unchanged' WHEN n_changed > 0 THEN 'update' ELSE 'insert' END"
-    return compared.selectExpr(*DAILY_KEY, f"{action} AS action", "n_changed", "n_erased")
+    n_changed = F.col("n_changed")
+    action = F.when(n_changed == 0, "unchanged").when(n_changed > 0, "update").otherwise("insert")
+    return compared.select(*DAILY_KEY, action.alias("action"), "n_changed", "n_erased")
 
 
 def _day_counts(reports: DataFrame) -> DataFrame:

@@ -91,6 +91,11 @@ def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.implausible_counts(OBSERVATIONS.read(spark, data_dir))
 
 
+def screened_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summary without retried rows, impossible hours and implausible values."""
+    return reports.screened_days(OBSERVATIONS.read(spark, data_dir))
+
+
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly temperatures that jump away from both neighbours and spoil a day's extremes."""
     return reports.spikes(OBSERVATIONS.read(spark, data_dir))
@@ -114,3 +119,8 @@ def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ids that carry one station's days, so that it is not counted twice."""
     return duplicates.duplicate_groups(WEATHER.read(spark, data_dir))
+
+
+def merged_station_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rows with every renumbered station as one series under one id."""
+    return duplicates.merged_series(WEATHER.read(spark, data_dir))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from dayvane.functions.dates import hour_date, hour_timestamp
-from dayvane.functions.measures import exact_mean, row_per_measure
+from dayvane.functions.measures import exact_mean, plausible_or_null, row_per_measure
 from dayvane.operators import series
-from dayvane.operators.summary import dated, hourly_temperatures, timed
+from dayvane.operators.summary import dated, hourly_temperatures, summarize, timed
 from dayvane.schema import DAILY_KEY, MEASURES, MIN_RECORDS, PLAUSIBLE
 
 
@@ -111,6 +111,16 @@ def stuck_runs(reports: DataFrame, min_hours: int = 8, max_step: int = 6) -> Dat
     )
 
 
+def screened_days(reports: DataFrame) -> DataFrame:
+    """Daily rows as a load would give them if it distrusted its input.
+
+    Exact copies of a report count once, a report needs an hour from 0 to 23, and an implausible
+    value is taken as missing. A day still needs four reports.
+    """
+    plausible = {name: plausible_or_null(name) for name in MEASURES}
+    return summarize(reports.where("hour BETWEEN 0 AND 23").distinct().withColumns(plausible))
+
+
 def _versions(reports: DataFrame) -> DataFrame:
     """One row per distinct report, with the number of its copies."""
     return reports.groupBy(*DAILY_KEY, "hour", *MEASURES).agg(F.count("*").alias("n_rows"))

@@ -41,7 +41,7 @@ class Dataset:
         return reader.parquet(path)
 
     def spread(self, scan: DataFrame) -> DataFrame:
-        """Deal out a scan with too few splits to occupy half the cores, ahead of costly parsing.
+        """Deal out a scan with too few splits to occupy half the cores, ahead of costly work.
 
         A large input has splits enough and is returned as it is, without a shuffle.
         """

@@ -5,6 +5,7 @@ import os
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     path = os.fspath(path).rstrip("/")
     if scheme_of(path):
         return path
-    default = spark.sql("SET fs.defaultFS").first().value
+    default = _default_file_system(spark)
     if scheme_of(default) in ("", "file"):
         return f"file:{os.path.abspath(path)}"
     if not path.startswith("/"):
@@ -59,6 +60,11 @@ def temporary_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.discard()
 
 
+@lru_cache(maxsize=8)
+def _default_file_system(spark: SparkSession) -> str:
+    return spark.sql("SET fs.defaultFS").first().value
+
+
 def _write_and_read(rows: DataFrame, uri: str) -> DataFrame:
     rows.write.parquet(uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(uri)

@@ -8,7 +8,7 @@ from dayvane.functions import keys
 from dayvane.operators.parsing import check_archives
 from dayvane.plans.staging import staged
 from dayvane.schema import STAGING_COLUMNS
-from dayvane.sources.archives import STRAY, unpack, with_strays
+from dayvane.sources.archives import STRAY, unpack
 from dayvane.sources.datasets import ARCHIVES
 from dayvane.streaming import runner
 from dayvane.tables.commits import Load
@@ -51,8 +51,7 @@ def follow_archives(
     staging_table, ledger_table = staging(spark, target), ledger(spark, target)
 
     def load_batch(archives: DataFrame, load: Load) -> None:
-        regular = ARCHIVES.spread(archives).where(keys.is_regular(prefix))
-        blocks = with_strays(unpack(regular), archives, prefix)
+        blocks = unpack(ARCHIVES.spread(archives), prefix=prefix)
         with staged(check_archives(blocks), quarantine, str(load), keep=["source"]) as stage:
             staging_table.append(stage.passed, load)
             ledger_table.append(_entries(stage.rows), load)

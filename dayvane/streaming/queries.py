@@ -5,7 +5,7 @@ The dataset's own files are the landing folder, and the target is a fresh shared
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dayvane.sources.datasets import ARCHIVES, OBSERVATIONS, RAW_LINES, WEATHER
+from dayvane.sources.datasets import ARCHIVES, OBSERVATIONS, RAW_LINES
 from dayvane.sources.scratch import scratch_folder
 from dayvane.streaming import archives, live_days, new_lines, outages, snapshots
 from dayvane.tables.daily import working_copy
@@ -13,7 +13,7 @@ from dayvane.tables.daily import working_copy
 
 def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the daily table after all fetched file copies have streamed into it."""
-    table = working_copy(WEATHER.read(spark, data_dir))
+    table = working_copy(spark, data_dir)
     snapshots.follow_snapshots(spark, RAW_LINES.pattern(data_dir), table.uri).awaitTermination()
     return table.read()
 

@@ -37,7 +37,7 @@ def follow_snapshots(
         with staged_totals(checked, table.quarantine, str(load), part, start) as stage:
             days = merging.highest_ranking(_days_of_copies(stage.passed), *PRECEDENCE)
             rule = merging.upsert_unless_older(*PRECEDENCE)
-            table.merge(days.withColumn("loaded_by", F.lit("stream")), rule, load)
+            table.merge(days.withColumn("loaded_by", F.lit("stream")), rule, load, few_years=True)
 
     arrivals = RAW_LINES.stream(spark, landing)
     marked = arrivals.selectExpr("*", "xxhash64(_metadata.file_path) AS landed_in")

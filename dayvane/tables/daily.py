@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dayvane.errors import ConstraintViolation, KeyConflict
 from dayvane.operators import merging
 from dayvane.schema import DAILY_COLUMNS, DAILY_KEY
+from dayvane.sources.datasets import WEATHER
 from dayvane.sources.scratch import scratch_folder
 from dayvane.tables.commits import Load, Manifest
 from dayvane.tables.quarantine import Quarantine
@@ -63,33 +64,37 @@ class DailyTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Put new rows in the place of all stored ones."""
-        with self._checked(rows) as batch:
+        with self.checked(rows) as batch:
             for seen in self.store.attempts():
                 if self.store.commit(batch.parts(), seen.partitions, seen):
                     return
 
     def merge(
-        self, rows: DataFrame, rule: merging.Rule | None = None, load: Load | None = None
+        self,
+        rows: DataFrame,
+        rule: merging.Rule | None = None,
+        load: Load | None = None,
+        few_years: bool = False,
     ) -> None:
         """Upsert new rows, or apply another rule from :mod:`~dayvane.operators.merging`.
 
         Only the years that the new rows fall in are read.
         """
-        with self._checked(rows) as batch:
+        with self.checked(rows, few_years) as batch:
             self.store.merge(batch, rule or merging.upsert(), load)
 
     def insert(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add new rows; if any of their keys is already stored, fail and write nothing."""
-        with self._checked(rows) as batch:
-            for seen in self.store.attempts(load) if batch.folders else ():
+        with self.checked(rows) as batch:
+            for seen in self.store.attempts(load):
                 if conflicts := self._conflicts(batch, seen):
                     raise KeyConflict(f"station-days already stored, by year: {conflicts}")
-                if self.store.commit(batch.parts(), (), seen, load):
+                if not batch.folders or self.store.commit(batch.parts(), (), seen, load):
                     return
 
     def insert_years(self, rows: DataFrame) -> dict[int, int]:
         """Add the years of new rows that repeat no stored key; count the others' conflicts."""
-        with self._checked(rows) as batch:
+        with self.checked(rows) as batch:
             for seen in self.store.attempts():
                 conflicts = self._conflicts(batch, seen)
                 clean = batch.parts(without=set(map(str, conflicts)))
@@ -97,10 +102,18 @@ class DailyTable:
                     break
         return conflicts
 
+    def delete(self, rows: DataFrame) -> None:
+        """Take these very rows out. A day that another load has changed meanwhile stays."""
+        years = [year for (year,) in rows.select(F.year("date")).distinct().collect()]
+        self.store.rewrite(years, lambda stored: merging.unmatched(stored, rows, DAILY_COLUMNS))
+
     @contextmanager
-    def _checked(self, rows: DataFrame) -> Iterator[Draft]:
-        """Compute the rows once, as a draft, and check its key columns against the rules."""
-        with self.store.draft(_with_lineage(rows)) as batch:
+    def checked(self, rows: DataFrame, few_years: bool = False) -> Iterator[Draft]:
+        """Compute the rows once, as a draft, and check its key columns against the rules.
+
+        Rows that fall in ``few_years`` need no shuffle to make files of a good size.
+        """
+        with self.store.draft(_with_lineage(rows), shuffle=not few_years) as batch:
             broken = merging.broken_keys(self.store.read_draft(batch)).take(_EXAMPLES_IN_MESSAGE)
             if broken:
                 examples = "; ".join(f"{r.fault} at {r.station_id!r}, {r.date}" for r in broken)
@@ -116,9 +129,16 @@ class DailyTable:
         return dict(sorted(repeated.groupBy(F.year("date")).count().collect()))
 
 
-def working_copy(rows: DataFrame) -> DailyTable:
-    """A table in scratch storage with these rows, for jobs that must leave the original alone."""
-    return DailyTable(rows.sparkSession, scratch_folder(rows.sparkSession, "weather")).restore(rows)
+def working_copy(spark: SparkSession, data_dir: str) -> DailyTable:
+    """A data folder's daily rows as a table in scratch storage, which a job is free to change."""
+    rows = WEATHER.read(spark, data_dir)
+    return DailyTable(spark, scratch_folder(spark, "weather")).restore(rows)
+
+
+def as_refusals(rows: DataFrame) -> DataFrame:
+    """Daily rows with a ``fault``, in the form that a quarantine takes; the value is JSON."""
+    value = f"to_json(struct({', '.join(DAILY_COLUMNS)})) AS value"
+    return rows.selectExpr("station_id AS source", value, "fault")
 
 
 def _with_lineage(rows: DataFrame) -> DataFrame:

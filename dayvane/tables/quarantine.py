@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayvane.functions.tally import Tally
 from dayvane.tables.stored import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -18,6 +19,21 @@ COLUMNS = {
     "fault": "string",
 }
 
+FAULTS = {
+    "stray": "the file's key is not regular",
+    "empty": "the file has no bytes",
+    "not_gzip": "the file is not compressed",
+    "damaged": "the file is cut short, fails its checksum or has bytes after its end",
+    "fields": "the line does not have 13 fields",
+    "integer": "a number is malformed or beyond 32 bits",
+    "station": "the station is missing or has the wrong length",
+    "date": "year, month and day name no real day",
+    "other_year": "the line is dated outside its file's year",
+    "null_key": "the daily row has no station or no date",
+    "repeated_key": "several daily rows have this station and date",
+    "withdrawn": "the source no longer has enough reports for this stored day",
+}
+
 
 class Quarantine:
     """The quarantine that belongs to the job output at ``target``."""
@@ -28,13 +44,14 @@ class Quarantine:
     def record(self, run: str, refused: DataFrame) -> dict[str, int]:
         """Store a run's refusals, in place of those of its earlier attempts, and count them.
 
-        ``refused`` needs a ``source`` and a ``fault``. A row without a ``value`` stands for a
-        whole file.
+        ``refused`` needs a ``source`` and one of the ``FAULTS`` as its ``fault``. A row without a
+        ``value`` stands for a whole file.
         """
         absent = {name: F.lit(None) for name in COLUMNS.keys() - set(refused.columns)}
         rows = refused.withColumns(absent | {"run": F.lit(run)})
-        self._table.replace(rows.hint("rebalance"), [run])
-        counts = dict(sorted(self.read(run).groupBy("fault").count().collect()))
+        tally = Tally(**{fault: f"count_if(fault = '{fault}')" for fault in FAULTS})
+        self._table.replace(tally.over(rows.hint("rebalance")), [run])
+        counts = {fault: tally[fault] for fault in FAULTS if tally[fault]}
         if counts:
             logger.warning("%s set aside %s; see %s", run, counts, self._table.uri)
         return counts

@@ -1,6 +1,6 @@
 """A partitioned Parquet table that several jobs can load at once."""
 
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -131,7 +131,9 @@ class StoredTable:
         lacks are not read. If another writer changes a touched partition first, the merge is done
         again on top of that.
         """
-        for seen in self.attempts(load) if batch.folders else ():
+        if not batch.folders:
+            return
+        for seen in self.attempts(load):
             shared = batch.folders.keys() & seen.partitions.keys()
             if not shared:
                 done = self.commit(batch.parts(), (), seen, load)
@@ -144,16 +146,21 @@ class StoredTable:
             if done:
                 return
 
-    def compact(self) -> None:
-        """Rewrite the partitions that loads have scattered over several folders."""
+    def rewrite(self, partitions: Iterable, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some partitions by what ``change`` makes of them."""
+        names = set(map(str, partitions))
+        if not names:
+            return
         for seen in self.attempts():
-            scattered = [name for name, folders in seen.partitions.items() if len(folders) > 1]
-            if not scattered:
-                return
-            with self.draft(self.read(scattered, seen)) as merged:
-                if self.commit(merged.parts(), scattered, seen):
+            with self.draft(change(self.read(names, seen))) as changed:
+                if self.commit(changed.parts(), names, seen):
                     return
 
+    def compact(self) -> None:
+        """Rewrite the partitions that loads have scattered over several folders."""
+        partitions = self.log.latest().partitions
+        self.rewrite((name for name in partitions if len(partitions[name]) > 1), lambda rows: rows)
+
     def attempts(self, load: Load | None = None) -> Iterator[Manifest]:
         """The latest version, afresh for each try at a commit, until the table holds ``load``.
 

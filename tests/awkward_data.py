@@ -109,7 +109,8 @@ def _archives(rng: random.Random) -> list[dict]:
 def _raw_lines(rng: random.Random) -> list[dict]:
     names = [f"{station}-2024.gz" for station in STATIONS + UNFIT_STATIONS]
     names += [f"{STATION}-2023.gz", f"{STATION}-2024", STATION, f"{STATION}-2024.gz\n"]
-    names += [f"{STATION} -2024.gz", f" {STATION}-2024.gz", f"{STATION} 2024", "\U0001f327" * 12, ""]
+    names += [f"{STATION} -2024.gz", f" {STATION}-2024.gz", f"{STATION} 2024"]
+    names += ["\U0001f327" * 12, ""]
     pool = odd_lines() + [line(day=5)[5:]] * 4
     pool += [line(day=d, hour=h, air_temperature=d * h) for d in range(1, 9) for h in range(8)]
     rows = []
@@ -128,7 +129,8 @@ def _combined_lines(rng: random.Random) -> list[dict]:
     good = normal(line(air_temperature=12))
     singles = [normal(text) for text in odd_lines()]
     singles += [normal(line(), station) for station in [*STATIONS, *UNFIT_STATIONS, "", "a\tb"]]
-    singles += ["", good + " ", " " + good, good + "\n", good.replace(" ", "  ", 1), f"{OTHER} {good}"]
+    singles += ["", good + " ", " " + good, good + "\n", good.replace(" ", "  ", 1)]
+    singles += [f"{OTHER} {good}"]
     files = {f"raw/2024/2024-01-15_{n:03d}.txt": [good, one, good] for n, one in enumerate(singles)}
     for path in (
         *("raw/2024/2024-01-14_00.txt", "raw/2023/2024-01-15_00.txt", "raw/0007/.txt"),

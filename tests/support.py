@@ -90,9 +90,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-7) -> None:
     assert len(actual) == len(expected)
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 

@@ -49,6 +49,14 @@ def test_daily_load(spark, data_dir, archives, stored):
     assert_same_rows(plans.daily_incremental_load(spark, data_dir), expected.values())
 
 
+def test_late_changes_to_closed_years(spark, data_dir, archives, stored):
+    changed = (a for a in of_years(archives, CLOSED_YEARS) if a["last_modified"] > CUTOFF)
+    new = plain.summary(in_own_year(plain.good_lines(changed)), loaded_by="late")
+    assert new
+    expected = plain.by_key(stored.values(), loaded_by=None) | new
+    assert_same_rows(plans.closed_year_refresh(spark, data_dir), expected.values())
+
+
 def test_backfill_of_an_empty_table(spark, data_dir, archives):
     expected = plain.summary(historical_lines(archives))
     assert_same_rows(plans.historical_backfill(spark, data_dir), expected.values())
@@ -87,7 +95,8 @@ def strict_outcome(lines, table):
         for one in lines
     ):
         return "bad_line", {}
-    if any(not one["date"] and None not in (one["year"], one["month"], one["day"]) for one in lines):
+    undated = (one for one in lines if not one["date"])
+    if any(None not in (one["year"], one["month"], one["day"]) for one in undated):
         return "bad_date", {}
     days = plain.summary(lines)
     if any(len(station) < 12 or day is None for station, day in days):

@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from dayvane.operators import lookup, series
+from dayvane.operators import components, lookup, series
 from dayvane.operators.components import connected_components
 from dayvane.operators.lookup import Lookup
 from dayvane.operators.numbering import number_rows
@@ -107,7 +107,9 @@ def test_windows_reach_across_slices(spark, points):
     assert_same_rows(series.with_nearby(rows, "at", around, before=9, after=3), expected)
 
 
-def test_components_of_a_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("local_edges", [0, 40, 1000])
+def test_components_of_a_chain_a_star_and_a_loop(spark, monkeypatch, local_edges):
+    monkeypatch.setattr(components, "LOCAL_EDGES", local_edges)
     edges = [*pairwise(range(300)), *((1000, leaf) for leaf in range(1001, 1200)), (5000, 5000)]
     labelled = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     found = labelled.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).collect()

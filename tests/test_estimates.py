@@ -24,7 +24,8 @@ def test_quantiles_are_observed_values_of_nearly_the_right_rank(spark, data_dir)
         rows.sort(key=lambda row: (row["estimate"], row["pct"]))
         assert [row["pct"] for row in rows] == [1, 25, 50, 75, 99]
         for row in rows:
-            below, up_to = (cut(values[key], row["estimate"]) for cut in (bisect_left, bisect_right))
+            below = bisect_left(values[key], row["estimate"])
+            up_to = bisect_right(values[key], row["estimate"])
             n = len(values[key])
             assert row["n_values"] == n and below < up_to
             assert below - (0.001 * n + 1) <= row["pct"] / 100 * n <= up_to + (0.001 * n + 1)

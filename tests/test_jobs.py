@@ -16,7 +16,14 @@ from dayvane.plans.deployment import initial_load
 from dayvane.plans.extract import extract_lines
 from dayvane.plans.mirror import mirror_archives
 from dayvane.plans.strict_years import append_years_strictly
-from dayvane.sources.datasets import ARCHIVES, COMBINED_LINES, OBSERVATIONS, RAW_LINES, WEATHER
+from dayvane.sources.datasets import (
+    ARCHIVES,
+    COMBINED_LINES,
+    OBJECT_LISTING,
+    OBSERVATIONS,
+    RAW_LINES,
+    WEATHER,
+)
 from dayvane.tables.daily import DailyTable
 from dayvane.tables.quarantine import Quarantine
 from tests.awkward_data import CUTOFF, TICK
@@ -34,6 +41,7 @@ from tests.support import (
     report,
     stopped_at_commit,
     temperatures,
+    write_rows,
 )
 
 TENTH = date(2024, 1, 10)
@@ -83,7 +91,8 @@ def test_daily_job_takes_only_the_open_years_recent_files(spark, fetch, table):
     )
     elsewhere = RUN_TIME.astimezone(timezone(timedelta(hours=-11)))
     for run_time in (RUN_TIME, elsewhere, RUN_TIME.replace(tzinfo=None)):
-        assert load_recent_changes(spark, run_time, source, table.uri).run == "daily-20240115T000100"
+        outcome = load_recent_changes(spark, run_time, source, table.uri)
+        assert outcome.run == "daily-20240115T000100"
         assert temperatures(table) == {(STATION, TENTH): 1}
         assert table.read().first().n_records == 4
 
@@ -116,6 +125,26 @@ def test_a_missing_source_is_an_error_but_a_missing_year_is_not(spark, fetch, ta
     assert table.read().isEmpty()
 
 
+def test_an_inventory_takes_the_place_of_listing(spark, fetch, table, tmp_path):
+    def listed(station, year=2024):
+        key = f"{year}/{station}-{year}.gz"
+        return {"object_key": key, "last_modified": RUN_TIME, "size_bytes": 50}
+
+    source = fetch(
+        archive(day_lines(air_temperature=1), changed=CUTOFF),
+        archive(day_lines(air_temperature=2), station=OTHER_STATION),
+        archive(day_lines(2023), 2023),
+    )
+    inventory = tmp_path / "raw/inventory.parquet"
+    write_rows(inventory, OBJECT_LISTING, [listed(STATION), listed(STATION, 2023)])
+    load_recent_changes(spark, RUN_TIME, source, table.uri)
+    assert temperatures(table) == {(STATION, TENTH): 1}
+
+    write_rows(inventory, OBJECT_LISTING, [listed("never-landed")])
+    with pytest.raises(PySparkException, match="FileNotFoundError"):
+        load_recent_changes(spark, RUN_TIME, source, table.uri)
+
+
 def test_a_load_drops_its_stage(spark, fetch, table):
     load_recent_changes(spark, RUN_TIME, fetch(archive(day_lines())), table.uri)
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("dayvane-stage-*"))
@@ -250,6 +279,26 @@ def test_snapshots_land_once_and_feed_catch_up_and_rebuild(spark, table, tmp_pat
     assert temperatures(table) == {(STATION, TENTH): 2}
 
 
+def test_retraction_deletes_only_what_a_newer_copy_lacks(spark, table, tmp_path):
+    def land(landing, on, lines, station=STATION):
+        rows = copy_of(lines, date(2024, 1, on), f"{station}-2024.gz")
+        write_rows(tmp_path / landing / f"{on}-{station}.parquet", RAW_LINES, rows)
+        return str(tmp_path / landing)
+
+    land("loaded", 11, day_lines(day=8) + day_lines(day=9) + day_lines())
+    land("loaded", 11, day_lines(day=8), OTHER_STATION)
+    snapshots.catch_up(spark, land("loaded", 14, day_lines(day=13)), table.uri)
+    landing = land("checked", 12, day_lines(day=9, n_hours=3) + day_lines())
+
+    outcome = snapshots.retract(spark, landing, table.uri)
+    assert outcome.refused == {"withdrawn": 2}
+    left = {(station, on.day) for station, on in temperatures(table)}
+    assert left == {(STATION, 10), (STATION, 13), (OTHER_STATION, 8)}
+    assert snapshots.retract(spark, landing, table.uri).version == outcome.version
+    kept = table.quarantine.lines().selectExpr("get_json_object(value, '$.date')").collect()
+    assert sorted(kept) == [("2024-01-08",), ("2024-01-09",)]
+
+
 def test_screening_counts_faults_per_snapshot(spark, tmp_path):
     rows = copy_of(["", "", line(), line(day=0)], TENTH) + copy_of([""], date(2024, 1, 11))
     _, counts = snapshots.screen(frame(spark, RAW_LINES, rows), tmp_path)
@@ -275,7 +324,8 @@ def test_dashboard_switches_all_datasets_at_once(spark, table, tmp_path, sample_
 
     def assert_shows(weather):
         for name, derive in dashboard.datasets(TENTH).items():
-            assert_same_rows(dashboard.read_dataset(spark, tmp_path / "charts", name), derive(weather))
+            shown = dashboard.read_dataset(spark, tmp_path / "charts", name)
+            assert_same_rows(shown, derive(weather))
 
     before = table.restore(WEATHER.read(spark, sample_dir)).read()
     catalog = refresh()

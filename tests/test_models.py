@@ -105,7 +105,8 @@ def test_seasonal_fit(spark, data_dir):
             y = np.array([float(row["air_temperature_avg"]) for row in rows])
             design = np.c_[np.ones(len(x)), np.sin(math.tau * x), np.cos(math.tau * x)]
             terms, (squares,), *_ = np.linalg.lstsq(design, y)
-            fit = dict(zip(("level", "sin_term", "cos_term"), terms), rmse=(squares / len(y)) ** 0.5)
+            rmse = (squares / len(y)) ** 0.5
+            fit = dict(zip(("level", "sin_term", "cos_term"), terms), rmse=rmse)
             expected.append({"station_id": station_id, "n_days": len(rows), **fit})
     assert expected
     assert_same_rows(queries.station_seasonal_model(spark, data_dir), expected)

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from dayvane.climate.hourly import wind_vectors
 from dayvane.functions import keys
 from dayvane.operators.parsing import check_lines, parse_lines
 from dayvane.operators.summary import summarize
@@ -65,7 +66,8 @@ def test_a_year_inside_the_station_id_stays(spark):
 
 
 def test_natural_order(spark):
-    ordered = ["0", "2", "010", "10a", "10-", "9" * 9, "1" + "0" * 9, "Z1", "a1", "ab1", "a-1", "-1"]
+    ordered = ["0", "2", "010", "10a", "10-", "9" * 9, "1" + "0" * 9]
+    ordered += ["Z1", "a1", "ab1", "a-1", "-1"]
     names = spark.createDataFrame([(name,) for name in sorted(ordered)], "name string")
     assert [row.name for row in names.orderBy(keys.natural_order(names.name)).collect()] == ordered
 
@@ -84,6 +86,16 @@ def test_means_take_halves_away_from_zero(spark, sign):
     assert summary.wind_speed_avg is None
 
 
+def test_winds_around_north_average_to_south_as_numbers_but_not_as_vectors(spark):
+    directions = {10: (350, 10, 350, 10), 11: (90, 270, 180, 360)}
+    rows = [report(day=d, wind_direction=w, wind_speed=50) for d in (10, 11) for w in directions[d]]
+    reports = frame(spark, OBSERVATIONS, rows)
+    assert summarize(reports).orderBy("date").first().wind_direction == 180
+    steady, turning = wind_vectors(reports).orderBy("date").collect()
+    assert (steady.direction, turning.direction) == (360, None)
+    assert (steady.steadiness, turning.steadiness) == pytest.approx((0.9848, 0), abs=1e-4)
+
+
 def test_strict_summary_fails_on_an_impossible_date_but_not_on_a_missing_one(spark):
     reports = [*map(report, range(4)), report(day=None)]
     assert summarize(frame(spark, OBSERVATIONS, reports), strict=True).count() == 1
@@ -98,7 +110,8 @@ def test_decoding_does_not_depend_on_chunk_boundaries(monkeypatch, block_bytes):
     rng = random.Random(block_bytes)
     pieces = [b"\n", b"\r", b"a", b"0" * 90, "é€".encode(), b"\xff", b"\xe2\x82"]
     for _ in range(400):
-        texts = (b"".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(rng.randint(1, 3)))
+        n_members = rng.randint(1, 3)
+        texts = (b"".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(n_members))
         whole = b"".join(map(gzip.compress, texts))
         cut = rng.randrange(len(whole))
         for content in (whole, whole[:cut], whole + b"\x1f", whole[:cut] + b"?" + whole[cut + 1 :]):

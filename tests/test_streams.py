@@ -121,7 +121,8 @@ def test_new_lines_stream(spark, awkward_dir, target, deliver_with_stops):
 @pytest.mark.parametrize("stopped_table", ["spells", "outages"])
 def test_outage_stream(spark, awkward_dir, target, deliver_with_stops, stopped_table):
     deliveries = dealt(read_rows(OBSERVATIONS, awkward_dir))
-    deliver_with_stops(outages.follow_silences, OBSERVATIONS, deliveries, f"{target}/{stopped_table}")
+    stopped = f"{target}/{stopped_table}"
+    deliver_with_stops(outages.follow_silences, OBSERVATIONS, deliveries, stopped)
     expected = defined_rows("stream_station_outages", awkward_dir).to_pylist()
     assert_same_rows(outages.outage_table(spark, target).read(), expected)
 

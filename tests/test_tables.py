@@ -64,10 +64,19 @@ def test_an_empty_batch_changes_nothing(table, days):
     version = table.version()
     table.merge(days())
     table.insert(days())
+    table.delete(days())
     assert table.insert_years(days()) == {}
     assert table.version() == version
 
 
+def test_deletion_spares_a_day_that_has_changed_since(table, days):
+    doomed = table.read()
+    table.merge(days(day(NEW, air_temperature_avg=5)))
+    table.delete(doomed)
+    assert temperatures(table) == {(STATION, NEW): 5}
+    assert table.years() == {2024}
+
+
 def test_a_conflicting_insert_writes_nothing(table, days, tmp_path):
     before = data_files(tmp_path)
     with pytest.raises(KeyConflict, match="2024: 1"):
@@ -100,7 +109,8 @@ def test_rows_that_break_a_rule_stop_the_write(table, days, write, row, rule):
 
 
 def test_migration_sets_broken_rows_aside_and_can_be_repeated(spark, tmp_path, days):
-    rows = days(day(OLD), day(NEW, "x" * 14), day(None), day(NEW, None), day(NEW, "x"), *[day(NEW)] * 2)
+    broken = [day(None), day(NEW, None), day(NEW, "x"), day(NEW), day(NEW)]
+    rows = days(day(OLD), day(NEW, "x" * 14), *broken)
     for _ in range(2):
         outcome = migrate_rows(rows, tmp_path)
         assert outcome.refused == {"null_key": 2, "repeated_key": 2, "station": 1}

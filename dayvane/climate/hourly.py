@@ -1,12 +1,12 @@
 """Views of the hourly reports that daily means cannot give."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from dayvane.functions.dates import hour_date, hour_number, hour_timestamp
 from dayvane.functions.measures import is_plausible, row_per_measure
 from dayvane.operators import series
-from dayvane.operators.summary import dated, hourly_temperatures, timed
+from dayvane.operators.summary import dated, for_each_hour, hourly_temperatures, timed
 from dayvane.schema import DAILY_KEY, MEASURES
 
 # Clockwise from north, 45 degrees each.
@@ -90,26 +90,32 @@ def wind_vectors(reports: DataFrame) -> DataFrame:
 def temperature_by_hour(reports: DataFrame) -> DataFrame:
     """Per station and hour of day: mean, exact median, and mean departure from the day's mean.
 
-    Reports are first counted by value. Only 1,501 temperatures are plausible, which bounds both
-    the rows of a station-day and the state of a median, however often a station reports.
+    For the median, reports are counted by value. Only 1,501 temperatures are plausible, which
+    bounds its state however often a station reports. For the departure, each day's mean is
+    weighted by its reports at that hour, so single reports never have to meet their day.
     """
-    counted = (
-        timed(reports.where(is_plausible("air_temperature")))
-        .groupBy(*DAILY_KEY, "hour", F.col("air_temperature").alias("value"))
+    rows = timed(reports.where(is_plausible("air_temperature")))
+    hours = (
+        rows.groupBy("station_id", "hour", "air_temperature")
         .agg(F.count("*").alias("n"))
-    )
-    day = Window.partitionBy(*DAILY_KEY)
-    day_mean = F.sum(F.expr("n * value")).over(day) / F.sum("n").over(day)
-    return (
-        counted.withColumn("day_mean", day_mean)
         .groupBy("station_id", "hour")
         .agg(
             F.expr("sum(n) AS n_values"),
-            F.expr("sum(n * value) / sum(n) AS mean_temperature"),
-            F.expr("percentile(value, 0.5, n) AS median_temperature"),
-            F.expr("sum(n * (value - day_mean)) / sum(n) AS mean_departure"),
+            F.expr("sum(n * air_temperature) / sum(n) AS mean_temperature"),
+            F.expr("percentile(air_temperature, 0.5, n) AS median_temperature"),
         )
     )
+    their_days = (
+        rows.groupBy(*DAILY_KEY)
+        .agg(F.avg("air_temperature").alias("day_mean"), for_each_hour("count(*)").alias("counts"))
+        .selectExpr("station_id", "day_mean", "posexplode(counts) AS (hour, n)")
+        .where("n > 0")
+        .groupBy("station_id", "hour")
+        .agg(F.expr("sum(n * day_mean) / sum(n) AS day_mean"))
+    )
+    return hours.join(their_days, ["station_id", "hour"]).selectExpr(
+        *hours.columns, "mean_temperature - day_mean AS mean_departure"
+    )
 
 
 def precipitation_totals(reports: DataFrame) -> DataFrame:

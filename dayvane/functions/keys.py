@@ -12,28 +12,16 @@ from pyspark.sql import functions as F
 DATA_PREFIX = "hourly/data/"
 
 
-def _regular_pattern(prefix: str) -> str:
-    return rf"\A{re.escape(prefix)}([0-9]{{4}})/([A-Za-z0-9-]+)-\1\.gz\z"
-
-
-def _key_part(prefix: str, group: int) -> Column:
-    return F.nullif(F.regexp_extract("object_key", _regular_pattern(prefix), group), F.lit(""))
-
-
 def is_regular(prefix: str = DATA_PREFIX) -> Column:
     """Whether ``object_key`` is regular. The plain prefix test is there to reach the scan."""
     key = F.col("object_key")
-    return key.startswith(prefix) & key.rlike(_regular_pattern(prefix))
-
-
-def key_year(prefix: str = DATA_PREFIX) -> Column:
-    """The year of a regular ``object_key``; null for a stray."""
-    return _key_part(prefix, 1).cast("int")
+    pattern = rf"\A{re.escape(prefix)}([0-9]{{4}})/[A-Za-z0-9-]+-\1\.gz\z"
+    return key.startswith(prefix) & key.rlike(pattern)
 
 
-def key_station(prefix: str = DATA_PREFIX) -> Column:
-    """The station of a regular ``object_key``; null for a stray."""
-    return _key_part(prefix, 2)
+def key_year(prefix: str = DATA_PREFIX, key: str = "object_key") -> Column:
+    """The year of a key that lies in a year's folder."""
+    return F.substring(key, len(prefix) + 1, 4).try_cast("int")
 
 
 def key_file_name() -> Column:
@@ -47,8 +35,8 @@ def file_station(file_name: Column | str) -> Column:
 
 
 def file_stem(file_name: Column | str) -> Column:
-    """A file name without its final ``.gz``."""
-    return F.regexp_replace(file_name, r"\.gz\z", "")
+    """A regular file name without its ``.gz``."""
+    return F.substring_index(file_name, ".", 1)
 
 
 def legacy_station(file_name: Column | str) -> Column:
@@ -69,4 +57,4 @@ def natural_order(name: Column) -> Column:
     behind the letters.
     """
     doubled = F.regexp_replace(name, "0*([0-9]+)", "$1!$1")
-    return F.translate(F.regexp_replace(doubled, "[0-9](?=[0-9]*!)", "#"), "-", "~")
+    return F.replace(F.regexp_replace(doubled, "[0-9](?=[0-9]*!)", "#"), F.lit("-"), F.lit("~"))

@@ -1,6 +1,6 @@
 """Estimates for the dew points that reports lack."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayvane.functions.measures import is_plausible, plausible_or_null
@@ -65,7 +65,10 @@ def _usable_reports(reports: DataFrame) -> DataFrame:
 
 
 def _day_context(rows: DataFrame) -> DataFrame:
-    """Each station-day's weather, and the station's mean depression on its *other* days."""
+    """Each station-day's weather, and the station's mean depression on its *other* days.
+
+    The window holds a row per day of a station's record, however many reports those days have.
+    """
     days = rows.groupBy(*DAILY_KEY).agg(
         F.avg("air_temperature").alias("day_temperature"),
         F.avg("cloud").alias("day_cloud"),
@@ -73,13 +76,7 @@ def _day_context(rows: DataFrame) -> DataFrame:
         F.expr("nvl(sum(depression), 0) AS day_total"),
         F.count("depression").alias("day_count"),
     )
-    stations = rows.groupBy("station_id").agg(
-        F.sum("depression").alias("total"), F.count("depression").alias("count")
-    )
-    return days.join(stations, "station_id").selectExpr(
-        *DAILY_KEY,
-        "day_temperature",
-        "day_cloud",
-        "day_wet",
-        "try_divide(total - day_total, count - day_count) AS usual_depression",
-    )
+    station = Window.partitionBy("station_id")
+    total, count = (F.sum(n).over(station) - days[n] for n in ("day_total", "day_count"))
+    usual = F.try_divide(total, count).alias("usual_depression")
+    return days.select(*DAILY_KEY, "day_temperature", "day_cloud", "day_wet", usual)

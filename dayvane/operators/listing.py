@@ -18,12 +18,13 @@ FILES_PER_GROUP = 500
 
 def inventory(listing: DataFrame, prefix: str = DATA_PREFIX) -> DataFrame:
     """Every object under the prefix, with the year and station of those with regular keys."""
+    file_name, regular = keys.key_file_name(), keys.is_regular(prefix)
     return listing.where(F.col("object_key").startswith(prefix)).select(
         "object_key",
-        keys.key_file_name().alias("file_name"),
-        keys.is_regular(prefix).alias("regular"),
-        keys.key_year(prefix).alias("year"),
-        keys.key_station(prefix).alias("station_id"),
+        file_name.alias("file_name"),
+        regular.alias("regular"),
+        F.when(regular, keys.key_year(prefix)).alias("year"),
+        F.when(regular, keys.file_station(file_name)).alias("station_id"),
         "last_modified",
         "size_bytes",
     )

@@ -38,9 +38,9 @@ class Lookup:
 
         hot_keys = F.broadcast(self._hot_keys(many))
         n_salts = F.coalesce("n_salts", F.lit(1))
-        # The salt comes from the row's content, so a retried task sends each row the same way.
+        # A retried task salts each row as before, and yet equal rows of different tasks part ways.
         salted = many.join(hot_keys, self.key, "left").withColumn(
-            "salt", F.pmod(F.xxhash64(*many.columns), n_salts)
+            "salt", F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), n_salts)
         )
         repeated = self.rows.join(hot_keys, self.key, "left").withColumn(
             "salt", F.explode(F.sequence(F.lit(0), n_salts - 1))

@@ -41,12 +41,24 @@ def timed(reports: DataFrame) -> DataFrame:
     return dated(reports.where("hour BETWEEN 0 AND 23"))
 
 
+def for_each_hour(aggregate: str) -> Column:
+    """An array of a SQL aggregate's values for the hours 0 to 23.
+
+    Grouping by day with this, and not by hour, sends a row per day through the shuffle.
+    """
+    hours = (f"{aggregate} FILTER (WHERE hour = {hour})" for hour in range(24))
+    return F.expr(f"array({', '.join(hours)})")
+
+
 def hourly_temperatures(reports: DataFrame, how: str) -> DataFrame:
     """One ``air_temperature`` per station and ``hour_no``: the 'max' or 'avg' of its reports."""
     return (
         timed(reports.where("air_temperature IS NOT NULL"))
-        .groupBy("station_id", hour_number().alias("hour_no"))
-        .agg(F.expr(f"{how}(air_temperature) AS air_temperature"))
+        .groupBy(*DAILY_KEY)
+        .agg(for_each_hour(f"{how}(air_temperature)").alias("hours"))
+        .selectExpr(*DAILY_KEY, "posexplode(hours) AS (hour, air_temperature)")
+        .where("air_temperature IS NOT NULL")
+        .select("station_id", hour_number().alias("hour_no"), "air_temperature")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dayvane.errors import BadInput
 from dayvane.functions.dates import real_date
+from dayvane.functions.keys import key_year
 from dayvane.operators.summary import day_totals
 from dayvane.sources.scratch import temporary_copy
 from dayvane.tables.quarantine import Quarantine
@@ -76,7 +77,7 @@ def staged_totals(
 
 def file_year() -> Column:
     """The year of the folder that a checked line's ``source`` lies in."""
-    return F.expr("int(left(source, 4))")
+    return key_year("", "source")
 
 
 def within_file_year(checked: DataFrame) -> DataFrame:

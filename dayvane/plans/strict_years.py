@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dayvane.functions.dates import has_impossible_date, real_date
 from dayvane.functions.measures import id_fits
+from dayvane.functions.tally import Tally
 from dayvane.operators.parsing import check_archives
 from dayvane.operators.summary import daily_rows, day_totals
 from dayvane.plans.backfill import run_name
@@ -54,8 +55,10 @@ def append_years_strictly(
         reports = lines.where(F.col("file_year").isin(readable) & F.col("line_no").isNotNull())
         totals = day_totals(reports.withColumn("date", real_date()), ["file_year"])
 
-        with temporary_copy(daily_rows(totals, ["file_year"]), "days") as days:
-            day_facts = {row.file_year: row for row in _day_facts(days, table.read()).collect()}
+        span = Tally(first="min(year(date))", last="max(year(date))")
+        with temporary_copy(span.over(daily_rows(totals, ["file_year"])), "days") as days:
+            stored = table.read(years=range(span["first"], span["last"] + 1))
+            day_facts = {row.file_year: row for row in _day_facts(days, stored).collect()}
             outcomes = _settle(years, line_facts, day_facts)
             loaded = [year for year, status, *_ in outcomes if status == "loaded"]
             accepted = days.where(F.col("file_year").isin(loaded))

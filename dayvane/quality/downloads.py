@@ -59,7 +59,7 @@ def funnel(archives: DataFrame, prefix: str = DATA_PREFIX) -> DataFrame:
     good = "line_no IS NOT NULL AND fault IS NULL"
     # All that is not a good line falls into one group per year, which is combined on the map side.
     days = checked.groupBy(
-        F.expr(f"int(substring(source, {len(prefix) + 1}, 4)) AS file_year"),
+        keys.key_year(prefix, "source").alias("file_year"),
         F.expr(f"if({good}, station_id, NULL) AS station"),
         F.expr(f"if({good}, make_date(year, month, day), NULL) AS date"),
     ).agg(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dayvane.functions.dates import hour_date, hour_timestamp
 from dayvane.functions.measures import exact_mean, plausible_or_null, row_per_measure
 from dayvane.operators import series
+from dayvane.operators.lookup import Lookup
 from dayvane.operators.summary import dated, hourly_temperatures, summarize, timed
 from dayvane.schema import DAILY_KEY, MEASURES, MIN_RECORDS, PLAUSIBLE
 
@@ -122,5 +123,15 @@ def screened_days(reports: DataFrame) -> DataFrame:
 
 
 def _versions(reports: DataFrame) -> DataFrame:
-    """One row per distinct report, with the number of its copies."""
-    return reports.groupBy(*DAILY_KEY, "hour", *MEASURES).agg(F.count("*").alias("n_rows"))
+    """Each distinct report with the number of its copies, for the days that may repeat an hour.
+
+    A bit mask of hours clears most days first, so that their reports are never compared.
+    """
+    n_hours = "bit_count(bit_or(shiftleft(1L, nvl(hour, 63))))"
+    days = reports.groupBy(*DAILY_KEY).agg(F.expr(f"count(*) > {n_hours} AS suspect"))
+    suspects = Lookup(days.where("suspect").select(*DAILY_KEY), DAILY_KEY)
+    return (
+        suspects.join_to(reports, "left_semi")
+        .groupBy(*DAILY_KEY, "hour", *MEASURES)
+        .agg(F.count("*").alias("n_rows"))
+    )

@@ -14,8 +14,11 @@ from dayvane.tables.stored import StoredTable
 
 
 def live_table(spark: SparkSession, target: str) -> StoredTable:
-    """The daily summary of all reports so far, for stations of any id."""
-    return StoredTable(spark, target, DAILY_COLUMNS, "year(date)", cluster_by=DAILY_KEY)
+    """The daily summary of all reports so far, for stations of any id.
+
+    It changes with every batch, so it is kept by month: a batch rewrites only those it touches.
+    """
+    return StoredTable(spark, target, DAILY_COLUMNS, "year(date) * 100 + month(date)", DAILY_KEY)
 
 
 def follow_reports(

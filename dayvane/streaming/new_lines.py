@@ -34,7 +34,7 @@ def follow_lines(
 
     def load_batch(lines: DataFrame, load: Load) -> None:
         reports = parse_lines(RAW_LINES.spread(lines)).selectExpr(*STAGING_COLUMNS).distinct()
-        with table.draft(reports) as batch:
+        with table.draft(reports, shuffle=False) as batch:
             table.merge(batch, add_missing(STAGING_COLUMNS), load)
 
     arrivals = RAW_LINES.stream(spark, landing, max_files)

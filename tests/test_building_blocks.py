@@ -35,13 +35,18 @@ def test_salted_join_equals_a_plain_join(spark, too_large_to_broadcast, how):
     assert_same_rows(Lookup(one, ["k"]).join_to(many, how), many.join(one, "k", how))
 
 
-def test_salted_join_spreads_the_hot_key(spark, too_large_to_broadcast):
+def copies_of_one_row(spark):
+    return spark.range(6000, numPartitions=100).selectExpr("id div 6000 AS k")
+
+
+@pytest.mark.parametrize("many", [skewed_rows, copies_of_one_row])
+def test_salted_join_spreads_the_hot_key(spark, too_large_to_broadcast, many):
     plain_shuffle = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
     }
     with settings(spark, plain_shuffle):
-        joined = Lookup(spark.range(101).toDF("k"), ["k"]).join_to(skewed_rows(spark))
+        joined = Lookup(spark.range(101).toDF("k"), ["k"]).join_to(many(spark))
         sizes = Counter(joined.select(F.spark_partition_id()).collect())
     assert max(sizes.values()) < sizes.total() / 4
 

@@ -12,6 +12,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dayvane import periods
 from dayvane.catalog import QUERIES
 from dayvane.errors import LoadError
 from dayvane.plans import (
@@ -21,6 +22,7 @@ from dayvane.plans import (
     dashboard,
     deployment,
     ingest,
+    monthly,
     snapshots,
     staged_reports,
     strict_years,
@@ -79,6 +81,11 @@ def _upsert_staged(spark: SparkSession, staging: str, target: str) -> LoadReport
     return staged_reports.upsert_reports(ingest.staging_table(spark, staging).read(), target)
 
 
+def _upsert_monthly(spark: SparkSession, staging: str, target: str, months: str) -> LoadReport:
+    """Upsert a staging table's days, and redo their months in a stored monthly summary."""
+    return monthly.upsert_reports(ingest.staging_table(spark, staging).read(), target, months)
+
+
 def _append_staged(spark: SparkSession, staging: str, target: str) -> None:
     """Summarise a staging table and insert each year that repeats no stored day."""
     reports = ingest.staging_table(spark, staging).read()
@@ -99,10 +106,18 @@ def _tidy(spark: SparkSession, table: str) -> str:
 
 
 def _query(
-    spark: SparkSession, name: str, data: str, output: str | None = None
+    spark: SparkSession,
+    name: str,
+    data: str,
+    output: str | None = None,
+    run_time: datetime = periods.DEFAULT_RUN_TIME,
 ) -> DataFrame | None:
     """Run a named query on a data folder; show its first rows, or write them all."""
-    rows = QUERIES[name](spark, data)
+    query, day = QUERIES[name], periods.in_utc(run_time).date()
+    years = periods.closed_years(run_time)
+    implied = {"run_time": run_time, "run_date": day, "today": day, "years": years}
+    wanted = implied.keys() & inspect.signature(query).parameters.keys()
+    rows = query(spark, data, **{parameter: implied[parameter] for parameter in wanted})
     return rows.write.parquet(output) if output else rows
 
 
@@ -119,6 +134,7 @@ COMMANDS: dict[str, Callable] = {
     "combine": combine.combine_archives,
     "ingest": _ingest,
     "upsert-staged": _upsert_staged,
+    "upsert-monthly": _upsert_monthly,
     "append-staged": _append_staged,
     "land-snapshot": _land,
     "catch-up": snapshots.catch_up,
@@ -143,7 +159,8 @@ _OPTIONS = {
     "landing": {"help": "folder in which Parquet input arrives"},
     "load_id": {"help": "name under which a retry recognises a run that got through"},
     "max_files": {"type": int, "help": "landed files per batch"},
-    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "months": {"help": "folder of the monthly summary"},
+    "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of the queries below"},
     "on_conflict": {"choices": get_args(backfill.OnConflict), "help": "if a day is already stored"},
     "output": {"help": "new folder to write Parquet to"},
     "own_year_only": {"action": "store_true", "help": "set aside lines dated in another year"},
@@ -151,6 +168,7 @@ _OPTIONS = {
     "rows": {"help": "Parquet rows of an existing daily table"},
     "run_date": {"type": date.fromisoformat, "help": "date of the daily run that names the files"},
     "run_time": {"type": datetime.fromisoformat, "help": "ISO time of the run, by default in UTC"},
+    "since": {"type": date.fromisoformat, "help": "first snapshot to read"},
     "snapshot_date": {"type": date.fromisoformat, "help": "day of the fetch"},
     "source": {"help": "folder that holds the year folders"},
     "staging": {"help": "folder of the staging table"},
@@ -167,8 +185,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
-        summary = description.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name,
+            help=description.splitlines()[0],
+            description=description,
+            epilog=_query_list() if job is _query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
@@ -196,6 +219,12 @@ def main(arguments: list[str] | None = None) -> int:
     return 0
 
 
+def _query_list() -> str:
+    purposes = (inspect.getdoc(query).splitlines()[0] for query in QUERIES.values())
+    entries = (f"  {name}\n      {purpose}" for name, purpose in zip(QUERIES, purposes))
+    return "\n".join(["queries:", *entries]).replace("``", "")
+
+
 def _present(outcome: object) -> None:
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()

@@ -23,14 +23,11 @@ class Lookup:
     def __init__(self, rows: DataFrame, key: list[str]):
         texts = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
         row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(rows.columns)), *texts])
-        size = Tally(n_bytes=f"sum({row_bytes})")
+        size = Tally(n_rows="count(*)", n_bytes=f"sum({row_bytes})")
         self.rows = materialize(size.over(rows), "lookup")
-        self.n_bytes = size["n_bytes"]
+        self.n_rows, self.n_bytes = size["n_rows"], size["n_bytes"]
         self.key = key
 
-    def is_empty(self) -> bool:
-        return self.n_bytes == 0
-
     def join_to(self, many: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``many`` with these rows: 'inner', 'left', 'left_semi' or 'left_anti'."""
         if self.n_bytes <= BROADCAST_BYTES:

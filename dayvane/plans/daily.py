@@ -53,6 +53,8 @@ def _upsert(
 ) -> LoadReport:
     table = DailyTable(checked.sparkSession, target).create()
     run = f"{job}-{periods.in_utc(run_time):%Y%m%dT%H%M%S}"
+    # The run's date keeps older snapshots that are caught up later from undoing its rows.
+    lineage = {"loaded_by": F.lit(job), "snapshot_date": F.lit(periods.in_utc(run_time).date())}
     with staged(checked, table.quarantine, run, strict) as stage:
-        table.merge(summarize(stage.passed).withColumn("loaded_by", F.lit(job)), few_years=True)
+        table.merge(summarize(stage.passed).withColumns(lineage), few_years=True)
     return LoadReport(run, stage.refused, table.version())

@@ -3,6 +3,7 @@
 The input has a row per line: ``file_path``, as ``raw/YYYY/NAME.txt``, and ``value``.
 """
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,23 @@ from dayvane.operators.parsing import check_combined_lines
 from dayvane.plans.mirror import RAW_FOLDER
 from dayvane.plans.staging import staged
 from dayvane.schema import HISTORICAL_ID_LENGTH, MAX_ID_LENGTH, STAGING_COLUMNS
-from dayvane.sources.scratch import materialize
 from dayvane.tables.quarantine import Quarantine
 from dayvane.tables.stored import StoredTable
 
+logger = logging.getLogger(__name__)
+
 _TEXT_FILE = rf"\A{RAW_FOLDER}/[0-9]{{4}}/[^/]*\.txt\z"
 _FOLDER_YEAR = f"int(substring(source, {len(RAW_FOLDER) + 2}, 4))"
 
+_REPORT_COLUMNS = {
+    "file_path": "string",
+    "year": "int",
+    "n_lines": "bigint",
+    "n_bad_lines": "bigint",
+    "loaded": "boolean",
+    "n_staged": "bigint",
+}
+
 
 def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files in the year folders of ``folder``, cut at LF only."""
@@ -33,6 +44,11 @@ def staging_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, STAGING_COLUMNS, partition_by=_FOLDER_YEAR)
 
 
+def file_report(spark: SparkSession, path: str) -> StoredTable:
+    """What became of each file in the latest bulk load of the staging table at ``path``."""
+    return StoredTable(spark, f"{path}/_files", _REPORT_COLUMNS)
+
+
 def ingest_day(lines: DataFrame, run_date: date, target: str) -> DataFrame:
     """Stage the files that one daily run combined, in place of all that was staged before."""
     path = F.col("file_path")
@@ -53,15 +69,17 @@ def _ingest(
     wanted = lines.where(F.col("file_path").rlike(_TEXT_FILE))
     checked = check_combined_lines(wanted.selectExpr("file_path AS source", "value"), max_id_length)
     with staged(checked, Quarantine(spark, target), run, keep=["source"]) as stage:
-        report = materialize(_file_report(stage.rows), "files")
-        refused = report.where("NOT loaded").selectExpr("file_path AS source")
+        file_report(spark, target).replace(_file_outcomes(stage.rows))
+        report = file_report(spark, target).read()
+        refused = Lookup(report.where("NOT loaded").selectExpr("file_path AS source"), ["source"])
+        if refused.n_rows:
+            logger.warning("%s refused %d files with bad lines", run, refused.n_rows)
         years = [row[0] for row in report.select("year").distinct().collect()] if by_year else None
-        accepted = Lookup(refused, ["source"]).join_to(stage.rows, "left_anti")
-        staging_table(spark, target).replace(accepted, years)
+        staging_table(spark, target).replace(refused.join_to(stage.rows, "left_anti"), years)
     return report
 
 
-def _file_report(checked: DataFrame) -> DataFrame:
+def _file_outcomes(checked: DataFrame) -> DataFrame:
     counts = checked.groupBy("source").agg(
         F.count("*").alias("n_lines"), F.count("fault").alias("n_bad_lines")
     )

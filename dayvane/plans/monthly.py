@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from dayvane.climate.rollups import MONTH_KEY, month_start, station_months
 from dayvane.operators.merging import upsert
+from dayvane.plans.staged_reports import loadable_days, unloadable_reports
+from dayvane.plans.staging import LoadReport
 from dayvane.schema import DECIMAL
 from dayvane.tables.daily import DailyTable
 from dayvane.tables.stored import StoredTable
@@ -30,6 +32,18 @@ def build_months(daily: DailyTable, monthly: StoredTable) -> None:
     monthly.replace(station_months(daily.read()).withColumn("refreshed", F.lit(False)))
 
 
+def upsert_reports(reports: DataFrame, target: str, months: str) -> LoadReport:
+    """Upsert staged reports, and keep the summary at ``months`` in step; build it if absent."""
+    daily, run = DailyTable(reports.sparkSession, target).create(), "staged-upsert"
+    monthly = monthly_table(reports.sparkSession, months)
+    if not monthly.version():
+        build_months(daily, monthly)
+    refused = daily.quarantine.record(run, unloadable_reports(reports))
+    new_days = loadable_days(reports).withColumn("loaded_by", F.lit("daily"))
+    upsert_and_refresh(new_days, daily, monthly)
+    return LoadReport(run, refused, daily.version())
+
+
 def upsert_and_refresh(new_days: DataFrame, daily: DailyTable, monthly: StoredTable) -> None:
     """Upsert daily rows, then recompute just the station-months that hold one of them.
 

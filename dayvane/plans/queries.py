@@ -162,12 +162,9 @@ def create_weather_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly summary after it has followed an upsert of the staging table."""
-    table = working_copy(spark, data_dir)
-    months = monthly.monthly_table(spark, scratch_folder(spark, "months"))
-    monthly.build_months(table, months)
-    new_days = staged_reports.loadable_days(OBSERVATIONS.read(spark, data_dir))
-    monthly.upsert_and_refresh(new_days.withColumn("loaded_by", F.lit("daily")), table, months)
-    return months.read()
+    table, months = working_copy(spark, data_dir), scratch_folder(spark, "months")
+    monthly.upsert_reports(OBSERVATIONS.read(spark, data_dir), table.uri, months)
+    return monthly.monthly_table(spark, months).read()
 
 
 def dashboard_refresh(

@@ -52,20 +52,25 @@ def checked_copies(lines: DataFrame) -> DataFrame:
     return check_lines(lines).withColumn("source", F.col("file_name"))
 
 
-def catch_up(spark: SparkSession, landing: str, target: str, strict: bool = False) -> LoadReport:
+def catch_up(
+    spark: SparkSession, landing: str, target: str, since: date | None = None, strict: bool = False
+) -> LoadReport:
     """Apply a backlog of snapshots in one batch, as if each day's run had taken place.
 
     Each snapshot is summarised on its own, and a station-day takes its row from the newest one
-    that gives it four reports. A row from a still newer snapshot stays in the table.
+    that gives it four reports. A row from a still newer snapshot stays in the table. Snapshots
+    from before the day ``since`` are not read.
     """
     table = DailyTable(spark, target).create()
-    checked = checked_copies(RAW_LINES.spread(RAW_LINES.read_path(spark, landing)))
-    by = ["snapshot_date"]
-    with staged_totals(checked, table.quarantine, "catch-up", by, strict=strict) as stage:
+    lines, run = RAW_LINES.read_path(spark, landing), "catch-up"
+    if since:
+        lines, run = lines.where(F.col("snapshot_date") >= since), f"catch-up-{since}"
+    checked, by = checked_copies(RAW_LINES.spread(lines)), ["snapshot_date"]
+    with staged_totals(checked, table.quarantine, run, by, strict=strict) as stage:
         days = merging.highest_ranking(daily_rows(stage.passed, by), *by)
         rule = merging.upsert_unless_older(*by)
         table.merge(days.withColumn("loaded_by", F.lit("daily")), rule, few_years=True)
-    return LoadReport("catch-up", stage.refused, table.version())
+    return LoadReport(run, stage.refused, table.version())
 
 
 def rebuild(spark: SparkSession, landing: str, target: str, strict: bool = False) -> LoadReport:

@@ -20,10 +20,20 @@ def loadable_days(reports: DataFrame, max_id_length: int = MAX_ID_LENGTH) -> Dat
     return summarize(reports.where(id_fits(max_length=max_id_length)))
 
 
+def unloadable_reports(reports: DataFrame, max_id_length: int = MAX_ID_LENGTH) -> DataFrame:
+    """The other reports, for a quarantine, spelled as the lines that they could have come from."""
+    fields = ", ".join(f"nvl(string({name}), '{MISSING}')" for name in STAGING_COLUMNS)
+    return (
+        reports.withColumn("fault", report_fault(max_id_length))
+        .where("fault IS NOT NULL")
+        .selectExpr("station_id AS source", f"concat_ws(' ', {fields}) AS value", "fault")
+    )
+
+
 def upsert_reports(reports: DataFrame, target: str, run: str = "staged-upsert") -> LoadReport:
     """Summarise staged reports and upsert the days; bad ids and dates are quarantined."""
     table = DailyTable(reports.sparkSession, target).create()
-    refused = table.quarantine.record(run, _refused(reports, MAX_ID_LENGTH))
+    refused = table.quarantine.record(run, unloadable_reports(reports))
     table.merge(loadable_days(reports).withColumn("loaded_by", F.lit("daily")))
     return LoadReport(run, refused, table.version())
 
@@ -34,19 +44,9 @@ def append_reports(reports: DataFrame, target: str, run: str = "staged-append")
     Returns the years that were refused, with the number of their days that were already stored.
     """
     table = DailyTable(reports.sparkSession, target).create()
-    table.quarantine.record(run, _refused(reports, HISTORICAL_ID_LENGTH))
+    table.quarantine.record(run, unloadable_reports(reports, HISTORICAL_ID_LENGTH))
     days = loadable_days(reports, HISTORICAL_ID_LENGTH)
     conflicts = table.insert_years(days.withColumn("loaded_by", F.lit("historical")))
     if conflicts:
         logger.warning("%s refused years that repeat stored days: %s", run, conflicts)
     return conflicts
-
-
-def _refused(reports: DataFrame, max_id_length: int) -> DataFrame:
-    """The unloadable reports, each spelled as the normalised line that it could have come from."""
-    fields = ", ".join(f"nvl(string({name}), '{MISSING}')" for name in STAGING_COLUMNS)
-    return (
-        reports.withColumn("fault", report_fault(max_id_length))
-        .where("fault IS NOT NULL")
-        .selectExpr("station_id AS source", f"concat_ws(' ', {fields}) AS value", "fault")
-    )

@@ -109,7 +109,7 @@ def _links(units: DataFrame, min_dates: int) -> DataFrame:
     sizes = holdings.groupBy("token").count()
     crowded = Lookup(sizes.where(F.col("count") > CROWD_SIZE).select("token"), ["token"])
     pairs = _rare_matches(crowded.join_to(holdings, "left_anti"))
-    if crowded.is_empty():
+    if not crowded.n_rows:
         return pairs.where(F.col("n_rare") >= min_dates).drop("n_rare")
 
     crowds = materialize(

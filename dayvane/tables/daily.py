@@ -38,8 +38,7 @@ class DailyTable:
         return self
 
     def version(self) -> int:
-        """Rises with every change; 0 while the table is absent."""
-        return self.store.log.latest().version
+        return self.store.version()
 
     def years(self) -> set[int]:
         """The years that have rows. No data is read."""

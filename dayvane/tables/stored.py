@@ -51,6 +51,10 @@ class StoredTable:
         self._partition_by = partition_by
         self._cluster_by = cluster_by
 
+    def version(self) -> int:
+        """Rises with every change; 0 while the table is absent."""
+        return self.log.latest().version
+
     def read(self, partitions: Iterable | None = None, at: Manifest | None = None) -> DataFrame:
         """The rows of some partitions, or of all. Later loads do not change the result."""
         stored = (at or self.log.latest()).partitions

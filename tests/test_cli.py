@@ -25,6 +25,14 @@ def test_every_command_explains_itself(command, capsys):
     assert f"usage: dayvane {command}" in capsys.readouterr().out
 
 
+def test_help_lists_every_query_with_its_purpose(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    listed = capsys.readouterr().out.partition("queries:\n")[2].splitlines()
+    assert [name.strip() for name in listed[::2]] == list(cli.QUERIES)
+    assert all(purpose.endswith(".") for purpose in listed[1::2])
+
+
 def test_loading_from_year_folders(spark, run, tmp_path, capsys):
     assert run("mirror --archives ./archives.parquet --target ./work") == 0
     backfill = "backfill --years 2001-2005 --source ./work/raw --target ./weather"
@@ -45,6 +53,7 @@ def test_loading_through_text_files_and_snapshots(spark, run, tmp_path):
         "combine --source ./work/raw --target ./text --years 2001",
         "ingest --source ./text --staging ./staging",
         "append-staged --staging ./staging --target ./weather",
+        "upsert-monthly --staging ./staging --target ./weather --months ./months",
         "land-snapshot --archives ./archives.parquet --snapshot-date 2024-01-15 --landing ./in",
         "follow-snapshots --landing ./in --target ./weather",
         "export --table ./weather --output ./plain",
@@ -57,3 +66,8 @@ def test_loading_through_text_files_and_snapshots(spark, run, tmp_path):
 def test_showing_a_named_query(run, capsys):
     assert run("query --name validate_archives --data ./") == 0
     assert capsys.readouterr().out.count("|ok") == 3
+
+
+def test_a_named_query_follows_the_run_time(spark, run, tmp_path):
+    assert run("query --name historical_backfill --data ./ --run-time 2003-06-01 --output ./o") == 0
+    assert [row.date.year for row in spark.read.parquet(str(tmp_path / "o")).collect()] == [2001]

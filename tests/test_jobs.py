@@ -279,6 +279,22 @@ def test_snapshots_land_once_and_feed_catch_up_and_rebuild(spark, table, tmp_pat
     assert temperatures(table) == {(STATION, TENTH): 2}
 
 
+def test_catching_up_does_not_undo_a_later_daily_run(spark, fetch, table, tmp_path):
+    load_recent_changes(spark, RUN_TIME, fetch(archive(day_lines(air_temperature=15))), table.uri)
+    for on, expected in [(12, 15), (16, 16)]:
+        rows = copy_of(day_lines(air_temperature=on), date(2024, 1, on))
+        write_rows(tmp_path / f"landing/{on}.parquet", RAW_LINES, rows)
+        snapshots.catch_up(spark, str(tmp_path / "landing"), table.uri)
+        assert temperatures(table) == {(STATION, TENTH): expected}
+
+
+def test_catching_up_can_leave_old_snapshots_unread(spark, table, tmp_path):
+    rows = copy_of(["cut", *day_lines(day=9)], TENTH) + copy_of(day_lines(), date(2024, 1, 11))
+    write_rows(tmp_path / "landing/both.parquet", RAW_LINES, rows)
+    snapshots.catch_up(spark, str(tmp_path / "landing"), table.uri, date(2024, 1, 11), strict=True)
+    assert temperatures(table).keys() == {(STATION, TENTH)}
+
+
 def test_retraction_deletes_only_what_a_newer_copy_lacks(spark, table, tmp_path):
     def land(landing, on, lines, station=STATION):
         rows = copy_of(lines, date(2024, 1, on), f"{station}-2024.gz")

@@ -14,6 +14,7 @@ from dayvane.climate.hourly import wind_vectors
 from dayvane.functions import keys
 from dayvane.operators.parsing import check_lines, parse_lines
 from dayvane.operators.summary import summarize
+from dayvane.schema import MEASURES
 from dayvane.sources import archives, gzip_text
 from dayvane.sources.datasets import ARCHIVES, OBSERVATIONS, RAW_LINES
 from tests import brute_force
@@ -46,6 +47,23 @@ def test_faults(spark, ansi):
         assert dict(checked.select("value", "fault").collect()) == FAULTS
 
 
+def test_every_change_of_one_character_is_judged_as_plain_python_judges_it(spark):
+    """Such lines are the ones that could be mistaken for aligned, and be cut in wrong places."""
+    widths = dict(zip(MEASURES, (7, -7, 42, -42, 360, -360, 10132, -9999)))
+    texts = [
+        f"{text[:place]}{change}{text[place + 1 :]}"
+        for text in (line(**widths), line(2023, 2, 28, 23, six_hour_precipitation=0))
+        for place in range(len(text) + 1)
+        for change in ("", *" \t\n\r-+09.x\x00\x7fé٣", "  ", "00")
+    ]
+    found = check_lines(frame(spark, RAW_LINES, copy_of(texts, TODAY))).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        expected = brute_force.checked(STATION, row.value)
+        names = expected.keys() - {"date"}
+        assert {name: row[name] for name in names} == {name: expected[name] for name in names}
+
+
 def test_only_the_exact_marker_is_missing(spark):
     text = line(hour=-9999, air_temperature="-09999", dew_point="+7", wind_speed="007")
     parsed = parse_lines(frame(spark, RAW_LINES, copy_of([text], TODAY))).first()

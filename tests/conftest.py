@@ -1,8 +1,12 @@
 import os
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from dayvane.catalog import QUERIES
 from dayvane.session import build_session
 from tests import awkward_data
 
@@ -10,13 +14,12 @@ from tests import awkward_data
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The time zone is deliberately far from UTC and has a quarter-hour offset: none may matter.
-    # A task gets a second attempt, as on a cluster. The JVM's quick compiler suits tiny inputs.
+    # A task gets a second attempt, as on a cluster.
     session = build_session(
         "dayvane-tests",
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -47,3 +50,26 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def running_queries(spark, request) -> Iterator[dict[str, Future]]:
+    """The queries of a module's selected tests, side by side: on tiny inputs they mostly wait."""
+
+    def run(name: str, folder: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
+
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = {test.nodeid: test.callspec.params for test in selected}
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            test: pool.submit(run, case["name"], request.getfixturevalue(case["data_dir"]))
+            for test, case in cases.items()
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def output(running_queries, request) -> pa.Table:
+    """What the query ``name`` returns for ``data_dir``; both are parameters of the test."""
+    return running_queries[request.node.nodeid].result()

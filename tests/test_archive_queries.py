@@ -162,17 +162,21 @@ def test_combined_files(spark, data_dir, archives):
         for a in of_years(archives, range(10000))
         if plain.unpacked(a["content"]) is not None
     ]
+    sound.sort(key=lambda member: natural(member["name"]))
+    for members in plain.grouped(sound, "year").values():
+        for place, member in enumerate(members):
+            member["group_no"] = place // 500
+
     expected = []
-    for (year,), members in plain.grouped(sound, "year").items():
-        assert len(members) <= 500
-        names = sorted((member["name"] for member in members), key=natural)
+    for (year, group_no), members in plain.grouped(sound, "year", "group_no").items():
+        names = [member["name"] for member in members]
         lines = [
             re.sub(r"\s+", " ", f"{member['name'][:-8]} {value}", flags=re.ASCII)
             for member in members
             for value in plain.lines_of(member["content"])
         ]
         sizes = len(lines), sum(map(len, lines))
-        expected.append((year, 0, len(names), names[0], names[-1], *sizes))
+        expected.append((year, group_no, len(names), names[0], names[-1], *sizes))
     assert sorted(plans.combine_archives(spark, data_dir).collect()) == sorted(expected)
 
 

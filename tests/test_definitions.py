@@ -8,10 +8,10 @@ from tests.support import assert_same_rows, defined_rows
 
 
 @pytest.mark.parametrize("name", list(filter(has_definition, QUERIES)))
-def test_query_matches_its_definition(spark, data_dir, name):
-    actual, expected = QUERIES[name](spark, data_dir).toArrow(), defined_rows(name, data_dir)
-    assert [(f.name, f.type.id) for f in actual.schema] == [
+def test_query_matches_its_definition(output, data_dir, name):
+    expected = defined_rows(name, data_dir)
+    assert [(f.name, f.type.id) for f in output.schema] == [
         (f.name, f.type.id) for f in expected.schema
     ]
     assert expected.num_rows > 0
-    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+    assert_same_rows(output.to_pylist(), expected.to_pylist())

@@ -88,6 +88,7 @@ def station_periods(weather: DataFrame) -> DataFrame:
 
 
 def month_start() -> Column:
+    """The first day of the month that ``date`` falls in."""
     return F.trunc("date", "month").alias("month_start")
 
 

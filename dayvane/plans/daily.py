@@ -25,7 +25,7 @@ def load_recent_changes(
     table's quarantine; with ``strict`` they also stop the run before it writes to the table.
     """
     checked = _changed_lines(spark, run_time, source, [periods.open_year(run_time)])
-    return _upsert(checked, target, "daily", run_time, strict)
+    return _upsert(checked, target, "daily", run_time, strict, few_years=True)
 
 
 def load_late_changes(
@@ -38,7 +38,7 @@ def load_late_changes(
     dated outside their file's year are set aside: they must not replace another file's day.
     """
     checked = _changed_lines(spark, run_time, source, periods.closed_years(run_time))
-    return _upsert(within_file_year(checked), target, "late", run_time, strict)
+    return _upsert(within_file_year(checked), target, "late", run_time, strict, few_years=False)
 
 
 def _changed_lines(
@@ -49,12 +49,12 @@ def _changed_lines(
 
 
 def _upsert(
-    checked: DataFrame, target: str, job: str, run_time: datetime, strict: bool
+    checked: DataFrame, target: str, job: str, run_time: datetime, strict: bool, few_years: bool
 ) -> LoadReport:
     table = DailyTable(checked.sparkSession, target).create()
     run = f"{job}-{periods.in_utc(run_time):%Y%m%dT%H%M%S}"
     # The run's date keeps older snapshots that are caught up later from undoing its rows.
     lineage = {"loaded_by": F.lit(job), "snapshot_date": F.lit(periods.in_utc(run_time).date())}
     with staged(checked, table.quarantine, run, strict) as stage:
-        table.merge(summarize(stage.passed).withColumns(lineage), few_years=True)
+        table.merge(summarize(stage.passed).withColumns(lineage), few_years=few_years)
     return LoadReport(run, stage.refused, table.version())

@@ -13,6 +13,8 @@ from dayvane.schema import DAILY_COLUMNS, STAGING_COLUMNS, ddl
 
 @dataclass(frozen=True)
 class Dataset:
+    """A dataset's name and columns, and the SQL expressions that :meth:`spread` deals it by."""
+
     name: str
     columns: dict[str, str]
     spread_by: tuple[str, ...]
@@ -25,12 +27,15 @@ class Dataset:
         return f"{data_dir}/{{{self.name}}}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The dataset of a data folder."""
         return self.read_path(spark, self.path(data_dir))
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
+        """Rows of this shape that lie anywhere."""
         return spark.read.schema(ddl(self.columns)).parquet(path)
 
     def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The dataset of a data folder, for queries whose work per row is costly."""
         return self.spread(self.read(spark, data_dir))
 
     def stream(self, spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:

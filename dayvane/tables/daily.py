@@ -38,6 +38,7 @@ class DailyTable:
         return self
 
     def version(self) -> int:
+        """Rises with every change; 0 while the table is absent."""
         return self.store.version()
 
     def years(self) -> set[int]:
@@ -45,6 +46,7 @@ class DailyTable:
         return set(map(int, self.store.log.latest().partitions))
 
     def holds(self, load: Load | None) -> bool:
+        """Whether the named load already got through."""
         return self.store.log.latest().holds(load)
 
     def read(

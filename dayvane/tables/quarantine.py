@@ -57,6 +57,7 @@ class Quarantine:
         return counts
 
     def read(self, run: str | None = None) -> DataFrame:
+        """All that one run set aside, or that all runs did."""
         return self._table.read(None if run is None else [run])
 
     def files(self, run: str | None = None) -> DataFrame:

@@ -62,6 +62,7 @@ class StoredTable:
         return self._scan(folder for name in names for folder in stored.get(name, ()))
 
     def read_draft(self, draft: Draft, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows of a draft, to check or merge them without computing them again."""
         names = draft.folders if partitions is None else partitions
         return self._scan(draft.folders[name] for name in names)
 

@@ -8,11 +8,12 @@ from dayvane.operators.lookup import Lookup
 COPY_KEY = ["file_name", "snapshot_date"]
 
 
-def newest_snapshots(lines: DataFrame) -> DataFrame:
+def newest_snapshots(lines: DataFrame) -> Lookup:
     """Each file with the ``snapshot_date`` of its newest copy."""
-    return lines.groupBy("file_name").agg(F.max("snapshot_date").alias("snapshot_date"))
+    newest = lines.groupBy("file_name").agg(F.max("snapshot_date").alias("snapshot_date"))
+    return Lookup(newest, COPY_KEY)
 
 
 def newest_copies(lines: DataFrame) -> DataFrame:
     """The lines of each file's newest copy, chosen before any line is parsed."""
-    return Lookup(newest_snapshots(lines), COPY_KEY).join_to(lines, "left_semi")
+    return newest_snapshots(lines).join_to(lines, "left_semi")

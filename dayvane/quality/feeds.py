@@ -35,8 +35,9 @@ def missing_values(lines: DataFrame) -> DataFrame:
 
 def orphaned_days(lines: DataFrame, weather: DataFrame) -> DataFrame:
     """Stored days for which the newest copy of their file no longer has four reports."""
+    newest = newest_snapshots(lines)
     support = (
-        parse_lines(newest_copies(lines))
+        parse_lines(newest.join_to(lines, "left_semi"))
         .groupBy("file_name", real_date().alias("date"))
         .agg(F.count("hour").alias("n_hours"))
     )
@@ -46,7 +47,7 @@ def orphaned_days(lines: DataFrame, weather: DataFrame) -> DataFrame:
         "format_string('%s-%04d.gz', station_id, year(date)) AS file_name",
     )
     return (
-        stored.join(newest_snapshots(lines), "file_name")
+        stored.join(newest.rows, "file_name")
         .join(support, ["file_name", "date"], "left")
         .selectExpr(
             *DAILY_KEY, "stored_records", "int(nvl(n_hours, 0)) AS source_records", "snapshot_date"

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from dayvane.schema import DAILY_COLUMNS, STAGING_COLUMNS, ddl
 
+# With more splits per core than this, other tasks fill the time that a long one takes.
+_SPLITS_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -46,14 +49,25 @@ class Dataset:
         return reader.parquet(path)
 
     def spread(self, scan: DataFrame) -> DataFrame:
-        """Deal out a scan with too few splits to occupy half the cores, ahead of costly work.
+        """Ahead of costly work, deal out a scan in which one split holds two cores' share.
 
-        A large input has splits enough and is returned as it is, without a shuffle.
+        A large input has splits enough to even out, and is neither counted nor shuffled.
         """
         cores = scan.sparkSession.sparkContext.defaultParallelism
-        if 2 * scan.rdd.getNumPartitions() > cores:
-            return scan
-        return scan.repartition(cores, *map(F.expr, self.spread_by))
+        if _is_lopsided(scan, cores):
+            return scan.repartition(cores, *map(F.expr, self.spread_by))
+        return scan
+
+
+def _is_lopsided(scan: DataFrame, cores: int) -> bool:
+    n_splits = scan.rdd.getNumPartitions()
+    if 2 * n_splits <= cores:
+        return True
+    if n_splits > _SPLITS_PER_CORE * cores:
+        return False
+    # Splits are equal in bytes, not in rows: a file that repeats itself packs many times tighter.
+    splits = scan.groupBy(F.spark_partition_id()).count()
+    return bool(splits.select(F.max("count") * cores >= 2 * F.sum("count")).first()[0])
 
 
 OBJECT_LISTING = Dataset(
@@ -69,7 +83,7 @@ ARCHIVES = Dataset(
 RAW_LINES = Dataset(
     "raw_lines",
     {"file_name": "string", "snapshot_date": "date", "line_no": "bigint", "value": "string"},
-    spread_by=("file_name", "snapshot_date", "line_no div 1024"),
+    spread_by=("file_name", "line_no div 256"),
 )
 COMBINED_LINES = Dataset(
     "combined_lines", {"file_path": "string", "value": "string"}, spread_by=("value",)

@@ -1,7 +1,9 @@
 """The stored daily table: its rules, and what stops and rival writers can and cannot do to it."""
 
+from concurrent.futures import ProcessPoolExecutor, ThreadPoolExecutor
 from datetime import date
 from functools import partial
+from multiprocessing import get_context
 from pathlib import Path
 
 import pytest
@@ -167,12 +169,19 @@ def test_of_rival_inserts_of_one_key_exactly_one_succeeds(spark, table, days):
     assert temperatures(table) == AT_FIRST | {(STATION, NEWER): refusals.index({})}
 
 
-def test_racing_commits_all_arrive(spark, tmp_path):
-    def commit_many(writer):
-        for n in range(25):
-            assert CommitLog(str(tmp_path), "").commit([("shared", f"{writer}-{n}")])
+def commit_many(log: CommitLog, writer: int) -> None:
+    for n in range(25):
+        assert log.commit([("shared", f"{writer}-{n}")])
 
-    side_by_side(spark, *(partial(commit_many, writer) for writer in range(8)))
+
+@pytest.mark.parametrize(
+    "pool",
+    [ThreadPoolExecutor, partial(ProcessPoolExecutor, mp_context=get_context("spawn"))],
+    ids=["threads", "processes"],
+)
+def test_racing_commits_all_arrive(tmp_path, pool):
+    with pool(8) as writers:
+        list(writers.map(partial(commit_many, CommitLog(str(tmp_path), "")), range(8)))
     latest = CommitLog(str(tmp_path), "").latest()
     assert latest.version == len(set(latest.partitions["shared"])) == 200
 

@@ -1,5 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Iterator
+from itertools import count, islice
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -9,33 +12,35 @@ from dayvane.functions.tally import Tally
 from dayvane.operators.lookup import Lookup
 from dayvane.sources.scratch import materialize
 
-# Once contraction has left no more edges than this, one task finishes the graph in a second.
-LOCAL_EDGES = 250_000
+_BATCHES_AT_ONCE = 25
 
 
-def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges between ``a`` and ``b`` a ``component``, one of its nodes.
 
-    Every node merges into whichever of itself and its neighbours hashes lowest, and the smaller
-    graph that results is solved in the same way. Each step shrinks the graph by a constant factor
-    on average, so even a long chain takes only logarithmically many.
+    Every node merges into whichever of itself and its neighbours hashes lowest, until no edge is
+    left. Each step shrinks the graph by a constant factor on average, so even a long chain takes
+    only logarithmically many.
     """
-    size = Tally(n_edges="count(*)")
-    undirected = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    edges = materialize(size.over(undirected), "edges")
-    if size["n_edges"] <= LOCAL_EDGES:
-        return edges.groupBy().applyInPandas(_label_nodes, edges.toDF("node", "component").schema)
+    steps = []
+    for seed in count():
+        size = Tally(n_edges="count(*)")
+        edges = materialize(size.over(_as_stars(edges, seed)), "edges")
+        if not size["n_edges"]:
+            break
+        choices = edges.selectExpr("stack(2, a, b, b, b) AS (node, choice)")
+        lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "choice"), "choice"))["choice"]
+        leaders = Lookup(choices.groupBy("node").agg(lowest.alias("leader")), ["node"])
+        steps.append(leaders.rows)
+        half_moved = leaders.join_to(edges.selectExpr("a AS node", "b"))
+        moved = leaders.join_to(half_moved.selectExpr("b AS node", "leader AS other"))
+        edges = moved.where("leader != other").selectExpr("leader AS a", "other AS b")
 
-    choices = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    lowest = F.min_by("choice", F.xxhash64(F.lit(seed), "choice"))
-    leaders = Lookup(choices.groupBy("node").agg(lowest.alias("leader")), ["node"])
-    half_moved = leaders.join_to(edges.selectExpr("a AS node", "b"))
-    moved = leaders.join_to(half_moved.selectExpr("b AS node", "leader AS other"))
-    contracted = moved.where("leader != other").selectExpr("leader AS a", "other AS b")
-
-    above = connected_components(contracted, seed + 1).withColumnRenamed("node", "leader")
-    labelled = Lookup(above, ["leader"]).join_to(leaders.rows, "left")
-    return labelled.selectExpr("node", "nvl(component, leader) AS component")
+    labels = steps.pop() if steps else edges
+    for leaders in reversed(steps):
+        above = Lookup(labels.toDF("leader", "component"), ["leader"])
+        labels = above.join_to(leaders, "left").selectExpr("node", "nvl(component, leader)")
+    return labels.toDF("node", "component")
 
 
 def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -48,7 +53,22 @@ def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return leaders
 
 
-def _label_nodes(edges: pd.DataFrame) -> pd.DataFrame:
-    numbers, nodes = pd.factorize(pd.concat([edges["a"], edges["b"]]))
-    leaders = least_connected(len(nodes), *np.split(numbers, 2))
-    return pd.DataFrame({"node": nodes, "component": nodes[leaders]})
+def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """The same components in fewer edges, each from ``a`` to a ``b`` that hashes no higher.
+
+    This is a step's partial aggregate: a task replaces whatever its own edges connect by a star.
+    """
+    undirected = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    hashed = undirected.selectExpr("*", *(f"xxhash64({seed}, {end}) AS hash_{end}" for end in "ab"))
+    return hashed.mapInPandas(_connect, undirected.schema)
+
+
+def _connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = pd.concat(some)
+        ends = np.concatenate([edges["a"], edges["b"]])
+        by_hash = np.argsort(np.concatenate([edges["hash_a"], edges["hash_b"]]), kind="stable")
+        numbers = np.empty(len(ends), np.int64)
+        numbers[by_hash], nodes = pd.factorize(ends[by_hash])
+        centres = least_connected(len(nodes), *np.split(numbers, 2))
+        yield pd.DataFrame({"a": nodes, "b": nodes[centres]})

@@ -1,6 +1,6 @@
 """A many-to-one join that stays balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayvane.functions.tally import Tally
@@ -8,21 +8,19 @@ from dayvane.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 2_000_000
-MAX_SALTED_KEYS = 20_000
 
 _BYTES_PER_FIELD = 24
 
 
 class Lookup:
-    """Flat ``rows`` with at most one row per key, computed once and measured.
+    """``rows`` with one or a few rows per key, computed once and measured.
 
     Up to ``BROADCAST_BYTES`` they are broadcast, and what they are joined to is not shuffled at
     all. Beyond that both sides are shuffled, and each hot key is salted in proportion to its size.
     """
 
     def __init__(self, rows: DataFrame, key: list[str]):
-        texts = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-        row_bytes = " + ".join([str(_BYTES_PER_FIELD * len(rows.columns)), *texts])
+        row_bytes = " + ".join(_field_bytes(name, kind) for name, kind in rows.dtypes)
         size = Tally(n_rows="count(*)", n_bytes=f"sum({row_bytes})")
         self.rows = materialize(size.over(rows), "lookup")
         self.n_rows, self.n_bytes = size["n_rows"], size["n_bytes"]
@@ -34,19 +32,32 @@ class Lookup:
             return many.join(F.broadcast(self.rows), self.key, how)
 
         hot_keys = F.broadcast(self._hot_keys(many))
-        n_salts = F.coalesce("n_salts", F.lit(1))
         # A retried task salts each row as before, and yet equal rows of different tasks part ways.
+        row_hash = F.xxhash64(F.spark_partition_id(), *_hashable_columns(many))
         salted = many.join(hot_keys, self.key, "left").withColumn(
-            "salt", F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), n_salts)
+            "salt", F.when(F.isnull("n_salts"), 0).otherwise(F.pmod(row_hash, "n_salts"))
         )
         repeated = self.rows.join(hot_keys, self.key, "left").withColumn(
-            "salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
+            "salt", F.expr("explode(sequence(0, nvl(n_salts, 1) - 1))")
         )
         joined = salted.drop("n_salts").join(repeated.drop("n_salts"), [*self.key, "salt"], how)
         return joined.drop("salt")
 
     def _hot_keys(self, many: DataFrame) -> DataFrame:
-        """The limit bounds their broadcast. A key beyond it is joined whole, only without salt."""
+        """At most one row per ``ROWS_PER_SALT`` rows of ``many``, so about one per task."""
         sizes = many.groupBy(*self.key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts"))
-        hottest = sizes.where("n_salts > 1").orderBy(F.desc("n_salts")).limit(MAX_SALTED_KEYS)
-        return materialize(hottest, "hot-keys")
+        return materialize(sizes.where("n_salts > 1"), "hot-keys")
+
+
+def _field_bytes(name: str, kind: str) -> str:
+    """SQL for about the memory that a value takes in a broadcast row."""
+    terms = [f"{_BYTES_PER_FIELD}L"]
+    if kind.startswith("array"):
+        terms.append(f"{_BYTES_PER_FIELD}L * nvl(array_size({name}), 0)")
+    if "string" in kind or "binary" in kind:
+        terms.append(f"nvl(octet_length(string({name})), 0)")
+    return " + ".join(terms)
+
+
+def _hashable_columns(rows: DataFrame) -> list[Column]:
+    return [F.expr(f"string({name})" if "map<" in kind else name) for name, kind in rows.dtypes]

@@ -2,7 +2,7 @@
 
 import atexit
 import os
-import tempfile
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
@@ -13,6 +13,8 @@ from dayvane.sources.files import OwnFolder, scheme_of
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     """The URI that Spark means by ``path``, so that Spark and Arrow agree on where it lies."""
@@ -28,14 +30,18 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names; a local session that names none gets the temp folder."""
+    """The folder that the session names. A one-process session that names none uses its warehouse.
+
+    On a cluster, a folder that every machine has mounted must be named as a ``file:`` URI, so that
+    a bare path is never taken for one by mistake.
+    """
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if named:
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        return qualify(spark, named or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch")
+    if named and (scheme_of(named) or scheme_of(qualify(spark, named)) != "file"):
         return qualify(spark, named)
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return f"file:{tempfile.gettempdir()}"
+    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a URI that all executors can reach")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -60,6 +66,22 @@ def temporary_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.discard()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block as soon as it has finished.
+
+    Otherwise they stay until the application next collects garbage, and a job of several steps
+    needs local disk for all its shuffles at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @lru_cache(maxsize=8)
 def _default_file_system(spark: SparkSession) -> str:
     return spark.sql("SET fs.defaultFS").first().value

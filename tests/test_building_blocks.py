@@ -9,7 +9,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from dayvane.operators import components, lookup, series
+from dayvane.operators import lookup, series
 from dayvane.operators.components import connected_components
 from dayvane.operators.lookup import Lookup
 from dayvane.operators.numbering import number_rows
@@ -128,11 +128,11 @@ def test_windows_reach_across_slices(spark, points):
     assert_same_rows(series.with_nearby(rows, "at", around, before=9, after=3), expected)
 
 
-@pytest.mark.parametrize("local_edges", [0, 40, 1000])
-def test_components_of_a_chain_a_star_and_a_loop(spark, monkeypatch, local_edges):
-    monkeypatch.setattr(components, "LOCAL_EDGES", local_edges)
+@pytest.mark.parametrize("in_one_task", ["false", "true"])
+def test_components_of_a_chain_a_star_and_a_loop(spark, in_one_task):
     edges = [*pairwise(range(300)), *((1000, leaf) for leaf in range(1001, 1200)), (5000, 5000)]
-    labelled = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": in_one_task}):
+        labelled = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     found = labelled.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).collect()
     assert sorted(row[1:] for row in found) == [(0, 299, 300), (1000, 1199, 200), (5000, 5000, 1)]
 

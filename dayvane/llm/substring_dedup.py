@@ -122,7 +122,7 @@ def _settle_mass_copies(pieces: pa.Table) -> pa.Table:
         "n_settled": pc.if_else(settled, lengths, pieces["n_settled"]),
         "text": pc.if_else(settled, pa.scalar(b"", texts.type), texts),
     }
-    return pa.table(dict(zip(pieces.column_names, pieces.columns)) | changes)
+    return pa.table(dict(zip(pieces.column_names, pieces.columns)) | changes, pieces.schema)
 
 
 def _search(shard: pa.Table, cutter: Cutter) -> pa.Table:

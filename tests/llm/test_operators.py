@@ -130,12 +130,16 @@ def test_crowded_anchors_change_no_span(spark, awkward_corpus_dir, nothing_is_sm
     assert_same_rows(queries.repeated_passages(spark, awkward_corpus_dir), expected)
 
 
-def test_removed_spans_and_kept_bytes(spark):
+def test_removed_spans_and_kept_bytes_where_only_one_task_has_mass_copies(spark):
     docs = frame(spark, "documents", [(2, "<abcdefghij|0123456789>"), (1, "0123456789abcdefghij")])
+    copies = frame(spark, "documents", [(n, "abcdefghij!") for n in range(3, 50)])
+    docs = docs.coalesce(2).union(copies.coalesce(1))
     rows = substring_dedup.remove_repeated_passages(docs, min_bytes=9, anchor_bytes=8).collect()
     assert {row.doc_id: (list(map(tuple, row.spans)), row.kept) for row in rows} == {
         1: ([], b"0123456789abcdefghij"),
         2: ([(1, 11), (12, 22)], b"<|>"),
+        3: ([(0, 10)], b"!"),
+        **dict.fromkeys(range(4, 50), ([(0, 11)], b"")),
     }
 
 

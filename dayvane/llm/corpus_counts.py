@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dayvane.functions.tally import Tally
 from dayvane.llm.arrays import bucket_of
-from dayvane.llm.packets import PACKETS, Routing, count_shards, stable_order, unpack
+from dayvane.llm.packets import PACKETS, Routing, count_shards, decode, stable_order, unpack
 from dayvane.sources.scratch import materialize, releasing_shuffles, temporary_copy
 
 KEYS_PER_SHARD = 1_500_000
@@ -69,10 +69,10 @@ def with_corpus_counts(
         def receive(rows: pa.Table, packets: pa.Table) -> pa.Table:
             (block,) = rows.to_pylist()
             keys = count_keys(block)[0]
-            totals = np.zeros(len(keys), np.int64)
-            if len(keys):
-                told, order = unpack(packets), stable_order(shard_of(keys))
+            totals, order = np.zeros(len(keys), np.int64), stable_order(shard_of(keys))
+            for told in map(decode, packets["packet"].to_pylist()):
                 totals[order[told["slot"].to_numpy()]] = told["total"].to_numpy()
+            pa.default_memory_pool().release_unused()
             return finish(block, keys, totals)
 
         answers = to_shards.deliver(stored.mapInArrow(ask, PACKETS)).applyInArrow(answer, PACKETS)

@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
 from collections.abc import Iterator
 from itertools import count, islice
 
@@ -12,6 +13,7 @@ from dayvane.functions.tally import Tally
 from dayvane.operators.lookup import Lookup
 from dayvane.sources.scratch import materialize
 
+_EDGES_PER_TASK = 50_000
 _BATCHES_AT_ONCE = 25
 
 
@@ -25,9 +27,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     for seed in count():
         size = Tally(n_edges="count(*)")
-        edges = materialize(size.over(_as_stars(edges, seed)), "edges")
+        undirected = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        edges = materialize(size.over(undirected), "edges")
         if not size["n_edges"]:
             break
+        # The graph shrinks fast, and a task that holds only a few edges could connect none of them.
+        n_tasks = math.ceil(size["n_edges"] / _EDGES_PER_TASK)
+        edges = materialize(_as_stars(edges.coalesce(n_tasks), seed), "stars")
         choices = edges.selectExpr("stack(2, a, b, b, b) AS (node, choice)")
         lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "choice"), "choice"))["choice"]
         leaders = Lookup(choices.groupBy("node").agg(lowest.alias("leader")), ["node"])
@@ -58,9 +64,8 @@ def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
 
     This is a step's partial aggregate: a task replaces whatever its own edges connect by a star.
     """
-    undirected = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    hashed = undirected.selectExpr("*", *(f"xxhash64({seed}, {end}) AS hash_{end}" for end in "ab"))
-    return hashed.mapInPandas(_connect, undirected.schema)
+    hashed = edges.selectExpr("*", *(f"xxhash64({seed}, {end}) AS hash_{end}" for end in "ab"))
+    return hashed.mapInPandas(_connect, edges.schema)
 
 
 def _connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

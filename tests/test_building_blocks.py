@@ -128,10 +128,10 @@ def test_windows_reach_across_slices(spark, points):
     assert_same_rows(series.with_nearby(rows, "at", around, before=9, after=3), expected)
 
 
-@pytest.mark.parametrize("in_one_task", ["false", "true"])
-def test_components_of_a_chain_a_star_and_a_loop(spark, in_one_task):
+@pytest.mark.parametrize("batch_size", ["1", "10000"])
+def test_components_of_a_chain_a_star_and_a_loop(spark, batch_size):
     edges = [*pairwise(range(300)), *((1000, leaf) for leaf in range(1001, 1200)), (5000, 5000)]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": in_one_task}):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
         labelled = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"))
     found = labelled.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).collect()
     assert sorted(row[1:] for row in found) == [(0, 299, 300), (1000, 1199, 200), (5000, 5000, 1)]

@@ -2,7 +2,8 @@
 
 The estimate is the mean and covariance of the tightest ``support`` share of a group's points, so
 outliers cannot widen it and hide. Concentration steps find it: take the points nearest under the
-present estimate, estimate again from those, and repeat while the determinant falls.
+present estimate, estimate again from those, and repeat while the determinant falls. As they only
+find a local minimum, several starts take two steps each, and the best of them goes on.
 
 Every step covers all points without gathering a group in one task. Spark sums their moments in
 thin shells of equal distance, and the innermost shells that hold the support are then added up.
@@ -15,7 +16,7 @@ from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dayvane.functions.tally import Tally
@@ -23,11 +24,13 @@ from dayvane.operators.lookup import Lookup
 
 # A group of this many points has its ridge doubled, as so few say little about its spread.
 SMALL_GROUP = 20
+RANDOM_STARTS = 6
 
-_SHELLS_PER_E_FOLD = 32
+_SHELLS_PER_E_FOLD = 16
 _LEAST_GAIN = 0.01
 _ESTIMATE = (
-    "group string, centre array<double>, whitening array<double>, log_det double, settled boolean"
+    "group string, start int, centre array<double>, whitening array<double>, "
+    "log_det double, settled boolean"
 )
 
 
@@ -39,13 +42,21 @@ def with_robust_distance(points: DataFrame, floors: dict[str, float], support: f
     Only points that are ``usable`` shape the estimates; a group without any has null distances.
     """
     usable = points.where("usable").select("group", *floors)
-    estimates = Lookup(_median_start(usable, floors), ["group"])
+    shell = F.floor(F.log1p(_squared_distance(list(floors))) * _SHELLS_PER_E_FOLD)
+
+    def step(present: Lookup) -> DataFrame:
+        moving = present.join_to(usable).where("NOT settled").withColumn("shell", shell)
+        return _concentrate(moving, floors, support).unionByName(present.rows.where("settled"))
+
+    starts = _median_start(usable, floors).unionByName(_random_starts(usable, floors, support))
+    untried = starts.selectExpr("*", "double('Infinity') AS log_det", "false AS settled")
+    estimates = Lookup(step(Lookup(untried, ["group"])), ["group"])
+    place = F.row_number().over(Window.partitionBy("group").orderBy("log_det", "start"))
     n_moving = estimates.n_rows
     while n_moving:
-        moving = estimates.join_to(usable).where("NOT settled")
+        best = step(estimates).withColumn("place", place).where("place = 1").drop("place")
         progress = Tally(n_moving="count_if(NOT settled)")
-        stepped = _concentrate(moving, floors, support).unionByName(estimates.rows.where("settled"))
-        estimates = Lookup(progress.over(stepped), ["group"])
+        estimates = Lookup(progress.over(best), ["group"])
         n_moving = progress["n_moving"]
     distance = F.sqrt(_squared_distance(list(floors))).alias("distance")
     return estimates.join_to(points, "left").select(*points.columns, distance)
@@ -80,13 +91,22 @@ def _median_start(points: DataFrame, floors: dict[str, float]) -> DataFrame:
     ]
     return quartiles.selectExpr(
         "group",
+        "-1 AS start",
         f"array({', '.join(f'{name}[1]' for name in floors)}) AS centre",
         f"array({', '.join(whitening)}) AS whitening",
-        "double('Infinity') AS log_det",
-        "false AS settled",
     )
 
 
+def _random_starts(points: DataFrame, floors: dict[str, float], support: float) -> DataFrame:
+    """Start from the smallest subsets that have a covariance, which are likeliest to be clean."""
+    size, shuffled = len(floors) + 1, Window.partitionBy("group").orderBy(F.xxhash64(*floors))
+    drawn = points.withColumn("draw", F.row_number().over(shuffled))
+    subsets = drawn.where(F.col("draw") <= RANDOM_STARTS * size).selectExpr(
+        "*", f"int((draw - 1) div {size}) AS start", "0 AS shell", "0D AS log_det"
+    )
+    return _concentrate(subsets, floors, support).drop("log_det", "settled")
+
+
 def _squared_distance(names: list[str]) -> Column:
     """``whitening`` is the inverse of the covariance's Cholesky factor, row by row."""
 
@@ -101,6 +121,7 @@ def _squared_distance(names: list[str]) -> Column:
 
 
 def _concentrate(points: DataFrame, floors: dict[str, float], support: float) -> DataFrame:
+    """For each group and start, the estimate from the points of the innermost ``shell``."""
     names, size = list(floors), len(floors)
     ridge = np.diag(np.square(list(floors.values())))
     # The inner share of a normal distribution has a smaller covariance than the whole, by this.
@@ -118,11 +139,10 @@ def _concentrate(points: DataFrame, floors: dict[str, float], support: float) ->
         covariance = consistency * (moments[1:, 1:] - np.outer(centre, centre))
         factor = np.linalg.cholesky(covariance + ridge * (1 + SMALL_GROUP / counts.sum()))
         log_det = 2 * np.log(np.diag(factor)).sum()
-        group, before = shells.loc[0, ["group", "log_det"]]
-        whitening = np.linalg.inv(factor).ravel()
-        return pd.DataFrame([(group, centre, whitening, log_det, before - log_det < _LEAST_GAIN)])
+        group, start, before = shells.loc[0, ["group", "start", "log_det"]]
+        whitening, settled = np.linalg.inv(factor).ravel(), before - log_det < _LEAST_GAIN
+        return pd.DataFrame([(group, start, centre, whitening, log_det, settled)])
 
-    shell = F.floor(F.log1p(_squared_distance(names)) * _SHELLS_PER_E_FOLD).alias("shell")
     totals = (F.expr(f"sum({product}) AS moment_{n}") for n, product in enumerate(products))
-    shells = points.groupBy("group", "log_det", shell).agg(*totals)
-    return shells.groupBy("group").applyInPandas(estimate, _ESTIMATE)
+    shells = points.groupBy("group", "start", "log_det", "shell").agg(*totals)
+    return shells.groupBy("group", "start").applyInPandas(estimate, _ESTIMATE)

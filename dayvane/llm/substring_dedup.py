@@ -114,6 +114,7 @@ def _settle_mass_copies(pieces: pa.Table) -> pa.Table:
     """
     numbers, owners = _distinct_pieces(pieces)[1:]
     is_common = np.bincount(numbers)[numbers] > COPIES_PER_BUFFER
+    is_common &= pieces["n_settled"].to_numpy() == 0
     settled, texts = is_common & (pieces["doc_id"].to_numpy() > owners[numbers]), pieces["text"]
     if not settled.any():
         return pieces

@@ -12,7 +12,6 @@ FEATURES = {
     "mean_wind_speed": "wind_speed_avg",
 }
 
-_MAX_ITERATIONS = 100
 _SETTLED_SHARE = 0.01
 _NOISE = 1e-9
 
@@ -58,10 +57,10 @@ def _bands(n_stations: int, n_bands: int) -> Column:
 
 
 def _settle(stations: DataFrame, axes: list[str], label: Column, max_moves: float) -> Column:
-    """Lloyd's iteration, until few stations would move. Each step returns one row per cluster."""
+    """Lloyd's iteration, until few stations would move. It ends, as every step improves the fit."""
     centres, _ = _centres(stations, axes, label, label)
     n_clusters = len(centres)
-    for _ in range(_MAX_ITERATIONS if centres else 0):
+    while centres:
         nearest = _nearest(axes, centres)["label"]
         moved_centres, n_moves = _centres(stations, axes, nearest, label)
         if n_moves <= max_moves:

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 logger = logging.getLogger(__name__)
 
 _RIDGE = 1e-4
-_MAX_ITERATIONS = 10
-_TOLERANCE = 1e-2
+_MAX_ITERATIONS = 100
+_TOLERANCE = 1e-3
+# Labels are taken as this far from certain, so a logistic fit is finite even if they separate.
+_DOUBT = 1e-3
 
 
 @dataclass(frozen=True)
@@ -49,23 +51,27 @@ def fit(
 ) -> Model:
     """Regress ``label`` on SQL ``features``, of which a null counts as 0.
 
-    With too little to learn from, the prediction is the mean label, or 0 if there is none.
+    If the labels do not vary, this warns and predicts that label, or 0 if there is none. A fit that
+    does not converge raises.
     """
     terms = {f"x{n}": f"nvl(double({feature}), 0D)" for n, feature in enumerate(features)}
     rows = training.selectExpr(
         f"double({label}) AS label", *(f"{term} AS {name}" for name, term in terms.items())
     )
-    n_rows, mean, varies = rows.selectExpr(
-        "count(*)", "nvl(avg(label), 0)", "min(label) < max(label)"
-    ).first()
-    if not varies or n_rows <= len(terms):
+    mean, varies = rows.selectExpr("nvl(avg(label), 0)", "min(label) < max(label)").first()
+    if not varies:
+        logger.warning("nothing to learn %s from; predicting %s throughout", label, mean)
         return Model(F.lit(mean), mean)
+    if family == "binomial":
+        rows = rows.withColumn("label", F.col("label") * (1 - 2 * _DOUBT) + _DOUBT)
 
     regression = GeneralizedLinearRegression(
         family=family, regParam=_RIDGE, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
     )
     assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
     model = regression.fit(assembler.transform(rows))
+    if model.summary.numIterations >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"the fit of {label} did not converge in {_MAX_ITERATIONS} steps")
     products = (f"{weight}D * {term}" for weight, term in zip(model.coefficients, terms.values()))
     linear = " + ".join([f"{model.intercept}D", *products])
     return Model(F.expr(linear if family == "gaussian" else f"1 / (1 + exp(-({linear})))"), mean)

@@ -107,15 +107,15 @@ def _links(units: DataFrame, min_dates: int) -> DataFrame:
     """Rows of ``unit``, a ``partner`` in its group, and a share of its links to other units."""
     holdings = units.selectExpr("unit", "weight", "explode(tokens) AS token")
     sizes = holdings.groupBy("token").count()
-    crowded = Lookup(sizes.where(F.col("count") > CROWD_SIZE).select("token"), ["token"])
+    crowded = Lookup(sizes.where(F.col("count") > CROWD_SIZE), ["token"])
     pairs = _rare_matches(crowded.join_to(holdings, "left_anti"))
     if not crowded.n_rows:
         return pairs.where(F.col("n_rare") >= min_dates).drop("n_rare")
 
     crowds = materialize(
-        crowded.join_to(holdings, "left_semi")
+        crowded.join_to(holdings)
         .groupBy("unit", "weight")
-        .agg(F.collect_list("token").alias("tokens")),
+        .agg(F.expr("sort_array(collect_list(struct(count, token))).token AS tokens")),
         "crowds",
     )
     # A pair that its crowded tokens alone would link is left to the tiles, so none counts twice.
@@ -143,11 +143,20 @@ def _rare_matches(holdings: DataFrame) -> DataFrame:
     )
 
 
+def with_family(crowds: DataFrame, min_dates: int) -> DataFrame:
+    """Add a ``family`` that any two units with ``min_dates`` of the same ``tokens`` share.
+
+    The tokens are ordered from rare to common. The rarest that two such units share cannot be
+    among the last ``min_dates - 1`` of either, so those need connect nobody.
+    """
+    rarer = f"CAST(slice(tokens, 1, size(tokens) - {min_dates - 1}) AS array<string>)"
+    families = connected_components(crowds.selectExpr("unit AS a", f"explode({rarer}) AS b"))
+    return crowds.join(families.toDF("unit", "family"), "unit")
+
+
 def _crowded_links(crowds: DataFrame, min_dates: int) -> DataFrame:
-    """Compare the units that are connected through crowded tokens, block against block."""
-    holdings = crowds.selectExpr("unit AS a", "explode(CAST(tokens AS array<string>)) AS b")
-    families = connected_components(holdings).toDF("unit", "family")
-    members = crowds.join(families, "unit")
+    """Compare the units of each family, block against block."""
+    members = with_family(crowds, min_dates)
     sizes = members.groupBy("family").agg(F.ceil(F.count("*") / UNITS_PER_BLOCK).alias("n_blocks"))
     return (
         Lookup(sizes, ["family"])

@@ -60,11 +60,13 @@ def revisions(lines: DataFrame) -> DataFrame:
     """Per copy, the lines added and removed since the file's previous copy, as multisets of text.
 
     Each text is compared with the last copy that had it. That counts as kept only if this was
-    the file's previous copy, so no self-join of the lines is needed.
+    the file's previous copy, so no self-join of the lines is needed. A text travels as 128 bits of
+    hash, and is itself never shuffled.
     """
-    by_text = Window.partitionBy("file_name", "value").orderBy("snapshot_date")
+    by_text = Window.partitionBy("file_name", "half_1", "half_2").orderBy("snapshot_date")
+    halves = (F.xxhash64(F.lit(seed), "value").alias(f"half_{seed}") for seed in (1, 2))
     texts = (
-        lines.groupBy(*COPY_KEY, "value")
+        lines.groupBy(*COPY_KEY, *halves)
         .agg(F.count("*").alias("n"))
         .withColumns(
             {

@@ -5,7 +5,8 @@ import inspect
 import logging
 import sys
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from typing import get_args
 
@@ -21,16 +22,20 @@ from dayvane.plans import (
     daily,
     dashboard,
     deployment,
+    history,
     ingest,
     monthly,
+    repairs,
     snapshots,
     staged_reports,
+    strict_stages,
     strict_years,
 )
 from dayvane.plans.mirror import mirror_archives
 from dayvane.plans.staging import LoadReport
+from dayvane.plans.text_years import append_text_years
 from dayvane.session import build_session
-from dayvane.sources.datasets import ARCHIVES, WEATHER
+from dayvane.sources.datasets import ARCHIVES, OBJECT_LISTING, WEATHER
 from dayvane.streaming.archives import follow_archives
 from dayvane.streaming.live_days import follow_reports
 from dayvane.streaming.new_lines import follow_lines
@@ -60,37 +65,101 @@ def _mirror(spark: SparkSession, archives: str, target: str) -> DataFrame:
     return mirror_archives(ARCHIVES.read_path(spark, archives), target).written
 
 
-def _land(spark: SparkSession, archives: str, snapshot_date: date, landing: str) -> str:
-    """Unpack one day's fetched objects into a snapshot folder."""
+def _land(spark: SparkSession, source: str, run_time: datetime, landing: str) -> str:
+    """Unpack the files that changed in the 24 hours before the run into a snapshot folder."""
+    landed = snapshots.land_recent_changes(spark, run_time, source, landing)
+    return f"the snapshot {'landed' if landed else 'was already there'}"
+
+
+def _land_rows(spark: SparkSession, archives: str, snapshot_date: date, landing: str) -> str:
+    """Unpack one day's fetched objects, given as Parquet rows, into a snapshot folder."""
     landed = snapshots.land_snapshot(ARCHIVES.read_path(spark, archives), snapshot_date, landing)
     return f"snapshot {snapshot_date} {'landed' if landed else 'was already there'}"
 
 
 def _ingest(
-    spark: SparkSession, source: str, staging: str, run_date: date | None = None
+    spark: SparkSession,
+    source: str,
+    staging: str,
+    run_date: date | None = None,
+    years: list[int] | None = None,
 ) -> DataFrame:
-    """Bulk-load combined text files into a staging table: one day's, or else all."""
+    """Bulk-load combined text files into a staging table: one day's, some years', or else all."""
     lines = ingest.read_text_files(spark, source)
     if run_date:
         return ingest.ingest_day(lines, run_date, staging)
-    return ingest.ingest_years(lines, staging)
+    return ingest.ingest_years(lines, staging, years)
 
 
-def _upsert_staged(spark: SparkSession, staging: str, target: str) -> LoadReport:
-    """Summarise a staging table and upsert its days."""
-    return staged_reports.upsert_reports(ingest.staging_table(spark, staging).read(), target)
+@contextmanager
+def _stage(spark: SparkSession, staging: str, keep_stage: bool) -> Iterator[DataFrame]:
+    """A staging table's reports. Unless the block fails, they are then dropped from the table."""
+    table = ingest.staging_table(spark, staging)
+    taken = table.log.latest()
+    yield table.read(at=taken)
+    if not keep_stage:
+        table.commit([], taken.partitions, taken)
 
 
-def _upsert_monthly(spark: SparkSession, staging: str, target: str, months: str) -> LoadReport:
-    """Upsert a staging table's days, and redo their months in a stored monthly summary."""
-    return monthly.upsert_reports(ingest.staging_table(spark, staging).read(), target, months)
+def _upsert_staged(
+    spark: SparkSession,
+    staging: str,
+    target: str,
+    run_date: date | None = None,
+    strict: bool = False,
+    keep_stage: bool = False,
+) -> LoadReport:
+    """Summarise a staging table, upsert its days, and empty it."""
+    with _stage(spark, staging, keep_stage) as reports:
+        return staged_reports.upsert_reports(reports, target, run_date, strict)
+
+
+def _upsert_monthly(
+    spark: SparkSession,
+    staging: str,
+    target: str,
+    months: str,
+    run_date: date | None = None,
+    keep_stage: bool = False,
+) -> LoadReport:
+    """Upsert a staging table's days, redo their months in a stored summary, and empty it."""
+    with _stage(spark, staging, keep_stage) as reports:
+        return monthly.upsert_reports(reports, target, months, run_date)
+
+
+def _append_staged(
+    spark: SparkSession,
+    staging: str,
+    target: str,
+    run_date: date | None = None,
+    strict: bool = False,
+    keep_stage: bool = False,
+) -> None:
+    """Insert each year of a staging table that repeats no stored day; empty it if none does."""
+    with _stage(spark, staging, keep_stage) as reports:
+        if conflicts := staged_reports.append_reports(reports, target, run_date, strict):
+            raise LoadError(f"years left out, with their number of conflicts: {conflicts}")
+
+
+def _load_strictly(spark: SparkSession, staging: str, mode: str, target: str) -> DataFrame:
+    """Load each year of a staging table all or nothing, and report why one was refused."""
+    reports = ingest.staging_table(spark, staging).read()
+    return strict_stages.load_stages_strictly(reports, mode, target)
 
 
-def _append_staged(spark: SparkSession, staging: str, target: str) -> None:
-    """Summarise a staging table and insert each year that repeats no stored day."""
-    reports = ingest.staging_table(spark, staging).read()
-    if conflicts := staged_reports.append_reports(reports, target):
-        raise LoadError(f"years left out, with their number of conflicts: {conflicts}")
+def _backfill_text(
+    spark: SparkSession, years: list[int], source: str, target: str, strict: bool = False
+) -> DataFrame:
+    """Stage some years' text files, append each year all or nothing, and drop its stage."""
+    outcome = append_text_years(ingest.read_text_files(spark, source), years, target, strict)
+    if outcome.failed:
+        raise LoadError(f"years left out, as they repeat stored days: {outcome.failed}")
+    return outcome.files
+
+
+def _repair_ids(spark: SparkSession, listing: str, target: str) -> LoadReport:
+    """Move the daily rows under corrupted ids to the stations that a listing shows them to be."""
+    return repairs.repair_ids(OBJECT_LISTING.read_path(spark, listing), target)
 
 
 def _export(spark: SparkSession, table: str, output: str, years: list[int] | None = None) -> None:
@@ -136,10 +205,17 @@ COMMANDS: dict[str, Callable] = {
     "upsert-staged": _upsert_staged,
     "upsert-monthly": _upsert_monthly,
     "append-staged": _append_staged,
+    "load-staged-strict": _load_strictly,
+    "backfill-text": _backfill_text,
     "land-snapshot": _land,
+    "land-rows": _land_rows,
     "catch-up": snapshots.catch_up,
     "rebuild": snapshots.rebuild,
     "retract": snapshots.retract,
+    "replay-quarantine": repairs.replay_quarantine,
+    "repair-ids": _repair_ids,
+    "extend-history": history.extend_history,
+    "as-of": history.read_as_of,
     "follow-snapshots": follow_snapshots,
     "follow-archives": follow_archives,
     "follow-reports": follow_reports,
@@ -154,11 +230,16 @@ COMMANDS: dict[str, Callable] = {
 _OPTIONS = {
     "archives": {"help": "Parquet rows of fetched objects"},
     "data": {"help": "folder of the captured Parquet datasets"},
+    "dry_run": {"action": "store_true", "help": "report what would change, and change nothing"},
     "group_size": {"type": int, "help": "archives per text file"},
+    "history": {"help": "folder of the table of all versions"},
     "interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
+    "keep_stage": {"action": "store_true", "help": "leave the staging table as it is"},
     "landing": {"help": "folder in which Parquet input arrives"},
+    "listing": {"help": "Parquet rows that list the source's objects"},
     "load_id": {"help": "name under which a retry recognises a run that got through"},
     "max_files": {"type": int, "help": "landed files per batch"},
+    "mode": {"choices": get_args(strict_stages.Mode), "help": "how days enter the table"},
     "months": {"help": "folder of the monthly summary"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of the queries below"},
     "on_conflict": {"choices": get_args(backfill.OnConflict), "help": "if a day is already stored"},
@@ -166,7 +247,8 @@ _OPTIONS = {
     "own_year_only": {"action": "store_true", "help": "set aside lines dated in another year"},
     "prefix": {"help": "what object keys have in front of their year"},
     "rows": {"help": "Parquet rows of an existing daily table"},
-    "run_date": {"type": date.fromisoformat, "help": "date of the daily run that names the files"},
+    "run": {"help": "name of a run in the quarantine"},
+    "run_date": {"type": date.fromisoformat, "help": "date of the run that fetched the files"},
     "run_time": {"type": datetime.fromisoformat, "help": "ISO time of the run, by default in UTC"},
     "since": {"type": date.fromisoformat, "help": "first snapshot to read"},
     "snapshot_date": {"type": date.fromisoformat, "help": "day of the fetch"},

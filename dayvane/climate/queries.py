@@ -36,7 +36,7 @@ def daily_precipitation_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measure's yearly distribution, for chart scales and plausibility limits."""
-    return hourly.yearly_quantiles(OBSERVATIONS.read_spread(spark, data_dir))
+    return hourly.yearly_quantiles(OBSERVATIONS.read(spark, data_dir))
 
 
 def latest_conditions(
@@ -79,3 +79,8 @@ def rolling_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 def frost_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's unbroken runs of three or more frost days."""
     return temperature.frost_spells(WEATHER.read(spark, data_dir))
+
+
+def station_temperature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each station warms or cools over the years, unaffected by the seasons."""
+    return temperature.trends(WEATHER.read(spark, data_dir))

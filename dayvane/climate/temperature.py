@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dayvane.functions.measures import is_plausible
 from dayvane.operators import series
 from dayvane.schema import DAILY_KEY
 
@@ -70,3 +71,35 @@ def frost_spells(weather: DataFrame, min_days: int = 3) -> DataFrame:
         "coldest.air_temperature_min AS lowest_temperature",
         "coldest.date AS coldest_date",
     )
+
+
+def trends(weather: DataFrame, min_days: int = 10) -> DataFrame:
+    """How fast each station warms, per year: the seasonal Kendall slope (Hirsch et al., 1982).
+
+    A month counts if it has ``min_days`` plausible means. It is compared with the same calendar
+    month of every later year, so the seasons cancel, and the median slope resists odd months. The
+    calendar bounds these pairs: a station has one value per month and year.
+    """
+    cells = (
+        weather.where(is_plausible("air_temperature_avg"))
+        .groupBy("station_id", F.month("date").alias("month"), F.year("date").alias("year"))
+        .agg(F.expr("CAST(sum(air_temperature_avg) AS decimal(15, 5)) AS total"), F.count("*"))
+        .toDF("station_id", "month", "year", "total", "n")
+        .where(F.col("n") >= min_days)
+    )
+    later = Window.partitionBy("station_id", "month").orderBy(F.desc("year"))
+    successors = F.collect_list(F.struct("year", "total", "n"))
+    pairs = (
+        cells.repartition("station_id")
+        .withColumn("later", successors.over(later.rowsBetween(Window.unboundedPreceding, -1)))
+        .selectExpr("*", "inline(later) AS (end_year, end_total, end_n)")
+        .withColumn("rise", F.expr("end_total * n - total * end_n"))
+    )
+    return pairs.groupBy("station_id").agg(
+        F.min("year").alias("first_year"),
+        F.max("end_year").alias("last_year"),
+        F.count("*").alias("n_pairs"),
+        F.expr("count_if(rise > 0) AS n_rising"),
+        F.expr("count_if(rise < 0) AS n_falling"),
+        F.expr("median(double(rise) / (n * end_n * (end_year - year))) AS trend"),
+    )

@@ -1,10 +1,10 @@
 """Rules for bringing new rows together with stored ones.
 
-Both sides hold each key at most once, so these joins cannot be skewed. They are all anti joins,
-which carry only the other side's key, and which Spark turns into a broadcast if that is small.
+Both sides hold each key at most once, so no merge can be skewed. Most are anti joins, which carry
+only the other side's key, and which Spark turns into a broadcast if that is small.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -19,17 +19,19 @@ class Rule:
     """A merge as the least that it has to write.
 
     The result is ``write(stored, new)`` together with the side that the rule keeps whole, whose
-    files stay as they are.
+    files stay as they are. A rule with a ``key`` only changes stored rows whose key a new row has,
+    and is shown only the files that hold such rows.
     """
 
     write: Callable[[DataFrame, DataFrame], DataFrame]
+    key: Sequence[str] = ()
     keeps_stored: bool = False
     keeps_new: bool = False
 
 
-def upsert(key: Iterable[str] = DAILY_KEY) -> Rule:
+def upsert(key: Sequence[str] = DAILY_KEY) -> Rule:
     """A new row replaces the whole stored row of its key, nulls included, or is added."""
-    return Rule(lambda stored, new: unmatched(stored, new, key), keeps_new=True)
+    return Rule(lambda stored, new: unmatched(stored, new, key), key, keeps_new=True)
 
 
 def add_missing(key: Iterable[str] = DAILY_KEY) -> Rule:
@@ -39,15 +41,12 @@ def add_missing(key: Iterable[str] = DAILY_KEY) -> Rule:
 
 def upsert_unless_older(*rank: str) -> Rule:
     """An upsert that spares the stored days whose ``rank`` columns are greater; null is least."""
-    own, other = (
-        f"struct({', '.join(f'{side}.{name}' for name in rank)})" for side in ("own", "other")
-    )
 
     def winners(stored: DataFrame, new: DataFrame) -> DataFrame:
-        spared = unmatched(stored, new, DAILY_KEY, f"{other} >= {own}")
-        return spared.unionByName(unmatched(new, stored, DAILY_KEY, f"{other} > {own}"))
+        both = new.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+        return highest_ranking(both, *rank, "is_new")
 
-    return Rule(winners)
+    return Rule(winners, DAILY_KEY)
 
 
 def highest_ranking(versions: DataFrame, *rank: str) -> DataFrame:
@@ -67,7 +66,7 @@ def broken_keys(rows: DataFrame) -> DataFrame:
     return counted.select(*DAILY_KEY, fault.alias("fault")).where("fault IS NOT NULL")
 
 
-def unmatched(own: DataFrame, other: DataFrame, key: Iterable[str], *also: str) -> DataFrame:
+def unmatched(own: DataFrame, other: DataFrame, key: Iterable[str]) -> DataFrame:
     """The rows of ``own`` whose key ``other`` lacks. Nulls in a key are equal."""
-    matches = " AND ".join([*(f"own.{name} <=> other.{name}" for name in key), *also])
+    matches = " AND ".join(f"own.{name} <=> other.{name}" for name in key)
     return own.alias("own").join(other.alias("other"), F.expr(matches), "left_anti")

@@ -55,6 +55,13 @@ def normalized_line(station: Column | str) -> Column:
     return F.regexp_replace(F.concat(station, F.lit(" "), "value"), r"\s+", " ")
 
 
+def normalized_block(station: Column) -> Column:
+    """The lines in the ``text`` column, each normalised and ended by LF."""
+    lead = F.concat(station, F.lit(" "))
+    led = F.concat(lead, F.replace("text", F.lit("\n"), F.concat(F.lit("\n"), lead)), F.lit("\n"))
+    return F.regexp_replace(led, r"[ \t\x0B\f\r]+", " ")
+
+
 def normalize_lines(lines: DataFrame) -> DataFrame:
     """Every raw line in normalised form, good or not."""
     return lines.select(*LINE_KEY, normalized_line(file_station("file_name")).alias("line"))

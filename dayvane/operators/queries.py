@@ -36,7 +36,7 @@ def station_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compaction_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of 500 that each small file would be combined into."""
-    return listing.compaction_groups(OBJECT_LISTING.read_spread(spark, data_dir))
+    return listing.compaction_groups(OBJECT_LISTING.read(spark, data_dir))
 
 
 def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +46,12 @@ def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line with its station in front and its white space collapsed."""
-    return parsing.normalize_lines(RAW_LINES.read_spread(spark, data_dir))
+    return parsing.normalize_lines(RAW_LINES.read(spark, data_dir))
 
 
 def parse_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The good raw lines as typed staging columns. ``strict`` fails on a faulty line."""
-    return parsing.parse_lines(RAW_LINES.read_spread(spark, data_dir), strict)
+    return parsing.parse_lines(RAW_LINES.read(spark, data_dir), strict)
 
 
 def daily_summary(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

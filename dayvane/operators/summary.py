@@ -20,6 +20,7 @@ _TOTALS = {
     **{f"{measure}_{how}": (how, measure) for measure in MEASURES for how in ("count", "sum")},
     **{f"{measure}_{how}": (how, measure) for measure in MEASURES for how in ("min", "max")},
 }
+TOTAL_COLUMNS = dict.fromkeys(_TOTALS, "bigint")
 
 
 def dated(reports: DataFrame, strict: bool = False) -> DataFrame:
@@ -84,6 +85,11 @@ def daily_rows(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def with_means(totals: DataFrame) -> DataFrame:
+    """The daily columns of every day, however few its reports, beside the totals behind them."""
+    return totals.withColumns({name: _daily_value(name) for name in DAILY_VALUES})
+
+
 def summarize(reports: DataFrame, by: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Daily rows of staged reports. Reports that differ in a column of ``by`` are not pooled.
 

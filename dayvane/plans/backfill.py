@@ -5,12 +5,11 @@ from itertools import groupby
 from typing import Literal
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from dayvane.operators import merging
 from dayvane.operators.parsing import check_archives
 from dayvane.operators.summary import summarize
-from dayvane.plans.staging import LoadReport, staged, within_file_year
+from dayvane.plans.staging import LoadReport, lineage, staged, within_file_year
 from dayvane.schema import HISTORICAL_ID_LENGTH
 from dayvane.sources.year_folders import ArchiveFiles
 from dayvane.tables.commits import Load
@@ -47,11 +46,12 @@ def load_years(
     if table.holds(load):
         return LoadReport(run, {}, table.version())
 
-    checked = check_archives(ArchiveFiles.find(spark, source, years).blocks(), HISTORICAL_ID_LENGTH)
+    found = ArchiveFiles.find(spark, source, years)
+    checked = check_archives(found.blocks(), HISTORICAL_ID_LENGTH)
     if own_year_only:
         checked = within_file_year(checked)
     with staged(checked, table.quarantine, run, strict) as stage:
-        days = summarize(stage.passed).withColumn("loaded_by", F.lit("historical"))
+        days = summarize(stage.passed).withColumns(lineage("historical", found.as_of))
         if rule:
             table.merge(days, rule, load)
         else:

@@ -4,12 +4,11 @@ from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dayvane import periods
 from dayvane.operators.parsing import check_archives
 from dayvane.operators.summary import summarize
-from dayvane.plans.staging import LoadReport, staged, within_file_year
+from dayvane.plans.staging import LoadReport, lineage, staged, within_file_year
 from dayvane.sources.year_folders import ArchiveFiles
 from dayvane.tables.daily import DailyTable
 
@@ -53,8 +52,7 @@ def _upsert(
 ) -> LoadReport:
     table = DailyTable(checked.sparkSession, target).create()
     run = f"{job}-{periods.in_utc(run_time):%Y%m%dT%H%M%S}"
-    # The run's date keeps older snapshots that are caught up later from undoing its rows.
-    lineage = {"loaded_by": F.lit(job), "snapshot_date": F.lit(periods.in_utc(run_time).date())}
+    origin = lineage(job, periods.in_utc(run_time).date())
     with staged(checked, table.quarantine, run, strict) as stage:
-        table.merge(summarize(stage.passed).withColumns(lineage), few_years=few_years)
+        table.merge(summarize(stage.passed).withColumns(origin), few_years=few_years)
     return LoadReport(run, stage.refused, table.version())

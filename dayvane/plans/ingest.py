@@ -4,15 +4,19 @@ The input has a row per line: ``file_path``, as ``raw/YYYY/NAME.txt``, and ``val
 """
 
 import logging
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayvane.operators.listing import in_year_folders
 from dayvane.operators.lookup import Lookup
 from dayvane.operators.parsing import check_combined_lines
+from dayvane.plans.backfill import run_name
 from dayvane.plans.mirror import RAW_FOLDER
-from dayvane.plans.staging import staged
+from dayvane.plans.staging import run_for, staged
 from dayvane.schema import HISTORICAL_ID_LENGTH, MAX_ID_LENGTH, STAGING_COLUMNS
 from dayvane.tables.quarantine import Quarantine
 from dayvane.tables.stored import StoredTable
@@ -20,7 +24,7 @@ from dayvane.tables.stored import StoredTable
 logger = logging.getLogger(__name__)
 
 _TEXT_FILE = rf"\A{RAW_FOLDER}/[0-9]{{4}}/[^/]*\.txt\z"
-_FOLDER_YEAR = f"int(substring(source, {len(RAW_FOLDER) + 2}, 4))"
+FOLDER_YEAR = f"int(substring(source, {len(RAW_FOLDER) + 2}, 4))"
 
 _REPORT_COLUMNS = {
     "file_path": "string",
@@ -41,7 +45,7 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def staging_table(spark: SparkSession, path: str) -> StoredTable:
     """Typed reports, with one stage for each year folder that they were read from."""
-    return StoredTable(spark, path, STAGING_COLUMNS, partition_by=_FOLDER_YEAR)
+    return StoredTable(spark, path, STAGING_COLUMNS, partition_by=FOLDER_YEAR)
 
 
 def file_report(spark: SparkSession, path: str) -> StoredTable:
@@ -53,18 +57,37 @@ def ingest_day(lines: DataFrame, run_date: date, target: str) -> DataFrame:
     """Stage the files that one daily run combined, in place of all that was staged before."""
     path = F.col("file_path")
     of_run = path.startswith(f"{RAW_FOLDER}/{run_date.year:04d}/") & path.contains(str(run_date))
-    return _ingest(lines.where(of_run), target, f"ingest-{run_date}", MAX_ID_LENGTH, by_year=False)
+    with accepted_lines(lines.where(of_run), target, f"ingest-{run_date}", MAX_ID_LENGTH) as rows:
+        staging_table(lines.sparkSession, target).replace(rows)
+    return file_report(lines.sparkSession, target).read()
 
 
-def ingest_years(lines: DataFrame, target: str) -> DataFrame:
-    """Stage all files under their folder's year, in place of those years' earlier stages."""
-    return _ingest(lines, target, "ingest-years", HISTORICAL_ID_LENGTH, by_year=True)
+def ingest_years(lines: DataFrame, target: str, years: Collection[int] | None = None) -> DataFrame:
+    """Stage the files of some years, or of all, in place of those years' earlier stages."""
+    spark = lines.sparkSession
+    run = run_for("ingest", lines) if years is None else run_name("ingest", years)
+    wanted = lines if years is None else in_years(lines, years)
+    with accepted_lines(wanted, target, run, HISTORICAL_ID_LENGTH) as rows:
+        report = file_report(spark, target).read()
+        with_files = [row.year for row in report.select("year").distinct().collect()]
+        staging_table(spark, target).replace(rows, with_files)
+    return report
+
 
+def in_years(lines: DataFrame, years: Collection[int]) -> DataFrame:
+    """The lines of the files in these years' folders."""
+    as_keys = lines.withColumnRenamed("file_path", "object_key")
+    return in_year_folders(as_keys, years, f"{RAW_FOLDER}/").toDF(*lines.columns)
 
-def _ingest(
-    lines: DataFrame, target: str, run: str, max_id_length: int, by_year: bool
-) -> DataFrame:
-    """Load the files without a bad line, quarantine the bad lines, and report on every file."""
+
+@contextmanager
+def accepted_lines(
+    lines: DataFrame, target: str, run: str, max_id_length: int
+) -> Iterator[DataFrame]:
+    """The typed lines of the files without a bad line.
+
+    The bad lines go to the quarantine of ``target``, and its file report tells of every file.
+    """
     spark = lines.sparkSession
     wanted = lines.where(F.col("file_path").rlike(_TEXT_FILE))
     checked = check_combined_lines(wanted.selectExpr("file_path AS source", "value"), max_id_length)
@@ -74,9 +97,7 @@ def _ingest(
         refused = Lookup(report.where("NOT loaded").selectExpr("file_path AS source"), ["source"])
         if refused.n_rows:
             logger.warning("%s refused %d files with bad lines", run, refused.n_rows)
-        years = [row[0] for row in report.select("year").distinct().collect()] if by_year else None
-        staging_table(spark, target).replace(refused.join_to(stage.rows, "left_anti"), years)
-    return report
+        yield refused.join_to(stage.rows, "left_anti")
 
 
 def _file_outcomes(checked: DataFrame) -> DataFrame:
@@ -85,7 +106,7 @@ def _file_outcomes(checked: DataFrame) -> DataFrame:
     )
     return counts.selectExpr(
         "source AS file_path",
-        f"{_FOLDER_YEAR} AS year",
+        f"{FOLDER_YEAR} AS year",
         "n_lines",
         "n_bad_lines",
         "n_bad_lines = 0 AS loaded",

@@ -1,13 +1,16 @@
 """A stored monthly summary that follows the daily table without being recomputed."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayvane.climate.rollups import MONTH_KEY, month_start, station_months
 from dayvane.operators.merging import upsert
 from dayvane.plans.staged_reports import loadable_days, unloadable_reports
-from dayvane.plans.staging import LoadReport
+from dayvane.plans.staging import LoadReport, lineage, run_for
 from dayvane.schema import DECIMAL
+from dayvane.tables.commits import Load
 from dayvane.tables.daily import DailyTable
 from dayvane.tables.stored import StoredTable
 
@@ -18,42 +21,66 @@ COLUMNS = {
     "mean_temperature": "double",
     "lowest_temperature": DECIMAL,
     "highest_temperature": DECIMAL,
-    "refreshed": "boolean",
 }
 
+# The summary remembers, as the sequence of this load, which version of the daily table it shows.
+_FOLLOWS = "daily-table"
+
 
 def monthly_table(spark: SparkSession, path: str) -> StoredTable:
-    """One row per station and month; ``refreshed`` marks those redone since the last build."""
-    return StoredTable(spark, path, COLUMNS, "year(month_start)", cluster_by=MONTH_KEY)
+    """The stored summary. A month that has lost all its days keeps a row without ``n_days``."""
+    columns = COLUMNS | {"refreshed_in": "int"}
+    return StoredTable(spark, path, columns, "year(month_start)", cluster_by=MONTH_KEY)
+
+
+def read_months(monthly: StoredTable) -> DataFrame:
+    """One row per station and month; ``refreshed`` marks those with a row of the latest upsert."""
+    latest = monthly.log.latest()
+    months = monthly.read(at=latest).where("n_days IS NOT NULL")
+    return months.selectExpr(*COLUMNS, f"refreshed_in <=> {latest.version} AS refreshed")
 
 
 def build_months(daily: DailyTable, monthly: StoredTable) -> None:
     """Write the monthly table from all daily rows."""
-    monthly.replace(station_months(daily.read()).withColumn("refreshed", F.lit(False)))
+    version = daily.version()
+    months = station_months(daily.read(version=version)).withColumn("refreshed_in", F.lit(None))
+    monthly.replace(months, load=Load(_FOLLOWS, version))
 
 
-def upsert_reports(reports: DataFrame, target: str, months: str) -> LoadReport:
+def upsert_reports(
+    reports: DataFrame, target: str, months: str, run_date: date | None = None
+) -> LoadReport:
     """Upsert staged reports, and keep the summary at ``months`` in step; build it if absent."""
-    daily, run = DailyTable(reports.sparkSession, target).create(), "staged-upsert"
-    monthly = monthly_table(reports.sparkSession, months)
+    daily = DailyTable(reports.sparkSession, target).create()
+    monthly, run = monthly_table(reports.sparkSession, months), run_for("staged-upsert", reports)
     if not monthly.version():
         build_months(daily, monthly)
     refused = daily.quarantine.record(run, unloadable_reports(reports))
-    new_days = loadable_days(reports).withColumn("loaded_by", F.lit("daily"))
+    new_days = loadable_days(reports).withColumns(lineage("daily", run_date))
     upsert_and_refresh(new_days, daily, monthly)
     return LoadReport(run, refused, daily.version())
 
 
 def upsert_and_refresh(new_days: DataFrame, daily: DailyTable, monthly: StoredTable) -> None:
-    """Upsert daily rows, then recompute just the station-months that hold one of them.
+    """Upsert daily rows, then recompute their station-months and those that other jobs changed.
 
     The months come from the daily table and not from differences, since a replaced day may have
     been a month's extreme. After a stop between the two steps, running both again is correct.
     """
     with daily.checked(new_days) as batch:
         daily.store.merge(batch, upsert())
-        touched = daily.store.read_draft(batch).select("station_id", month_start()).distinct()
-        of_years = daily.store.read(batch.folders).select("*", month_start())
-        of_touched = of_years.join(touched, MONTH_KEY, "left_semi")
-        with monthly.draft(station_months(of_touched).withColumn("refreshed", F.lit(True))) as new:
-            monthly.merge(new, upsert(MONTH_KEY))
+        summary, now = monthly.log.latest(), daily.store.log.latest()
+        shown = daily.store.log.at(summary.loads[_FOLLOWS])
+        if shown == now:
+            monthly.commit([])
+            return
+        new = daily.store.read_draft(batch).withColumn("refreshed_in", F.lit(summary.version + 1))
+        touched = (
+            new.unionByName(daily.store.differences(shown, now), allowMissingColumns=True)
+            .groupBy("station_id", month_start())
+            .agg(F.max("refreshed_in").alias("refreshed_in"))
+        )
+        of_years = daily.store.read(now.changed_since(shown), now).select("*", month_start())
+        redone = station_months(of_years.join(touched, MONTH_KEY, "left_semi"))
+        with monthly.draft(touched.join(redone, MONTH_KEY, "left"), shuffle=False) as months:
+            monthly.merge(months, upsert(MONTH_KEY), Load(_FOLLOWS, now.version))

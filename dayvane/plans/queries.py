@@ -19,8 +19,10 @@ from dayvane.plans import (
     combine,
     dashboard,
     deployment,
+    history,
     ingest,
     monthly,
+    repairs,
     snapshots,
     staged_reports,
 )
@@ -28,10 +30,21 @@ from dayvane.plans.daily import load_late_changes, load_recent_changes
 from dayvane.plans.extract import extract_lines
 from dayvane.plans.mirror import mirror_archives
 from dayvane.plans.parallel import side_by_side
+from dayvane.plans.strict_stages import load_stages_strictly
 from dayvane.plans.strict_years import append_years_strictly
+from dayvane.plans.text_years import append_text_years
 from dayvane.quality.coverage import yearly_holdings
-from dayvane.sources.datasets import ARCHIVES, COMBINED_LINES, OBSERVATIONS, RAW_LINES, WEATHER
-from dayvane.sources.scratch import scratch_folder
+from dayvane.sources.datasets import (
+    ARCHIVES,
+    COMBINED_LINES,
+    LEGACY_WEATHER,
+    OBJECT_LISTING,
+    OBSERVATIONS,
+    RAW_LINES,
+    WEATHER,
+)
+from dayvane.sources.files import OwnFolder
+from dayvane.sources.scratch import scratch_folder, shared_folder
 from dayvane.tables.daily import DailyTable, working_copy
 
 
@@ -39,7 +52,7 @@ def daily_incremental_load(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME, strict: bool = False
 ) -> DataFrame:
     """The daily table after the daily job has upserted the recently changed archives."""
-    changed = recently_changed(ARCHIVES.read_spread(spark, data_dir), run_time)
+    changed = recently_changed(ARCHIVES.read(spark, data_dir), run_time)
     source, table = _fetch_and_copy(changed, data_dir)
     load_recent_changes(spark, run_time, source, table.uri, strict)
     return table.read()
@@ -49,7 +62,7 @@ def closed_year_refresh(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """The daily table after the last day's changes to closed years, ``loaded_by`` 'late'."""
-    closed = in_year_folders(ARCHIVES.read_spread(spark, data_dir), closed_years(run_time))
+    closed = in_year_folders(ARCHIVES.read(spark, data_dir), closed_years(run_time))
     changed = closed.where(F.col("last_modified") > change_cutoff(run_time))
     source, table = _fetch_and_copy(changed, data_dir)
     load_late_changes(spark, run_time, source, table.uri)
@@ -60,7 +73,7 @@ def historical_backfill(
     spark: SparkSession, data_dir: str, years: Collection[int] = closed_years(DEFAULT_RUN_TIME)
 ) -> DataFrame:
     """A new daily table after the historical job has appended all closed years."""
-    source = _fetch(in_year_folders(ARCHIVES.read_spread(spark, data_dir), years))
+    source = _fetch(in_year_folders(ARCHIVES.read(spark, data_dir), years))
     table = _new_table(spark)
     backfill.load_years(spark, years, source, table.uri, load_id="closed-years")
     return table.read()
@@ -70,7 +83,7 @@ def backfill_strict_append(
     spark: SparkSession, data_dir: str, years: Collection[int] = closed_years(DEFAULT_RUN_TIME)
 ) -> DataFrame:
     """Each closed year's outcome when it is appended to the daily table, all or nothing."""
-    wanted = in_year_folders(ARCHIVES.read_spread(spark, data_dir), years)
+    wanted = in_year_folders(ARCHIVES.read(spark, data_dir), years)
     source, table = _fetch_and_copy(wanted, data_dir)
     return append_years_strictly(spark, years, source, table.uri)
 
@@ -79,7 +92,7 @@ def backfill_upsert(
     spark: SparkSession, data_dir: str, years: Collection[int] = closed_years(DEFAULT_RUN_TIME)
 ) -> DataFrame:
     """The daily table after the closed years have been reloaded over it."""
-    wanted = in_year_folders(ARCHIVES.read_spread(spark, data_dir), years)
+    wanted = in_year_folders(ARCHIVES.read(spark, data_dir), years)
     source, table = _fetch_and_copy(wanted, data_dir)
     backfill.load_years(spark, years, source, table.uri, on_conflict="replace")
     return table.read()
@@ -91,7 +104,7 @@ def backfill_resume(
     """The rows that the daily table gains when the closed years that it lacks are loaded."""
     table = working_copy(spark, data_dir)
     pending = backfill.pending_years(spark, years, table.uri)
-    source = _fetch(in_year_folders(ARCHIVES.read_spread(spark, data_dir), pending))
+    source = _fetch(in_year_folders(ARCHIVES.read(spark, data_dir), pending))
     backfill.resume(spark, years, source, table.uri)
     return table.read(years=pending)
 
@@ -164,7 +177,7 @@ def monthly_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly summary after it has followed an upsert of the staging table."""
     table, months = working_copy(spark, data_dir), scratch_folder(spark, "months")
     monthly.upsert_reports(OBSERVATIONS.read(spark, data_dir), table.uri, months)
-    return monthly.monthly_table(spark, months).read()
+    return monthly.read_months(monthly.monthly_table(spark, months))
 
 
 def dashboard_refresh(
@@ -178,13 +191,13 @@ def dashboard_refresh(
 
 def mirror_year_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the fetched objects once they lie as files in year folders."""
-    archives = ARCHIVES.read_spread(spark, data_dir)
+    archives = ARCHIVES.read(spark, data_dir)
     return mirror_archives(archives, scratch_folder(spark, "mirror")).written
 
 
 def combine_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text files that result from combining every 500 archives of a year."""
-    source = _fetch(ARCHIVES.read_spread(spark, data_dir))
+    source = _fetch(ARCHIVES.read(spark, data_dir))
     return combine.combine_archives(spark, source, scratch_folder(spark, "text")).drop("file_path")
 
 
@@ -196,7 +209,7 @@ def extract_archive_lines(spark: SparkSession, data_dir: str, strict: bool = Fal
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that would break a load, as the quarantine holds them."""
-    lines = RAW_LINES.read_spread(spark, data_dir)
+    lines = RAW_LINES.read(spark, data_dir)
     faulty, _counts = snapshots.screen(lines, scratch_folder(spark, "screening"))
     return faulty
 
@@ -214,12 +227,11 @@ def upsert_daily_files(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_TIME.date()
 ) -> DataFrame:
     """The daily table after the day's combined text files were staged, summarised and upserted."""
-    reports, table = side_by_side(
-        spark,
-        partial(ingest_daily_files, spark, data_dir, run_date),
-        partial(working_copy, spark, data_dir),
-    )
-    staged_reports.upsert_reports(reports, table.uri)
+    table, stage = working_copy(spark, data_dir), OwnFolder(shared_folder(spark), "dayvane-staging")
+    ingest.ingest_day(COMBINED_LINES.read(spark, data_dir), run_date, stage.uri)
+    reports = ingest.staging_table(spark, stage.uri).read()
+    staged_reports.upsert_reports(reports, table.uri, run_date)
+    stage.discard()
     return table.read()
 
 
@@ -229,6 +241,58 @@ def ingest_historical_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_years(lines, scratch_folder(spark, "staging"))
 
 
+def backfill_text_years(
+    spark: SparkSession, data_dir: str, years: Collection[int] = closed_years(DEFAULT_RUN_TIME)
+) -> DataFrame:
+    """A new daily table after each closed year's text files were staged and appended."""
+    table = _new_table(spark)
+    append_text_years(COMBINED_LINES.read(spark, data_dir), years, table.uri)
+    return table.read("source_year")
+
+
+def strict_staged_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each year's staged reports if nothing may be set aside, in either mode."""
+
+    def load(mode: str) -> DataFrame:
+        table = working_copy(spark, data_dir)
+        return load_stages_strictly(OBSERVATIONS.read(spark, data_dir), mode, table.uri)
+
+    appended, upserted = side_by_side(spark, partial(load, "append"), partial(load, "upsert"))
+    return appended.unionByName(upserted)
+
+
+def land_daily_snapshot(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """The snapshot that the day's changed files give, out of a folder of all archives."""
+    source, landing = _fetch(ARCHIVES.read(spark, data_dir)), scratch_folder(spark, "landing")
+    snapshots.land_recent_changes(spark, run_time, source, landing)
+    return RAW_LINES.read_path(spark, landing).select(*RAW_LINES.columns)
+
+
+def daily_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version that the snapshots gave each daily row, with the period in which it held."""
+    target = scratch_folder(spark, "history")
+    history.start_history(WEATHER.read(spark, data_dir), target)
+    history.extend_history(spark, RAW_LINES.path(data_dir), target)
+    return history.read_history(spark, target)
+
+
+def repair_legacy_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older daily table after its rows under corrupted ids have moved to their stations."""
+    table = _new_table(spark).restore(LEGACY_WEATHER.read(spark, data_dir))
+    repairs.repair_ids(OBJECT_LISTING.read(spark, data_dir), table.uri)
+    return table.read("moved_from")
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rebuilt daily table after the lines that can be mended have come out of quarantine."""
+    table, landing = _new_table(spark), RAW_LINES.path(data_dir)
+    rebuilt = snapshots.rebuild(spark, landing, table.uri)
+    repairs.replay_quarantine(spark, landing, table.uri, rebuilt.run)
+    return table.read("n_recovered").fillna({"n_recovered": 0})
+
+
 def _new_table(spark: SparkSession) -> DailyTable:
     return DailyTable(spark, scratch_folder(spark, "weather"))
 
@@ -236,7 +300,7 @@ def _new_table(spark: SparkSession) -> DailyTable:
 def _closed_and_changed(spark: SparkSession, data_dir: str, run_time: datetime) -> DataFrame:
     archives = ARCHIVES.read(spark, data_dir)
     closed = in_year_folders(archives, closed_years(run_time))
-    return ARCHIVES.spread(closed.unionByName(recently_changed(archives, run_time)))
+    return closed.unionByName(recently_changed(archives, run_time))
 
 
 def _fetch(archives: DataFrame) -> str:

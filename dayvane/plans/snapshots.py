@@ -4,23 +4,26 @@ A landing folder holds one Parquet folder ``snapshot_date=YYYY-MM-DD`` per fetch
 files with ``snapshot_date`` as a column are read just the same.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dayvane import periods
 from dayvane.functions.keys import key_file_name
 from dayvane.operators import merging
 from dayvane.operators.copies import newest_copies
 from dayvane.operators.parsing import LINE_KEY, check_lines, faulty_lines
-from dayvane.operators.summary import daily_rows, summarize
-from dayvane.plans.extract import extract_lines
-from dayvane.plans.staging import LoadReport, staged, staged_totals
+from dayvane.operators.summary import daily_rows, dated, day_totals
+from dayvane.plans.extract import skipped_archives
+from dayvane.plans.staging import LoadReport, run_for, staged, staged_totals
 from dayvane.quality.feeds import orphaned_days
 from dayvane.schema import DAILY_KEY
 from dayvane.sources import files
+from dayvane.sources.archives import sound_lines, unpack
 from dayvane.sources.datasets import RAW_LINES
 from dayvane.sources.scratch import qualify, temporary_copy
+from dayvane.sources.year_folders import ArchiveFiles
 from dayvane.tables.daily import DailyTable, as_refusals
 from dayvane.tables.quarantine import Quarantine
 from dayvane.tables.stored import StoredTable
@@ -33,15 +36,32 @@ def land_snapshot(archives: DataFrame, snapshot_date: date, landing: str) -> boo
 
     A snapshot never changes: if that day's has already landed, this returns false.
     """
-    landing = qualify(archives.sparkSession, landing)
+    packed = archives.where(F.col("object_key").endswith(".gz"))
+    return _land(unpack(packed, split_large=False), snapshot_date, landing)
+
+
+def land_recent_changes(spark: SparkSession, run_time: datetime, source: str, landing: str) -> bool:
+    """Land the open year's archives that changed in the 24 hours before the run, as its snapshot.
+
+    Only those files are read. Unsound ones and strays go to the landing folder's quarantine.
+    """
+    year, cutoff = periods.open_year(run_time), periods.change_cutoff(run_time)
+    changed = ArchiveFiles.find(spark, source, [year], cutoff)
+    return _land(changed.blocks(), periods.in_utc(run_time).date(), landing)
+
+
+def _land(unpacked: DataFrame, snapshot_date: date, landing: str) -> bool:
+    spark = unpacked.sparkSession
+    landing = qualify(spark, landing)
     final = f"{landing}/snapshot_date={snapshot_date}"
     if files.list_names(final):
         return False
-    lines = extract_lines(archives, landing, f"snapshot-{snapshot_date}")
     draft = files.OwnFolder(landing, "_draft")
     try:
-        named = lines.select(key_file_name().alias("file_name"), "line_no", "value")
-        named.write.parquet(draft.uri)
+        with temporary_copy(unpacked, "blocks") as blocks:
+            Quarantine(spark, landing).record(f"snapshot-{snapshot_date}", skipped_archives(blocks))
+            file_name = key_file_name().alias("file_name")
+            sound_lines(blocks).select(file_name, "line_no", "value").write.parquet(draft.uri)
         return draft.publish_as(final)
     finally:
         draft.discard()
@@ -62,10 +82,11 @@ def catch_up(
     from before the day ``since`` are not read.
     """
     table = DailyTable(spark, target).create()
-    lines, run = RAW_LINES.read_path(spark, landing), "catch-up"
+    lines = RAW_LINES.read_path(spark, landing)
+    run = run_for(f"catch-up-{since or 'all'}", lines)
     if since:
-        lines, run = lines.where(F.col("snapshot_date") >= since), f"catch-up-{since}"
-    checked, by = checked_copies(RAW_LINES.spread(lines)), ["snapshot_date"]
+        lines = lines.where(F.col("snapshot_date") >= since)
+    checked, by = checked_copies(lines), ["snapshot_date"]
     with staged_totals(checked, table.quarantine, run, by, strict=strict) as stage:
         days = merging.highest_ranking(daily_rows(stage.passed, by), *by)
         rule = merging.upsert_unless_older(*by)
@@ -79,18 +100,20 @@ def rebuild(spark: SparkSession, landing: str, target: str, strict: bool = False
     Unlike an upsert, this also gets rid of the days that the source has withdrawn.
     """
     table = DailyTable(spark, target)
-    lines = newest_copies(RAW_LINES.spread(RAW_LINES.read_path(spark, landing)))
+    lines = newest_copies(RAW_LINES.read_path(spark, landing))
     with staged(checked_copies(lines), table.quarantine, "rebuild", strict) as stage:
-        table.replace(summarize(stage.passed).withColumn("loaded_by", F.lit("rebuild")))
+        totals = day_totals(dated(stage.passed), (), F.max("snapshot_date").alias("snapshot_date"))
+        days = daily_rows(totals, ["snapshot_date"])
+        table.replace(days.withColumn("loaded_by", F.lit("rebuild")))
     return LoadReport("rebuild", stage.refused, table.version())
 
 
-def retract(spark: SparkSession, landing: str, target: str) -> LoadReport:
+def retract(spark: SparkSession, landing: str, target: str, dry_run: bool = False) -> LoadReport:
     """Delete the stored days that the newest copy of their file no longer supports.
 
     An upsert never does that, and a rebuild needs a copy of every file. Here the days of files
-    without a copy stay, as do those loaded from a newer snapshot than ``landing`` has. The deleted
-    rows are kept in the table's quarantine.
+    without a copy stay, as do those loaded from a newer source than ``landing`` has. The deleted
+    rows are kept in the table's quarantine. A ``dry_run`` only counts them.
     """
     table = DailyTable(spark, target)
     stored, run = table.read("snapshot_date"), f"retraction-{table.version()}"
@@ -100,6 +123,8 @@ def retract(spark: SparkSession, landing: str, target: str) -> LoadReport:
         .where("snapshot_date IS NULL OR snapshot_date < newest_copy")
         .withColumn("fault", F.lit("withdrawn"))
     )
+    if dry_run:
+        return LoadReport(run, dict(withdrawn.groupBy("fault").count().collect()), table.version())
     with temporary_copy(withdrawn, "withdrawn") as rows:
         counts = table.quarantine.record(run, as_refusals(rows))
         table.delete(rows)

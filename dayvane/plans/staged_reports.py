@@ -1,23 +1,29 @@
 """Moving a staging table of typed reports into the daily table."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from dayvane.errors import BadInput
 from dayvane.functions.measures import id_fits
 from dayvane.operators.parsing import report_fault
 from dayvane.operators.summary import summarize
-from dayvane.plans.staging import LoadReport
+from dayvane.plans.staging import LoadReport, lineage, run_for
 from dayvane.schema import HISTORICAL_ID_LENGTH, MAX_ID_LENGTH, MISSING, STAGING_COLUMNS
 from dayvane.tables.daily import DailyTable
 
 logger = logging.getLogger(__name__)
 
 
+def loadable_reports(reports: DataFrame, max_id_length: int = MAX_ID_LENGTH) -> DataFrame:
+    """The reports whose station the daily table accepts."""
+    return reports.where(id_fits(max_length=max_id_length))
+
+
 def loadable_days(reports: DataFrame, max_id_length: int = MAX_ID_LENGTH) -> DataFrame:
     """The daily rows of the reports whose station and date the daily table accepts."""
-    return summarize(reports.where(id_fits(max_length=max_id_length)))
+    return summarize(loadable_reports(reports, max_id_length))
 
 
 def unloadable_reports(reports: DataFrame, max_id_length: int = MAX_ID_LENGTH) -> DataFrame:
@@ -30,23 +36,42 @@ def unloadable_reports(reports: DataFrame, max_id_length: int = MAX_ID_LENGTH) -
     )
 
 
-def upsert_reports(reports: DataFrame, target: str, run: str = "staged-upsert") -> LoadReport:
-    """Summarise staged reports and upsert the days; bad ids and dates are quarantined."""
+def set_aside(
+    reports: DataFrame, table: DailyTable, run: str, max_id_length: int, strict: bool
+) -> dict[str, int]:
+    """Quarantine and count the unloadable reports. With ``strict``, any of them fails the run."""
+    refused = table.quarantine.record(run, unloadable_reports(reports, max_id_length))
+    if strict and refused:
+        raise BadInput(f"{run} met bad input: {refused}")
+    return refused
+
+
+def upsert_reports(
+    reports: DataFrame, target: str, run_date: date | None = None, strict: bool = False
+) -> LoadReport:
+    """Summarise staged reports and upsert the days; bad ids and dates are quarantined.
+
+    ``run_date`` is the day on which the reports were fetched; no older snapshot can undo them.
+    """
     table = DailyTable(reports.sparkSession, target).create()
-    refused = table.quarantine.record(run, unloadable_reports(reports))
-    table.merge(loadable_days(reports).withColumn("loaded_by", F.lit("daily")))
+    run = run_for("staged-upsert", reports)
+    refused = set_aside(reports, table, run, MAX_ID_LENGTH, strict)
+    table.merge(loadable_days(reports).withColumns(lineage("daily", run_date)))
     return LoadReport(run, refused, table.version())
 
 
-def append_reports(reports: DataFrame, target: str, run: str = "staged-append") -> dict[int, int]:
+def append_reports(
+    reports: DataFrame, target: str, run_date: date | None = None, strict: bool = False
+) -> dict[int, int]:
     """Summarise staged reports of closed years and insert each calendar year whole or not at all.
 
     Returns the years that were refused, with the number of their days that were already stored.
     """
     table = DailyTable(reports.sparkSession, target).create()
-    table.quarantine.record(run, unloadable_reports(reports, HISTORICAL_ID_LENGTH))
+    run = run_for("staged-append", reports)
+    set_aside(reports, table, run, HISTORICAL_ID_LENGTH, strict)
     days = loadable_days(reports, HISTORICAL_ID_LENGTH)
-    conflicts = table.insert_years(days.withColumn("loaded_by", F.lit("historical")))
+    conflicts = table.insert_years(days.withColumns(lineage("historical", run_date)))
     if conflicts:
         logger.warning("%s refused years that repeat stored days: %s", run, conflicts)
     return conflicts

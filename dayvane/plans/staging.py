@@ -1,8 +1,10 @@
 """The step that all loads share: go through the input once, and set aside what cannot be loaded."""
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +77,20 @@ def staged_totals(
     return _stage(day_totals(lines, [*by, *_EVIDENCE, "fault"], *extra), quarantine, run, strict)
 
 
+def run_for(job: str, rows: DataFrame) -> str:
+    """Name a run after its input, so that only a retry takes its place in the quarantine."""
+    origin = "\n".join(sorted(rows.inputFiles())) or str(rows.semanticHash())
+    return f"{job}-{hashlib.sha256(origin.encode()).hexdigest()[:12]}"
+
+
+def lineage(job: str, as_of: date | None = None) -> dict[str, Column]:
+    """What daily rows are stored with, so that snapshots from before ``as_of`` cannot undo them.
+
+    If it is not known when the input was fetched, it is at least no older than the row's own day.
+    """
+    return {"loaded_by": F.lit(job), "snapshot_date": F.lit(as_of) if as_of else F.col("date")}
+
+
 def file_year() -> Column:
     """The year of the folder that a checked line's ``source`` lies in."""
     return key_year("", "source")

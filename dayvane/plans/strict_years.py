@@ -17,7 +17,7 @@ from dayvane.functions.tally import Tally
 from dayvane.operators.parsing import check_archives
 from dayvane.operators.summary import daily_rows, day_totals
 from dayvane.plans.backfill import run_name
-from dayvane.plans.staging import file_year, staged
+from dayvane.plans.staging import file_year, lineage, staged
 from dayvane.schema import DAILY_KEY, HISTORICAL_ID_LENGTH
 from dayvane.sources.scratch import temporary_copy
 from dayvane.sources.year_folders import ArchiveFiles
@@ -46,7 +46,8 @@ def append_years_strictly(
     ``loaded``      none of these; unsound archives are skipped and do not fail a year
     """
     table = DailyTable(spark, target).create()
-    checked = check_archives(ArchiveFiles.find(spark, source, years).blocks(), HISTORICAL_ID_LENGTH)
+    found = ArchiveFiles.find(spark, source, years)
+    checked = check_archives(found.blocks(), HISTORICAL_ID_LENGTH)
     run = run_name("strict", years)
     with staged(checked, table.quarantine, run, keep=["source", "line_no"]) as stage:
         lines = stage.rows.withColumn("file_year", file_year())
@@ -58,11 +59,11 @@ def append_years_strictly(
         span = Tally(first="min(year(date))", last="max(year(date))")
         with temporary_copy(span.over(daily_rows(totals, ["file_year"])), "days") as days:
             stored = table.read(years=range(span["first"], span["last"] + 1))
-            day_facts = {row.file_year: row for row in _day_facts(days, stored).collect()}
-            outcomes = _settle(years, line_facts, day_facts)
+            of_days = {row.file_year: row for row in day_facts(days, stored).collect()}
+            outcomes = _settle(years, line_facts, of_days)
             loaded = [year for year, status, *_ in outcomes if status == "loaded"]
             accepted = days.where(F.col("file_year").isin(loaded))
-            table.insert(accepted.withColumn("loaded_by", F.lit("historical")))
+            table.insert(accepted.withColumns(lineage("historical", found.as_of)))
     return spark.createDataFrame(pa.Table.from_struct_array(pa.array(outcomes, _OUTCOME)))
 
 
@@ -77,7 +78,7 @@ def _line_facts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _day_facts(days: DataFrame, stored: DataFrame) -> DataFrame:
+def day_facts(days: DataFrame, stored: DataFrame) -> DataFrame:
     """Per file year: its days, their flaws, and the file years that share a day with it."""
     sharing = F.collect_set("file_year").over(Window.partitionBy(*DAILY_KEY))
     return (
@@ -95,11 +96,11 @@ def _day_facts(days: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _settle(
-    years: Collection[int], line_facts: dict[int, Row], day_facts: dict[int, Row]
+    years: Collection[int], line_facts: dict[int, Row], of_days: dict[int, Row]
 ) -> list[tuple[int, str, int, int, int]]:
     outcomes, loaded = [], set()
     for year in sorted(set(years)):
-        lines, days = line_facts.get(year), day_facts.get(year)
+        lines, days = line_facts.get(year), of_days.get(year)
         if lines and lines.bad_line:
             status = "bad_line"
         elif lines and lines.bad_date:

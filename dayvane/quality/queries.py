@@ -23,12 +23,12 @@ def missed_year_end_changes(
 
 def load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, what is lost at each step between archives and daily rows."""
-    return downloads.funnel(ARCHIVES.read_spread(spark, data_dir))
+    return downloads.funnel(ARCHIVES.read(spark, data_dir))
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each station's hour and measures carry the missing marker."""
-    return feeds.missing_values(RAW_LINES.read_spread(spark, data_dir))
+    return feeds.missing_values(RAW_LINES.read(spark, data_dir))
 
 
 def orphaned_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +43,12 @@ def snapshot_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late reports arrive, and thus how long daily rows keep changing."""
-    return feeds.arrival_delays(RAW_LINES.read_spread(spark, data_dir))
+    return feeds.arrival_delays(RAW_LINES.read(spark, data_dir))
 
 
 def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct stations and station-hours delivered up to each snapshot."""
-    return feeds.delivered_so_far(RAW_LINES.read_spread(spark, data_dir))
+    return feeds.delivered_so_far(RAW_LINES.read(spark, data_dir))
 
 
 def approx_heavy_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,24 +3,20 @@
 A data folder holds each of them as ``<name>.parquet``, either one file or a folder of files.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dayvane.schema import DAILY_COLUMNS, STAGING_COLUMNS, ddl
 
-# With more splits per core than this, other tasks fill the time that a long one takes.
-_SPLITS_PER_CORE = 4
-
 
 @dataclass(frozen=True)
 class Dataset:
-    """A dataset's name and columns, and the SQL expressions that :meth:`spread` deals it by."""
+    """A dataset's name and columns."""
 
     name: str
     columns: dict[str, str]
-    spread_by: tuple[str, ...]
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
@@ -37,9 +33,12 @@ class Dataset:
         """Rows of this shape that lie anywhere."""
         return spark.read.schema(ddl(self.columns)).parquet(path)
 
-    def read_spread(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The dataset of a data folder, for queries whose work per row is costly."""
-        return self.spread(self.read(spark, data_dir))
+    def read_files(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        """Just these files, with the columns that the names of their folders give."""
+        reader = spark.read.schema(ddl(self.columns))
+        if partitioned := re.match(rf"(.*)/(?:{'|'.join(self.columns)})=", paths[0]):
+            reader = reader.option("basePath", partitioned[1])
+        return reader.parquet(*(re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths))
 
     def stream(self, spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
         """Follow the files that land under ``path``, at most ``max_files`` to a batch."""
@@ -48,45 +47,20 @@ class Dataset:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.parquet(path)
 
-    def spread(self, scan: DataFrame) -> DataFrame:
-        """Ahead of costly work, deal out a scan in which one split holds two cores' share.
-
-        A large input has splits enough to even out, and is neither counted nor shuffled.
-        """
-        cores = scan.sparkSession.sparkContext.defaultParallelism
-        if _is_lopsided(scan, cores):
-            return scan.repartition(cores, *map(F.expr, self.spread_by))
-        return scan
-
-
-def _is_lopsided(scan: DataFrame, cores: int) -> bool:
-    n_splits = scan.rdd.getNumPartitions()
-    if 2 * n_splits <= cores:
-        return True
-    if n_splits > _SPLITS_PER_CORE * cores:
-        return False
-    # Splits are equal in bytes, not in rows: a file that repeats itself packs many times tighter.
-    splits = scan.groupBy(F.spark_partition_id()).count()
-    return bool(splits.select(F.max("count") * cores >= 2 * F.sum("count")).first()[0])
-
 
 OBJECT_LISTING = Dataset(
     "object_listing",
     {"object_key": "string", "last_modified": "timestamp", "size_bytes": "bigint"},
-    spread_by=("object_key",),
 )
 ARCHIVES = Dataset(
     "archives",
     {"object_key": "string", "last_modified": "timestamp", "content": "binary"},
-    spread_by=("object_key",),
 )
 RAW_LINES = Dataset(
     "raw_lines",
     {"file_name": "string", "snapshot_date": "date", "line_no": "bigint", "value": "string"},
-    spread_by=("file_name", "line_no div 256"),
-)
-COMBINED_LINES = Dataset(
-    "combined_lines", {"file_path": "string", "value": "string"}, spread_by=("value",)
 )
-OBSERVATIONS = Dataset("observations", STAGING_COLUMNS, spread_by=("station_id", "month", "day"))
-WEATHER = Dataset("weather", DAILY_COLUMNS, spread_by=("station_id", "date"))
+COMBINED_LINES = Dataset("combined_lines", {"file_path": "string", "value": "string"})
+OBSERVATIONS = Dataset("observations", STAGING_COLUMNS)
+WEATHER = Dataset("weather", DAILY_COLUMNS)
+LEGACY_WEATHER = Dataset("legacy_weather", DAILY_COLUMNS)

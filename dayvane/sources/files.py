@@ -2,7 +2,9 @@
 
 import errno
 import os
+import random
 import re
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
@@ -12,6 +14,7 @@ from pyarrow import NativeFile, fs
 # Hadoop's names for stores that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _RENAMES_FOLDERS = ("local", "hdfs", "abfs")
+_CLAIM_ATTEMPTS = 60
 
 
 def scheme_of(uri: str) -> str:
@@ -94,16 +97,20 @@ class OwnFolder:
     def publish_as(self, uri: str) -> bool:
         """Give the filled folder its final name, unless someone else took that name first.
 
-        Where folders can be renamed, exactly one of several contenders wins and readers see all
-        of its files or none. Plain object stores move file by file and allow one writer only.
+        Exactly one of several contenders wins. Where folders can be renamed, readers see all of
+        its files or none; plain object stores move file by file.
         """
         store, draft = locate(self.uri)
         final = locate(uri)[1]
         if list_names(uri):
             return False
         if store.type_name not in _RENAMES_FOLDERS:
-            for name in list_names(self.uri):
-                store.move(f"{draft}/{name}", f"{final}/{name}")
+            with _sole_claim(uri):
+                if list_names(uri):
+                    return False
+                store.create_dir(final)
+                for name in list_names(self.uri):
+                    store.move(f"{draft}/{name}", f"{final}/{name}")
             return True
         try:
             store.move(draft, final)
@@ -116,3 +123,25 @@ class OwnFolder:
             self.uri = f"{uri}/{self.name}"
             return False
         return True
+
+
+@contextmanager
+def _sole_claim(uri: str) -> Iterator[None]:
+    """Keep other writers from ``uri``, on any store whose listings show all finished writes.
+
+    A writer puts down a claim and goes on only if it then sees no other. Of two that overlap, at
+    least one sees the other's, withdraws its own and tries again after a random pause.
+    """
+    parent, _, name = uri.rpartition("/")
+    claims = f"{parent}/.claims/{name}"
+    for attempt in range(_CLAIM_ATTEMPTS):
+        claim = OwnFolder(claims, "claim")
+        try:
+            write_text(f"{claim.uri}/held", "")
+            if list_names(claims) == [claim.name]:
+                yield
+                return
+        finally:
+            claim.discard()
+        time.sleep(random.uniform(0, 0.05 * (attempt + 1)))
+    raise TimeoutError(f"another writer holds a claim in {claims}, or was killed and left it there")

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dayvane.functions import keys
+from dayvane.operators.lookup import Lookup
+from dayvane.operators.merging import upsert
 from dayvane.operators.parsing import check_archives
 from dayvane.plans.staging import staged
 from dayvane.schema import STAGING_COLUMNS
@@ -15,22 +17,18 @@ from dayvane.tables.commits import Load
 from dayvane.tables.quarantine import Quarantine
 from dayvane.tables.stored import StoredTable
 
-_LEDGER_COLUMNS = {
-    "object_key": "string",
-    "status": "string",
-    "n_staged": "bigint",
-    "n_quarantined": "bigint",
-}
+_COUNTS = {"status": "string", "n_staged": "bigint", "n_quarantined": "bigint"}
+_FILE_YEAR = "nvl(try_cast(left(right(source, 7), 4) AS int), 0)"
 
 
-def ledger(spark: SparkSession, target: str) -> StoredTable:
-    """One row per archive that arrived: 'stray', 'unsound' or 'staged', with its line counts."""
-    return StoredTable(spark, f"{target}/ledger", _LEDGER_COLUMNS)
+def ledger(spark: SparkSession, target: str) -> DataFrame:
+    """One row per key that arrived: 'stray', 'unsound' or 'staged', with its line counts."""
+    return _ledger_table(spark, target).read().selectExpr("source AS object_key", *_COUNTS)
 
 
-def staging(spark: SparkSession, target: str) -> StoredTable:
+def staged_lines(spark: SparkSession, target: str) -> DataFrame:
     """The good lines of all staged archives."""
-    return StoredTable(spark, f"{target}/staging", STAGING_COLUMNS)
+    return _staging_table(spark, target).read().select(*STAGING_COLUMNS)
 
 
 def follow_archives(
@@ -43,21 +41,51 @@ def follow_archives(
 ) -> StreamingQuery:
     """Stage the archives that arrive as Parquet rows in ``landing``.
 
+    Only the newest version of a key counts: one that is no newer than the ledger's is passed over,
+    and a newer one takes the place of its lines in the staging table and the quarantine.
+
     A batch is decoded once. The quarantine, the staging table and the ledger each take it only
     once, so a replay completes whichever of them a stop left out. The ledger comes last: what it
     counts is there.
     """
     quarantine = Quarantine(spark, target)
-    staging_table, ledger_table = staging(spark, target), ledger(spark, target)
+    staging, entries = _staging_table(spark, target), _ledger_table(spark, target)
 
     def load_batch(archives: DataFrame, load: Load) -> None:
-        blocks = unpack(ARCHIVES.spread(archives), prefix=prefix)
-        with staged(check_archives(blocks), quarantine, str(load), keep=["source"]) as stage:
-            staging_table.append(stage.passed, load)
-            ledger_table.append(_entries(stage.rows), load)
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        rows, run = archives.withColumns({"source": F.col("object_key"), "place": place}), str(load)
+        newer = _newer_versions(rows, entries.read())
+        chosen = newer.join_to(rows.drop("last_modified")).where("place = chosen_place")
+        checked = check_archives(unpack(chosen, prefix=prefix))
+        with staged(checked, quarantine, run, keep=["source"]) as stage:
+            quarantine.supersede(newer, run)
+            staging.remove(newer, F.col("run") == run, staging.partitions_of(newer.rows))
+            staging.append(stage.passed.withColumn("run", F.lit(run)), load)
+            with entries.draft(newer.join_to(_entries(stage.rows))) as batch:
+                entries.merge(batch, upsert(["source"]), load)
+
+    return runner.start(
+        "archives", ARCHIVES, landing, target, [staging, entries], load_batch, interval, max_files
+    )
+
+
+def _ledger_table(spark: SparkSession, target: str) -> StoredTable:
+    columns = {"source": "string", "last_modified": "timestamp"} | _COUNTS
+    return StoredTable(spark, f"{target}/ledger", columns)
+
+
+def _staging_table(spark: SparkSession, target: str) -> StoredTable:
+    columns = STAGING_COLUMNS | {"source": "string", "run": "string"}
+    return StoredTable(spark, f"{target}/staging", columns, _FILE_YEAR)
+
 
-    arrivals = ARCHIVES.stream(spark, landing, max_files)
-    return runner.start(arrivals, "archives", target, load_batch, interval)
+def _newer_versions(rows: DataFrame, entries: DataFrame) -> Lookup:
+    """For each key that the batch has something new for, which of its rows that is."""
+    newest = rows.groupBy("source").agg(F.expr("max(struct(last_modified, place)) AS version"))
+    compared = newest.join(entries.select("source", "last_modified"), "source", "left")
+    newer = compared.where("last_modified IS NULL OR version.last_modified > last_modified")
+    chosen = newer.selectExpr("source", "version.last_modified", "version.place AS chosen_place")
+    return Lookup(chosen, ["source"])
 
 
 def _entries(checked: DataFrame) -> DataFrame:
@@ -66,7 +94,7 @@ def _entries(checked: DataFrame) -> DataFrame:
         WHEN bool_or(line_no IS NULL AND fault IS NOT NULL) THEN 'unsound'
         ELSE 'staged'
     END AS status"""
-    return checked.groupBy(F.col("source").alias("object_key")).agg(
+    return checked.groupBy("source").agg(
         F.expr(status),
         F.expr("count(station_id) FILTER (WHERE fault IS NULL) AS n_staged"),
         F.expr("count(line_no) FILTER (WHERE fault IS NOT NULL) AS n_quarantined"),

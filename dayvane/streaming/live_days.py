@@ -3,22 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dayvane.operators.merging import upsert
-from dayvane.operators.summary import summarize
-from dayvane.schema import DAILY_COLUMNS, DAILY_KEY
+from dayvane.operators.merging import Rule
+from dayvane.operators.summary import TOTAL_COLUMNS, dated, day_totals, merge_totals, with_means
+from dayvane.schema import DAILY_COLUMNS, DAILY_KEY, MIN_RECORDS
 from dayvane.sources.datasets import OBSERVATIONS
-from dayvane.sources.scratch import temporary_copy
 from dayvane.streaming import runner
 from dayvane.tables.commits import Load
 from dayvane.tables.stored import StoredTable
 
+_ADD_UP = Rule(lambda stored, new: with_means(merge_totals(stored.unionByName(new))), DAILY_KEY)
 
-def live_table(spark: SparkSession, target: str) -> StoredTable:
-    """The daily summary of all reports so far, for stations of any id.
 
-    It changes with every batch, so it is kept by month: a batch rewrites only those it touches.
-    """
-    return StoredTable(spark, target, DAILY_COLUMNS, "year(date) * 100 + month(date)", DAILY_KEY)
+def live_days(spark: SparkSession, target: str) -> DataFrame:
+    """The daily summary of all reports so far, for stations of any id."""
+    return _table(spark, target).read().where(f"n_records >= {MIN_RECORDS}").select(*DAILY_COLUMNS)
 
 
 def follow_reports(
@@ -28,17 +26,21 @@ def follow_reports(
     interval: str | None = None,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Run the batch summary as a streaming aggregate, and upsert the days that each batch changes.
+    """Add each batch of reports to the stored rows of their days.
 
-    The state is one fixed-size row of counts, sums and extremes per station-day, never the
-    reports. It is kept for good, so it belongs in RocksDB, as ``build_session`` arranges.
+    A stored day keeps the counts and sums behind its means, also while it has too few reports to
+    be shown. So the stream itself has no state, however late a report may come.
     """
-    table = live_table(spark, target)
+    table = _table(spark, target)
+
+    def load_batch(reports: DataFrame, load: Load) -> None:
+        with table.draft(with_means(day_totals(dated(reports)))) as batch:
+            table.merge(batch, _ADD_UP, load)
+
+    return runner.start(
+        "live-days", OBSERVATIONS, landing, target, [table], load_batch, interval, max_files
+    )
 
-    def load_batch(changed_days: DataFrame, load: Load) -> None:
-        # Finding the ranges of a draft reads its rows twice; the state is to be updated once.
-        with temporary_copy(changed_days, "days") as days, table.draft(days) as batch:
-            table.merge(batch, upsert(), load)
 
-    days = summarize(OBSERVATIONS.stream(spark, landing, max_files))
-    return runner.start(days, "live-days", target, load_batch, interval)
+def _table(spark: SparkSession, target: str) -> StoredTable:
+    return StoredTable(spark, target, TOTAL_COLUMNS | DAILY_COLUMNS, "year(date)", DAILY_KEY)

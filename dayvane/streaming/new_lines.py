@@ -33,9 +33,10 @@ def follow_lines(
     table = feed(spark, target)
 
     def load_batch(lines: DataFrame, load: Load) -> None:
-        reports = parse_lines(RAW_LINES.spread(lines)).selectExpr(*STAGING_COLUMNS).distinct()
+        reports = parse_lines(lines).selectExpr(*STAGING_COLUMNS).distinct()
         with table.draft(reports, shuffle=False) as batch:
             table.merge(batch, add_missing(STAGING_COLUMNS), load)
 
-    arrivals = RAW_LINES.stream(spark, landing, max_files)
-    return runner.start(arrivals, "new-lines", target, load_batch, interval)
+    return runner.start(
+        "new-lines", RAW_LINES, landing, target, [table], load_batch, interval, max_files
+    )

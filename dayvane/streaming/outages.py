@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dayvane.functions.dates import hour_date, hour_number, hour_timestamp
+from dayvane.functions.dates import hour_number, hour_timestamp
 from dayvane.operators import series
+from dayvane.operators.lookup import Lookup
 from dayvane.operators.merging import Rule
 from dayvane.operators.summary import timed
 from dayvane.sources.datasets import OBSERVATIONS
@@ -20,6 +21,7 @@ from dayvane.tables.stored import StoredTable
 
 MAX_SILENT_HOURS = 24
 
+_END_YEAR = "year(date_from_unix_date(int(floor(unix_seconds(back_at) / 86400))))"
 _SPELL_COLUMNS = {"station_id": "string", "year": "int", "first": "bigint", "last": "bigint"}
 _OUTAGE_COLUMNS = {
     "station_id": "string",
@@ -31,7 +33,7 @@ _OUTAGE_COLUMNS = {
 
 def outage_table(spark: SparkSession, target: str) -> StoredTable:
     """One row per silence of more than 24 hours, by the year in which it ended."""
-    return StoredTable(spark, f"{target}/outages", _OUTAGE_COLUMNS, "end_year", ["station_id"])
+    return StoredTable(spark, f"{target}/outages", _OUTAGE_COLUMNS, _END_YEAR, ["station_id"])
 
 
 def follow_silences(
@@ -46,18 +48,23 @@ def follow_silences(
     outages = outage_table(spark, target)
 
     def load_batch(reports: DataFrame, load: Load) -> None:
-        with spells.draft(_unite(_active_days(reports))) as batch:
-            spells.merge(batch, Rule(lambda stored, new: _unite(stored.unionByName(new))), load)
-        if not batch.folders:
-            return
-        # A report cannot change an outage that ended before it.
+        with spells.draft(_unite(_active_days(timed(reports)))) as batch:
+            if not batch.folders:
+                return
+            reporting = spells.read_draft(batch).select("station_id").distinct()
+            stations = Lookup(reporting, ["station_id"])
+            rule = Rule(lambda stored, new: _unite(stored.unionByName(new)), ["station_id"])
+            spells.merge(batch, rule, load)
+        # A report changes no other station's outage, and none that ended before it.
         since = min(map(int, batch.folders))
         years = [year for year in spells.log.latest().partitions if int(year) >= since]
-        outages.replace(_outages(spells.read()).where(F.col("end_year") >= since), years)
+        found = _outages(stations.join_to(spells.read(), "left_semi"))
+        new = found.where(f"{_END_YEAR} >= {since}")
+        outages.rewrite(years, lambda old: stations.join_to(old, "left_anti").union(new), load)
 
-    arrivals = OBSERVATIONS.stream(spark, landing, max_files)
-    times = timed(arrivals).select("station_id", "year", "date", "hour")
-    return runner.start(times, "outages", target, load_batch, interval)
+    return runner.start(
+        "outages", OBSERVATIONS, landing, target, [spells, outages], load_batch, interval, max_files
+    )
 
 
 def _active_days(times: DataFrame) -> DataFrame:
@@ -78,5 +85,4 @@ def _outages(spells: DataFrame) -> DataFrame:
         hour_timestamp("before").alias("last_seen"),
         hour_timestamp("after").alias("back_at"),
         F.expr("after - before AS silent_hours"),
-        F.year(hour_date("after")).alias("end_year"),
     )

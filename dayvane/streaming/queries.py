@@ -22,14 +22,14 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after all archives have streamed through unpacking, checking and staging."""
     target = scratch_folder(spark, "archives")
     archives.follow_archives(spark, ARCHIVES.pattern(data_dir), target).awaitTermination()
-    return archives.ledger(spark, target).read()
+    return archives.ledger(spark, target)
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live daily rows after all reports have streamed in."""
     target = scratch_folder(spark, "live-days")
     live_days.follow_reports(spark, OBSERVATIONS.pattern(data_dir), target).awaitTermination()
-    return live_days.live_table(spark, target).read()
+    return live_days.live_days(spark, target)
 
 
 def stream_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,32 +1,76 @@
 """Starting a stream whose micro-batches are loaded into stored tables."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from dayvane.sources import files
+from dayvane.sources.datasets import Dataset
 from dayvane.sources.scratch import qualify
 from dayvane.tables.commits import Load
+from dayvane.tables.stored import StoredTable
+
+# A partition is compacted once batches have scattered it over more folders than this.
+MAX_FOLDERS = 16
 
 
 def start(
-    stream: DataFrame,
     name: str,
+    dataset: Dataset,
+    landing: str,
     target: str,
+    tables: Sequence[StoredTable],
     load_batch: Callable[[DataFrame, Load], None],
     interval: str | None = None,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Pass each micro-batch to ``load_batch``, with a name that stays the same if it is replayed.
 
+    The batch is a plain scan of the files that arrived, so each step reads only the columns that
+    it needs. It is done once the last of ``tables`` holds its load. The target notes the files of
+    every batch, so a stream that has lost its checkpoint skips those that are done, and no others.
+
     With an ``interval`` such as '5 minutes' the stream keeps running. Without one it takes what
     has landed so far and then stops, which suits a scheduler.
     """
+    spark = tables[-1].spark
+    target = qualify(spark, target)
+    checkpoint, notes = f"{target}/_checkpoints/{name}", f"{target}/_batches/{name}"
+    done_earlier: dict[str, set[tuple]] = {}
+
+    def run(arrived: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads(files.read_text(f"{checkpoint}/metadata"))["id"]
+        load = Load(f"{name}-{stream_id}", batch_id)
+        if load.name not in done_earlier:
+            done_earlier[load.name] = _files_done(notes, tables[-1], other_than=load.name)
+        pending = sorted(set(map(tuple, arrived.distinct().collect())) - done_earlier[load.name])
+        if pending and not tables[-1].log.latest().holds(load):
+            files.write_text(f"{notes}/{load.name}/{batch_id}", json.dumps(pending))
+            load_batch(dataset.read_files(spark, [unquote(path) for path, _ in pending]), load)
+            for table in tables:
+                table.compact(MAX_FOLDERS)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = f"{qualify(stream.sparkSession, target)}/_checkpoints/{name}"
     return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: load_batch(batch, Load(name, batch_id)))
+        dataset.stream(spark, landing, max_files)
+        .selectExpr("_metadata.file_path", "unix_millis(_metadata.file_modification_time)")
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(run)
         .trigger(**trigger)
         .start()
     )
+
+
+def _files_done(notes: str, table: StoredTable, other_than: str) -> set[tuple]:
+    """The path and time of each file that was loaded under another checkpoint."""
+    latest = table.log.latest()
+    return {
+        tuple(file)
+        for stream in set(files.list_names(notes)) - {other_than}
+        for batch in filter(str.isdigit, files.list_names(f"{notes}/{stream}"))
+        if latest.holds(Load(stream, int(batch)))
+        for file in json.loads(files.read_text(f"{notes}/{stream}/{batch}"))
+    }

@@ -1,15 +1,16 @@
 """The daily job as a stream: upsert the days of file copies as their snapshots land."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dayvane.operators import merging
 from dayvane.operators.copies import COPY_KEY
-from dayvane.operators.summary import daily_rows, merge_totals
+from dayvane.operators.lookup import Lookup
+from dayvane.operators.parsing import LINE_KEY
+from dayvane.operators.summary import daily_rows
 from dayvane.plans.snapshots import checked_copies
 from dayvane.plans.staging import staged_totals
-from dayvane.schema import DAILY_KEY
 from dayvane.sources.datasets import RAW_LINES
 from dayvane.streaming import runner
 from dayvane.tables.commits import Load
@@ -32,24 +33,26 @@ def follow_snapshots(
     table = DailyTable(spark, target).create()
 
     def load_batch(lines: DataFrame, load: Load) -> None:
-        checked = checked_copies(RAW_LINES.spread(lines)).withColumn("position", F.col("line_no"))
-        part, start = [*COPY_KEY, "landed_in"], F.min("position").alias("start")
-        with staged_totals(checked, table.quarantine, str(load), part, start) as stage:
-            days = merging.highest_ranking(_days_of_copies(stage.passed), *PRECEDENCE)
+        checked = checked_copies(_each_line_once(lines))
+        with staged_totals(checked, table.quarantine, str(load), COPY_KEY) as stage:
+            days = merging.highest_ranking(daily_rows(stage.passed, COPY_KEY), *PRECEDENCE)
             rule = merging.upsert_unless_older(*PRECEDENCE)
             table.merge(days.withColumn("loaded_by", F.lit("stream")), rule, load, few_years=True)
 
-    arrivals = RAW_LINES.stream(spark, landing)
-    marked = arrivals.selectExpr("*", "xxhash64(_metadata.file_path) AS landed_in")
-    return runner.start(marked, "snapshots", target, load_batch, interval)
+    tables = [table.store]
+    return runner.start("snapshots", RAW_LINES, landing, target, tables, load_batch, interval)
 
 
-def _days_of_copies(parts: DataFrame) -> DataFrame:
-    """Summarise each copy on its own, whether it spans landed files or was landed twice.
+def _each_line_once(lines: DataFrame) -> DataFrame:
+    """Take each line of a copy from one landed file, however often and in whatever cuts it came.
 
-    ``parts`` holds totals per landed file. Those of a repeated file are equal down to the line at
-    which they start, and count once; those of different parts of a copy add up.
+    Only the copies that lie in several files are shuffled for that.
     """
-    # One shuffle serves all three steps: a station-day has a row per copy, not per line.
-    together = parts.drop("landed_in").repartition(*DAILY_KEY)
-    return daily_rows(merge_totals(together.distinct(), COPY_KEY), COPY_KEY)
+    marked = lines.withColumn("file", F.xxhash64("_metadata.file_path"))
+    in_several = F.expr("min(file) < max(file) AS in_several")
+    scattered = Lookup(marked.groupBy(*COPY_KEY).agg(in_several).where("in_several"), COPY_KEY)
+    if not scattered.n_rows:
+        return lines
+    rank = F.rank().over(Window.partitionBy(*LINE_KEY).orderBy("file"))
+    once = scattered.join_to(marked, "left_semi").withColumn("rank", rank).where("rank = 1")
+    return scattered.join_to(lines, "left_anti").unionByName(once.select(*lines.columns))

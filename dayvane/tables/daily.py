@@ -16,7 +16,14 @@ from dayvane.tables.quarantine import Quarantine
 from dayvane.tables.stored import Draft, StoredTable
 
 # Where a row came from. These are stored with it, but shown only on request.
-LINEAGE_COLUMNS = {"loaded_by": "string", "snapshot_date": "date", "file_name": "string"}
+LINEAGE_COLUMNS = {
+    "loaded_by": "string",
+    "snapshot_date": "date",
+    "file_name": "string",
+    "source_year": "int",
+    "moved_from": "string",
+    "n_recovered": "bigint",
+}
 
 _EXAMPLES_IN_MESSAGE = 5
 
@@ -79,7 +86,7 @@ class DailyTable:
     ) -> None:
         """Upsert new rows, or apply another rule from :mod:`~dayvane.operators.merging`.
 
-        Only the years that the new rows fall in are read.
+        Only the years that the new rows fall in are read, and only files with their days rewritten.
         """
         with self.checked(rows, few_years) as batch:
             self.store.merge(batch, rule or merging.upsert(), load)
@@ -105,7 +112,7 @@ class DailyTable:
 
     def delete(self, rows: DataFrame) -> None:
         """Take these very rows out. A day that another load has changed meanwhile stays."""
-        years = [year for (year,) in rows.select(F.year("date")).distinct().collect()]
+        years = self.store.partitions_of(rows)
         self.store.rewrite(years, lambda stored: merging.unmatched(stored, rows, DAILY_COLUMNS))
 
     @contextmanager

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayvane.functions.tally import Tally
+from dayvane.operators.lookup import Lookup
 from dayvane.tables.stored import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -32,6 +33,7 @@ FAULTS = {
     "null_key": "the daily row has no station or no date",
     "repeated_key": "several daily rows have this station and date",
     "withdrawn": "the source no longer has enough reports for this stored day",
+    "displaced": "the daily row was filed under a corrupted id, and its station has that day",
 }
 
 
@@ -56,6 +58,10 @@ class Quarantine:
             logger.warning("%s set aside %s; see %s", run, counts, self._table.uri)
         return counts
 
+    def supersede(self, sources: Lookup, run: str) -> None:
+        """Forget what other runs set aside from the sources that ``run`` has loaded anew."""
+        self._table.remove(sources, unless=F.col("run") == run)
+
     def read(self, run: str | None = None) -> DataFrame:
         """All that one run set aside, or that all runs did."""
         return self._table.read(None if run is None else [run])

@@ -4,8 +4,9 @@ from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from dayvane.operators.lookup import Lookup
 from dayvane.operators.merging import Rule
 from dayvane.schema import ddl
 from dayvane.sources import files
@@ -66,6 +67,17 @@ class StoredTable:
         names = draft.folders if partitions is None else partitions
         return self._scan(draft.folders[name] for name in names)
 
+    def differences(self, older: Manifest, newer: Manifest) -> DataFrame:
+        """The rows that only one of two versions has. Files that both have are not read."""
+        names = newer.changed_since(older)
+        before, after = (self._files_of(names, version) for version in (older, newer))
+        counted = self._scan(before ^ after).groupBy(*self.columns).count()
+        return counted.where("count = 1").drop("count")
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that some rows belong in."""
+        return [str(name) for (name,) in rows.selectExpr(self._partition_by).distinct().collect()]
+
     @contextmanager
     def draft(self, rows: DataFrame, shuffle: bool = True) -> Iterator[Draft]:
         """Write ``rows`` out of sight. What is not committed within the block is removed again.
@@ -100,12 +112,16 @@ class StoredTable:
         replaced: Collection[str] = (),
         based_on: Manifest | None = None,
         load: Load | None = None,
+        spared: Collection[tuple[str, str]] = (),
     ) -> bool:
-        """Publish partitions of drafts in one step; see :meth:`CommitLog.commit`."""
+        """Publish partitions of drafts in one step; see :meth:`CommitLog.commit`.
+
+        ``spared`` are the folders and files of replaced partitions that stay.
+        """
         # Marked first: if the commit is interrupted its outcome is unknown and the files must stay.
         for name, draft in added:
             draft.committed.add(name)
-        folders = [(name, draft.folders[name]) for name, draft in added]
+        folders = [*spared, *((name, draft.folders[name]) for name, draft in added)]
         if self.log.commit(folders, replaced, based_on, load):
             return True
         for name, draft in added:
@@ -119,52 +135,78 @@ class StoredTable:
                 self.commit(batch.parts(), load=load)
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable | None = None, shuffle: bool = True
+        self,
+        rows: DataFrame,
+        partitions: Iterable | None = None,
+        shuffle: bool = True,
+        load: Load | None = None,
     ) -> None:
         """Put rows in the place of some partitions, or of the whole table."""
         named = None if partitions is None else set(map(str, partitions))
         with self.draft(rows, shuffle) as batch:
-            for seen in self.attempts():
+            for seen in self.attempts(load):
                 replaced = seen.partitions if named is None else named
-                if self.commit(batch.parts(), replaced, seen):
+                if self.commit(batch.parts(), replaced, seen, load):
                     return
 
     def merge(self, batch: Draft, rule: Rule, load: Load | None = None) -> None:
         """Bring a batch together with the stored partitions that it touches.
 
         Partitions that only the batch has are adopted as they were drafted, and those that it
-        lacks are not read. If another writer changes a touched partition first, the merge is done
-        again on top of that.
+        lacks are not read. Of the others, a rule with a key rewrites only the files that hold one
+        of the batch's keys, so a merge costs what it changes. If another writer changes a touched
+        partition first, the merge is done again on top of that.
         """
-        if not batch.folders:
+        if not batch.folders and not load:
             return
         for seen in self.attempts(load):
             shared = batch.folders.keys() & seen.partitions.keys()
-            if not shared:
+            affected, spared = self._affected(shared, seen, batch, rule.key)
+            if not affected:
                 done = self.commit(batch.parts(), (), seen, load)
             else:
-                adopted = batch.parts(without=() if rule.keeps_new else shared)
-                replaced = () if rule.keeps_stored else shared
-                rows = rule.write(self.read(shared, seen), self.read_draft(batch, shared))
-                with self.draft(rows, shuffle=len(shared) > _FEW_PARTITIONS) as merged:
-                    done = self.commit(merged.parts() + adopted, replaced, seen, load)
+                adopted = batch.parts(without=() if rule.keeps_new else affected)
+                replaced = () if rule.keeps_stored else affected
+                stored = self._scan(path for paths in affected.values() for path in paths)
+                rows = rule.write(stored, self.read_draft(batch, affected))
+                with self.draft(rows, shuffle=len(affected) > _FEW_PARTITIONS) as merged:
+                    done = self.commit(merged.parts() + adopted, replaced, seen, load, spared)
             if done:
                 return
 
-    def rewrite(self, partitions: Iterable, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self,
+        partitions: Iterable,
+        change: Callable[[DataFrame], DataFrame],
+        load: Load | None = None,
+    ) -> None:
         """Replace the rows of some partitions by what ``change`` makes of them."""
         names = set(map(str, partitions))
         if not names:
             return
-        for seen in self.attempts():
+        for seen in self.attempts(load):
             with self.draft(change(self.read(names, seen))) as changed:
-                if self.commit(changed.parts(), names, seen):
+                if self.commit(changed.parts(), names, seen, load):
                     return
 
-    def compact(self) -> None:
-        """Rewrite the partitions that loads have scattered over several folders."""
-        partitions = self.log.latest().partitions
-        self.rewrite((name for name in partitions if len(partitions[name]) > 1), lambda rows: rows)
+    def remove(self, keys: Lookup, unless: Column, within: Iterable | None = None) -> None:
+        """Take out the rows with these keys. Only partitions that hold any are rewritten."""
+
+        def others(rows: DataFrame) -> DataFrame:
+            return rows.where(unless).unionByName(keys.join_to(rows.where(~unless), "left_anti"))
+
+        if self.log.latest().partitions:
+            doomed = keys.join_to(self.read(within).where(~unless), "left_semi")
+            self.rewrite(self.partitions_of(doomed), others)
+
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite the partitions that loads have scattered over more folders than this."""
+        scattered = (
+            name
+            for name, paths in self.log.latest().partitions.items()
+            if len({path.partition("/part=")[0] for path in paths}) > max_folders
+        )
+        self.rewrite(scattered, lambda rows: rows)
 
     def attempts(self, load: Load | None = None) -> Iterator[Manifest]:
         """The latest version, afresh for each try at a commit, until the table holds ``load``.
@@ -175,14 +217,48 @@ class StoredTable:
             yield seen
 
     def superseded_folders(self) -> list[str]:
-        """Folders that only older versions use, to be expired once their readers are done."""
+        """Folders and files that only older versions use, to be expired once nobody reads those."""
         latest = self.log.latest()
+        older = (self.log.at(version).partitions for version in range(1, latest.version))
+        in_use, superseded = self._files_of(latest.partitions, latest), set()
+        for path in {path for listed in older for paths in listed.values() for path in paths}:
+            own = self._files_in(path)
+            superseded |= own - in_use if own & in_use else {path}
+        outermost = (path for path in superseded if path.rpartition("/")[0] not in superseded)
+        return sorted(f"{self.uri}/{path}" for path in outermost)
+
+    def _affected(
+        self, shared: set[str], seen: Manifest, batch: Draft, key: Collection[str]
+    ) -> tuple[dict[str, list[str]], list[tuple[str, str]]]:
+        """By partition, the paths that a merge has to rewrite; and what else those partitions hold.
+
+        Only the key columns are read to tell, and one row per affected file comes back.
+        """
+        if not (key and shared):
+            return {name: seen.partitions[name] for name in shared}, []
+        place = (f"string({self._partition_by}) AS part", "_metadata.file_name AS file")
+        stored = self.read(shared, seen).selectExpr(f"struct({', '.join(key)}) AS key", *place)
+        new = self.read_draft(batch, shared).selectExpr(f"struct({', '.join(key)}) AS key")
+        hit = set(stored.join(new, "key", "left_semi").drop("key").distinct().collect())
+
+        affected, spared = {name: [] for name, _ in hit}, []
+        for name in affected:
+            for path in seen.partitions[name]:
+                own = self._files_in(path)
+                changed = {file for file in own if (name, file.rpartition("/")[2]) in hit}
+                affected[name] += changed
+                spared += ((name, kept) for kept in sorted(own - changed if changed else [path]))
+        return affected, spared
 
-        def folders(manifest: Manifest) -> set[str]:
-            return {folder for listed in manifest.partitions.values() for folder in listed}
+    def _files_of(self, partitions: Iterable[str], at: Manifest) -> set[str]:
+        paths = (path for name in partitions for path in at.partitions.get(name, ()))
+        return set().union(*map(self._files_in, paths))
 
-        older = set().union(*(folders(self.log.at(n)) for n in range(1, latest.version)))
-        return sorted(f"{self.uri}/{folder}" for folder in older - folders(latest))
+    def _files_in(self, path: str) -> set[str]:
+        if path.endswith(".parquet"):
+            return {path}
+        names = files.list_names(f"{self.uri}/{path}")
+        return {f"{path}/{name}" for name in names if name.endswith(".parquet")}
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         uris = [f"{self.uri}/{folder}" for folder in folders]

@@ -203,6 +203,7 @@ _BUILDERS = [
     (datasets.COMBINED_LINES, _combined_lines),
     (datasets.OBSERVATIONS, _observations),
     (datasets.WEATHER, _weather),
+    (datasets.LEGACY_WEATHER, _weather),
 ]
 
 

@@ -14,12 +14,13 @@ from tests import awkward_data
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The time zone is deliberately far from UTC and has a quarter-hour offset: none may matter.
-    # A task gets a second attempt, as on a cluster.
+    # A task gets a second attempt, as on a cluster. Jobs this short gain nothing from deep JIT.
     session = build_session(
         "dayvane-tests",
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

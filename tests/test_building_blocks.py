@@ -6,7 +6,6 @@ from datetime import date, timedelta
 from itertools import pairwise
 
 import pytest
-from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from dayvane.operators import lookup, series
@@ -15,7 +14,7 @@ from dayvane.operators.lookup import Lookup
 from dayvane.operators.numbering import number_rows
 from dayvane.quality import duplicates
 from dayvane.quality.queries import duplicate_station_groups
-from dayvane.sources.datasets import RAW_LINES, WEATHER
+from dayvane.sources.datasets import WEATHER
 from tests.support import assert_same_rows, defined_rows, plan_of, settings, write_rows
 
 
@@ -58,21 +57,6 @@ def test_small_lookup_is_broadcast_without_shuffling_the_rows(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize(
-    ("splits_per_core", "hot", "shuffled"), [(1, True, True), (1, False, False), (5, True, False)]
-)
-def test_only_a_small_lopsided_scan_is_spread(spark, monkeypatch, splits_per_core, hot, shuffled):
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
-    lines = spark.range(800_000, numPartitions=8 * splits_per_core).selectExpr(
-        "'one file' AS file_name", "DATE '2024-01-15' AS snapshot_date", "id AS line_no"
-    )
-    scan = lines.where("line_no < 100000 OR line_no % 4 = 0") if hot else lines
-    spread = RAW_LINES.spread(scan)
-    assert (spread is not scan) == shuffled
-    sizes = [size for _, size in spread.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < sum(sizes) / 4
-
-
 def test_numbering_runs_on_across_tasks(spark):
     rows = spark.range(3000).selectExpr("if(id % 5 = 0, id % 3, 1) AS g", "xxhash64(id) AS v")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -166,3 +150,9 @@ def test_duplicate_groups_are_exact_among_crowds(spark, tmp_path, monkeypatch):
     expected = defined_rows("duplicate_station_groups", tmp_path).to_pylist()
     assert len({row["group_id"] for row in expected}) > 3
     assert_same_rows(duplicate_station_groups(spark, str(tmp_path)), expected)
+
+
+def test_tokens_that_everyone_has_make_no_family(spark):
+    units = [(f"unit-{n}", [100 + n // 3, 1, 2, 3, 4]) for n in range(30)]
+    crowds = spark.createDataFrame(units, "unit string, tokens array<bigint>")
+    assert duplicates.with_family(crowds, min_dates=5).select("family").distinct().count() == 10

@@ -1,10 +1,15 @@
 """The command line, from fetched objects to an exported table."""
 
+import os
+
 import pytest
 
 from dayvane import cli
+from dayvane.plans.ingest import staging_table
 from dayvane.sources.datasets import ARCHIVES
-from tests.support import archive, day_lines, write_rows
+from dayvane.tables.daily import DailyTable
+from dayvane.tables.quarantine import Quarantine
+from tests.support import OTHER_STATION, RECENT, STATION, archive, day_lines, packed, write_rows
 
 
 @pytest.fixture
@@ -51,16 +56,32 @@ def test_loading_through_text_files_and_snapshots(spark, run, tmp_path):
         "create-table --target ./weather",
         "mirror --archives ./archives.parquet --target ./work",
         "combine --source ./work/raw --target ./text --years 2001",
-        "ingest --source ./text --staging ./staging",
-        "append-staged --staging ./staging --target ./weather",
-        "upsert-monthly --staging ./staging --target ./weather --months ./months",
-        "land-snapshot --archives ./archives.parquet --snapshot-date 2024-01-15 --landing ./in",
+        "ingest --source ./text --staging ./staging --years 2001",
+        "append-staged --staging ./staging --target ./weather --keep-stage",
+        "land-rows --archives ./archives.parquet --snapshot-date 2024-01-15 --landing ./in",
         "follow-snapshots --landing ./in --target ./weather",
         "export --table ./weather --output ./plain",
     ):
         assert run(command) == 0
     assert run("append-staged --staging ./staging --target ./weather") == 1
     assert spark.read.parquet(str(tmp_path / "plain")).count() == 3
+    assert staging_table(spark, tmp_path / "staging").read().count() == 4
+    assert run("upsert-monthly --staging ./staging --target ./weather --months ./months") == 0
+    assert staging_table(spark, tmp_path / "staging").read().isEmpty()
+
+
+def test_plain_gzip_files_feed_the_snapshot_stream(spark, run, tmp_path):
+    (tmp_path / "store/2024").mkdir(parents=True)
+    for name, changed in {f"{STATION}-2024.gz": 14, f"{OTHER_STATION}-2024.gz": 9, "x": 14}.items():
+        path, at = tmp_path / "store/2024" / name, RECENT.replace(day=changed).timestamp()
+        path.write_bytes(packed(day_lines()))
+        os.utime(path, (at, at))
+    for _ in range(2):
+        assert run("land-snapshot --source ./store --run-time 2024-01-15T00:01 --landing ./in") == 0
+    assert run("follow-snapshots --landing ./in --target ./weather") == 0
+    (row,) = DailyTable(spark, tmp_path / "weather").read().collect()
+    assert (row.station_id, row.n_records) == (STATION, 4)
+    assert Quarantine(spark, tmp_path / "in").files().first()[1:] == ("2024/x", "stray")
 
 
 def test_showing_a_named_query(run, capsys):

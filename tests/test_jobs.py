@@ -69,7 +69,7 @@ def test_mirror_lands_bytes_and_times_and_reports_strays(spark, tmp_path):
     rows = [archive(b"one"), archive(b"", 1999), archive(b"x") | {"object_key": "../escape.gz"}]
     for _ in range(2):
         mirror = mirror_archives(frame(spark, ARCHIVES, rows), tmp_path)
-        landed = {path.name: path.read_bytes() for path in tmp_path.glob("raw/*/*")}
+        landed = {path.name: path.read_bytes() for path in tmp_path.glob("raw/[0-9]*/*")}
         assert landed == {f"{STATION}-2024.gz": b"one", f"{STATION}-1999.gz": b""}
         assert mirror.skipped.collect() == [("../escape.gz",)]
     mtime = (tmp_path / f"raw/2024/{STATION}-2024.gz").stat().st_mtime
@@ -97,8 +97,21 @@ def test_daily_job_takes_only_the_open_years_recent_files(spark, fetch, table):
         assert table.read().first().n_records == 4
 
 
-def test_daily_job_reports_what_it_sets_aside_once(spark, fetch, table, tmp_path):
-    source = fetch(archive([*day_lines(), "cut", line(day=32)]), *UNSOUND)
+def test_mirrored_files_count_by_their_time_at_the_source(spark, fetch, table, tmp_path):
+    fetch(archive(day_lines(air_temperature=2), station=OTHER_STATION), archive([], changed=CUTOFF))
+    fetch(archive(day_lines(air_temperature=1)), archive([], station="x" * 300))
+    source = fetch(archive(day_lines(), station="500000-00001", changed=CUTOFF))
+    for path in tmp_path.glob("raw/2024/*"):
+        path.touch()
+    load_recent_changes(spark, RUN_TIME, source, table.uri)
+    assert temperatures(table) == {(STATION, TENTH): 1, (OTHER_STATION, TENTH): 2}
+
+
+def test_daily_job_reports_what_it_sets_aside_once(spark, table, tmp_path):
+    source = tmp_path / "raw"
+    (source / "2024").mkdir(parents=True)
+    for row in (archive([*day_lines(), "cut", line(day=32)]), *UNSOUND):
+        (source / "2024" / Path(row["object_key"]).name).write_bytes(row["content"])
     (tmp_path / "raw/2024/notes.txt").write_text("not an archive")
     for _ in range(2):
         outcome = load_recent_changes(spark, RUN_TIME, source, table.uri)
@@ -322,17 +335,25 @@ def test_screening_counts_faults_per_snapshot(spark, tmp_path):
     assert sorted(counts.collect()) == expected
 
 
-def test_monthly_refresh_forgets_a_replaced_extreme(spark, table, tmp_path):
+def test_monthly_refresh_follows_its_own_and_other_jobs_changes(spark, table, tmp_path):
     old = [day(TENTH, air_temperature_max=900), day(date(2020, 3, 3), air_temperature_max=5)]
     months = monthly.monthly_table(spark, tmp_path / "months")
     monthly.build_months(table.restore(frame(spark, WEATHER, old)), months)
     untouched = months.read([2020]).inputFiles()
     new = frame(spark, WEATHER, [day(TENTH, air_temperature_max=9)])
     monthly.upsert_and_refresh(new, table, months)
-    rows = months.read().select("highest_temperature", "n_days", "refreshed").collect()
+    columns = ("highest_temperature", "n_days", "refreshed")
+    rows = monthly.read_months(months).select(*columns).collect()
     assert sorted(rows) == [(5, 1, False), (9, 1, True)]
     assert months.read([2020]).inputFiles() == untouched
 
+    table.merge(frame(spark, WEATHER, [day(date(2022, 6, 1), air_temperature_max=6)]))
+    table.delete(table.read(years=[2020]))
+    march = frame(spark, WEATHER, [day(date(2024, 3, 1), air_temperature_max=3)])
+    monthly.upsert_and_refresh(march, table, months)
+    rows = monthly.read_months(months).select(*columns).collect()
+    assert sorted(rows) == [(3, 1, True), (6, 1, False), (9, 1, False)]
+
 
 def test_dashboard_switches_all_datasets_at_once(spark, table, tmp_path, sample_dir):
     def refresh():

@@ -3,7 +3,6 @@
 import pytest
 
 from dayvane.operators import lookup
-from dayvane.sources.datasets import Dataset
 from tests.support import assert_same_rows, defined_rows, settings
 
 WITH_MEASURED_JOINS = [
@@ -29,7 +28,6 @@ def nothing_is_small(spark):
     with pytest.MonkeyPatch.context() as patch, settings(spark, BARE_SESSION):
         patch.setattr(lookup, "BROADCAST_BYTES", -1)
         patch.setattr(lookup, "ROWS_PER_SALT", 2)
-        patch.setattr(Dataset, "spread", lambda self, scan: scan)
         yield
 
 

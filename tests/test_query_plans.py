@@ -9,7 +9,7 @@ from dayvane.operators.listing import in_year_folders
 from dayvane.operators.parsing import check_archives, parse_lines
 from dayvane.operators.summary import summarize
 from dayvane.sources.archives import unpack
-from dayvane.sources.datasets import ARCHIVES, RAW_LINES, Dataset
+from dayvane.sources.datasets import ARCHIVES, RAW_LINES
 from tests.support import plan_of, settings
 
 # The JVM interprets any method with more bytes of code than this, instead of compiling it.
@@ -35,6 +35,7 @@ SHUFFLES = {
     "rolling_temperature": 1,
     "station_seasonal_model": 1,
     "sparse_days": 2,
+    "station_temperature_trends": 2,
     "append_conflicts": 2,
     "upsert_change_log": 2,
     "temperature_spikes": 2,
@@ -43,9 +44,8 @@ SHUFFLES = {
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(spark, monkeypatch):
-    """Plan as for inputs that have many splits and are too large to broadcast."""
-    monkeypatch.setattr(Dataset, "spread", lambda self, scan: scan)
+def as_if_large(spark):
+    """Plan as for inputs that are too large to broadcast."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -79,6 +79,26 @@ def test_download_lists_filter_in_the_scan(spark, sample_dir):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(object_key.*LessThan", of_years)
 
 
+@pytest.mark.parametrize("name", ["load_funnel", "extract_archive_lines", "stream_archive_ingest"])
+def test_archives_are_scanned_and_inflated_once(spark, awkward_dir, monkeypatch, name):
+    plans, kind = [], type(spark.range(0))
+    writer_of = kind.write.fget
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(kind, "write", property(recording))
+    plans.append(plan_of(QUERIES[name](spark, awkward_dir)))
+    assert len(re.findall("ReadSchema: .*content", "".join(plans))) == 1
+    assert len(re.findall(r"\) MapInArrow", "".join(plans))) == 1
+
+
+def test_revisions_shuffle_no_text(spark, sample_dir):
+    plan = plan_of(QUERIES["snapshot_revisions"](spark, sample_dir))
+    assert not re.search(r"\) Exchange\nInput.*value#", plan)
+
+
 def test_only_the_columns_in_use_are_read(spark, sample_dir):
     plan = plan_of(QUERIES["reporting_gaps"](spark, sample_dir))
     assert "ReadSchema: struct<station_id:string,date:date>" in plan

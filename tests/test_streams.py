@@ -1,13 +1,13 @@
 """Streams over many batches: order, batch boundaries, replays and restarts change nothing."""
 
 import random
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
 
 from dayvane.sources.datasets import ARCHIVES, OBSERVATIONS, RAW_LINES, WEATHER
-from dayvane.streaming import archives, live_days, new_lines, outages
+from dayvane.streaming import archives, live_days, new_lines, outages, runner
 from dayvane.streaming.queries import stream_archive_ingest
 from dayvane.streaming.snapshots import follow_snapshots
 from dayvane.tables.daily import DailyTable
@@ -15,6 +15,7 @@ from dayvane.tables.quarantine import Quarantine
 from tests.brute_force import grouped
 from tests.support import (
     STATION,
+    archive,
     assert_same_rows,
     copy_of,
     day_lines,
@@ -22,7 +23,6 @@ from tests.support import (
     read_rows,
     report,
     stopped_at_commit,
-    temperatures,
     write_rows,
 )
 
@@ -44,7 +44,10 @@ def dealt(units: list, n_hands: int = 3) -> list[list]:
 
 @pytest.fixture
 def deliver_with_stops(spark, landing, target):
-    """Land three deliveries. The second is cut off before its commit, the third just after."""
+    """Land three deliveries. The second is cut off before its commit, the third just after.
+
+    The checkpoint is lost after the first, which must neither be loaded again nor hide the others.
+    """
 
     def deliver(follow, dataset, deliveries, table=target):
         def run():
@@ -56,6 +59,8 @@ def deliver_with_stops(spark, landing, target):
                 with stopped_at_commit(table, after=number == 2):
                     run()
             run()
+            if not number:
+                Path(target, "_checkpoints").rename(Path(target, "_lost"))
         stored = set(Path(target).rglob("manifest.json"))
         run()
         assert set(Path(target).rglob("manifest.json")) == stored
@@ -86,6 +91,7 @@ def test_copies_may_come_late_twice_or_in_parts(spark, landing, target):
     land("head", 12, 20, slice(0, 3))
     land("tail", 12, 20, slice(3, 6))
     land("tail-again", 12, 20, slice(3, 6))
+    land("whole [1]", 12, 20)
     assert stored() == (12, 6, 20)
     land("late", 11, 10)
     land("whole-again", 12, 20)
@@ -98,17 +104,43 @@ def test_copies_may_come_late_twice_or_in_parts(spark, landing, target):
 def test_archive_stream(spark, awkward_dir, target, deliver_with_stops):
     deliveries = dealt(read_rows(ARCHIVES, awkward_dir))
     deliver_with_stops(archives.follow_archives, ARCHIVES, deliveries, f"{target}/staging")
-    ledger = archives.ledger(spark, target).read()
+    ledger = archives.ledger(spark, target)
     assert_same_rows(ledger, stream_archive_ingest(spark, awkward_dir))
-    held = archives.staging(spark, target).read().count(), Quarantine(spark, target).lines().count()
+    held = archives.staged_lines(spark, target).count(), Quarantine(spark, target).lines().count()
     assert held == ledger.selectExpr("sum(n_staged)", "sum(n_quarantined)").first()
 
 
+def test_only_the_newest_version_of_an_archive_counts(spark, landing, target):
+    def land(name, *versions):
+        # The cut lines are made up, to give each version something for the quarantine.
+        rows = [
+            archive(day_lines(n_hours=on) + ["cut"] * on, changed=datetime(2024, 1, on, tzinfo=UTC))
+            for on in versions
+        ]
+        write_rows(f"{landing}/{name}.parquet", ARCHIVES, rows)
+        archives.follow_archives(spark, landing, target).awaitTermination()
+        (entry,) = archives.ledger(spark, target).collect()
+        held = (archives.staged_lines(spark, target), Quarantine(spark, target).lines())
+        return {entry.n_staged, entry.n_quarantined, *(lines.count() for lines in held)}
+
+    assert land("first", 5, 6, 6) == land("again", 4, 6) == {6}
+    assert land("newer", 8) == {8}
+
+
+def test_a_stream_compacts_its_table(spark, landing, target, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_FOLDERS", 2)
+    for on in range(1, 4):
+        write_rows(f"{landing}/{on}.parquet", RAW_LINES, copy_of(day_lines(day=on), date.max))
+    new_lines.follow_lines(spark, landing, target, max_files=1).awaitTermination()
+    stored = new_lines.feed(spark, target).read()
+    assert (stored.count(), len(stored.inputFiles())) == (12, 1)
+
+
 def test_live_summary_stream(spark, awkward_dir, target, deliver_with_stops):
     deliveries = dealt(read_rows(OBSERVATIONS, awkward_dir))
     deliver_with_stops(live_days.follow_reports, OBSERVATIONS, deliveries)
     expected = defined_rows("daily_summary", awkward_dir).to_pylist()
-    assert_same_rows(live_days.live_table(spark, target).read(), expected)
+    assert_same_rows(live_days.live_days(spark, target), expected)
 
 
 def test_new_lines_stream(spark, awkward_dir, target, deliver_with_stops):
@@ -144,7 +176,6 @@ def test_late_reports_split_shorten_and_remove_an_outage(spark, landing, target)
 
 def test_a_running_stream_shows_a_day_once_it_has_four_reports(spark, landing, target):
     Path(landing).mkdir()
-    table = live_days.live_table(spark, target)
     stream = live_days.follow_reports(spark, landing, target, "100 milliseconds", max_files=1)
     try:
         for hour in range(5):
@@ -152,6 +183,7 @@ def test_a_running_stream_shows_a_day_once_it_has_four_reports(spark, landing, t
             write_rows(hidden, OBSERVATIONS, [report(hour, air_temperature=2 * hour)])
             hidden.rename(f"{landing}/{hour}.parquet")
             stream.processAllAvailable()
-            assert temperatures(table) == ({(STATION, date(2024, 1, 10)): hour} if hour > 2 else {})
+            shown = live_days.live_days(spark, target).select("station_id", "air_temperature_avg")
+            assert shown.collect() == ([(STATION, hour)] if hour > 2 else [])
     finally:
         stream.stop()

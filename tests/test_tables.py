@@ -15,6 +15,7 @@ from dayvane.operators import merging
 from dayvane.plans.deployment import migrate_rows
 from dayvane.plans.parallel import side_by_side
 from dayvane.schema import DAILY_COLUMNS
+from dayvane.sources import files
 from dayvane.sources.datasets import WEATHER
 from dayvane.tables.commits import CommitLog, Load
 from dayvane.tables.daily import DailyTable
@@ -62,6 +63,20 @@ def test_upsert_replaces_whole_rows_and_leaves_other_years_alone(table, days):
     assert table.read(years=[2022]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize("rule", [merging.upsert(), merging.upsert_unless_older("snapshot_date")])
+def test_an_upsert_rewrites_only_the_file_that_holds_its_day(spark, tmp_path, days, rule):
+    rows = days(*(day(NEW, f"100000-{n:05d}") for n in range(80)))
+    table = DailyTable(spark, tmp_path).restore(rows.repartition(8))
+    before = set(table.read().inputFiles())
+    table.merge(days(day(NEW, "100000-00007", air_temperature_avg=1)), rule)
+    (rewritten,) = before - set(table.read().inputFiles())
+    assert list(map(Path, table.store.superseded_folders())) == [Path(rewritten)]
+    assert list(temperatures(table).values()).count(None) == 79
+    table.merge(days(day(NEWER)), rule)
+    assert len(before & set(table.read().inputFiles())) == 7
+    assert len(temperatures(table)) == 81
+
+
 def test_an_empty_batch_changes_nothing(table, days):
     version = table.version()
     table.merge(days())
@@ -186,6 +201,11 @@ def test_racing_commits_all_arrive(tmp_path, pool):
     assert latest.version == len(set(latest.partitions["shared"])) == 200
 
 
+def test_racing_commits_all_arrive_on_a_store_that_cannot_rename_folders(tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_RENAMES_FOLDERS", ())
+    test_racing_commits_all_arrive(tmp_path, ThreadPoolExecutor)
+
+
 def test_compaction_keeps_the_rows_and_names_what_may_expire(table, days):
     table.insert(days(day(NEWER)))
     before, scattered = temperatures(table), table.read(years=[2024]).inputFiles()

@@ -18,21 +18,25 @@ from dayvane.llm.near_dedup import drop_near_duplicates
 from dayvane.llm.quality_classifier import keep_good_documents
 from dayvane.llm.queries import MIN_QUALITY, default_vocabulary, quality_model, read_table
 from dayvane.llm.secret_scan import redact_secrets
+from dayvane.llm.texts import use_small_batches
 from dayvane.sources.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier of the labelled documents rejects, which includes wordless texts."""
+    use_small_batches(spark)
     return keep_good_documents(docs, quality_model(docs, sf_dir), MIN_QUALITY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and one of each repeated row."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row whose own text has ten words in a row of a benchmark item, or a whole item."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), window=10)
 
 
@@ -43,6 +47,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_tokens`` for each row; a null text has no tokens."""
+    use_small_batches(spark)
     encoded = encode_documents(docs, default_vocabulary())
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 

@@ -30,7 +30,7 @@ from dayvane.llm.texts import Texts, chunks
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 _IDS_AT_ONCE = 1 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 

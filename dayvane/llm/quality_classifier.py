@@ -23,7 +23,7 @@ from dayvane.llm.texts import Texts, Words, chunks
 BUCKET_BITS = 18
 LONGEST_GRAM = 4
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -172,13 +172,18 @@ def _character_grams(words: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _bags(batches: Iterator[pa.RecordBatch], room: int) -> Iterator[tuple]:
-    """The buckets, shares and target of the examples, for as long as there is room."""
-    for chunk in chunks(batches, _CHUNK_BYTES):
-        if room > 0:
+    """The buckets, shares and target of the examples, for as long as there is room.
+
+    They lie in two large arrays, whose memory a reused worker gives back, unlike that of many.
+    """
+    all_buckets, all_shares, end = np.empty(room, np.int32), np.empty(room, np.float32), 0
+    for chunk in chunks(batches):
+        if end < room:
             for (buckets, shares), target in zip(Features(chunk["text"]).bags(), chunk["target"]):
-                room -= len(buckets)
-                if len(buckets) and room >= 0:
-                    yield buckets, shares, target.as_py()
+                start, end = end, end + len(buckets)
+                if start < end <= room:
+                    all_buckets[start:end], all_shares[start:end] = buckets, shares
+                    yield all_buckets[start:end], all_shares[start:end], target.as_py()
 
 
 def _descend(bags: list[tuple], training: Training) -> tuple[np.ndarray, np.ndarray]:

@@ -7,11 +7,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from dayvane.llm.arrays import bounds_of, mix, portions, ranges
 
+BATCH_BYTES = 8 << 20
 CHUNK_BYTES = 1 << 19
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 64
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
@@ -24,6 +27,15 @@ def byte_class(pattern: bytes) -> bytes:
 NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on hand Python ``BATCH_BYTES`` at a time, unless the session has chosen a size.
+
+    A batch is held several times over outside the heap, and Spark's default is eight times this.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

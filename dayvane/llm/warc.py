@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from dayvane.llm.packets import count_shards
 from dayvane.llm.seekable_zstd import FrameReader, FrameWriter
 from dayvane.operators.lookup import Lookup
 from dayvane.sources.files import locate, whole_file
@@ -34,6 +35,7 @@ BUNDLE_BYTES = 1 << 30
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BLANK_LINE = b"\r\n\r\n"
 _ROWS_AT_ONCE = 256
+_BYTES_PER_READER = 256 << 20
 _INDEX = pa.schema(
     {
         "record_id": pa.string(),
@@ -124,8 +126,11 @@ def read_records(entries: DataFrame, folder: str) -> DataFrame:
                     records = [_parse(content, entry) for entry in in_frame]
                     yield pa.RecordBatch.from_pylist(records, _RECORD)
 
-    places = entries.select("bundle", "frame", "offset", "length").repartition("bundle", "frame")
-    in_order = places.sortWithinPartitions("bundle", "frame")
+    # Spark would size the tasks by the index, which is tiny beside the records that it points to.
+    n_bytes = entries.select(F.sum("length")).first()[0] or 0
+    n_tasks = count_shards(entries.sparkSession, n_bytes, _BYTES_PER_READER)
+    places, frame = entries.select("bundle", "frame", "offset", "length"), ("bundle", "frame")
+    in_order = places.repartition(n_tasks, *frame).sortWithinPartitions(*frame)
     return in_order.mapInArrow(read, from_arrow_schema(_RECORD))
 
 

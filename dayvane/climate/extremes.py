@@ -20,19 +20,17 @@ KINDS = {
 
 def records(weather: DataFrame) -> DataFrame:
     """Each station's all-time extremes, with the first and last of the days that reached them."""
-    best_first = Window.partitionBy("station_id", "kind").orderBy(F.desc("score"))
-    return (
-        _contenders(weather, list(KINDS))
-        .withColumn("place", F.rank().over(best_first))
-        .where("place = 1")
-        .groupBy("station_id", "kind")
-        .agg(
-            F.max("value").alias("record_value"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count("*").alias("n_days"),
-        )
-    )
+    return overall_records(_days_as_records(weather))
+
+
+def yearly_records(weather: DataFrame) -> DataFrame:
+    """:func:`records` within each ``year``, with the ``score`` that ranks them."""
+    return _best(_days_as_records(weather), "year")
+
+
+def overall_records(parts: DataFrame) -> DataFrame:
+    """:func:`records` from those of periods that do not overlap, such as :func:`yearly_records`."""
+    return _best(parts).drop("score")
 
 
 def yearly_top(weather: DataFrame, places: int = 10) -> DataFrame:
@@ -47,6 +45,34 @@ def yearly_top(weather: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+def _days_as_records(weather: DataFrame) -> DataFrame:
+    return _contenders(weather, list(KINDS)).selectExpr(
+        "station_id",
+        "kind",
+        "score",
+        "year(date) AS year",
+        "value AS record_value",
+        "date AS first_date",
+        "date AS last_date",
+        "1L AS n_days",
+    )
+
+
+def _best(parts: DataFrame, *by: str) -> DataFrame:
+    best_first = Window.partitionBy("station_id", "kind", *by).orderBy(F.desc("score"))
+    return (
+        parts.withColumn("place", F.rank().over(best_first))
+        .where("place = 1")
+        .groupBy("station_id", "kind", *by, "score")
+        .agg(
+            F.max("record_value").alias("record_value"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.sum("n_days").alias("n_days"),
+        )
+    )
+
+
 def _contenders(weather: DataFrame, kinds: list[str]) -> DataFrame:
     rows = ", ".join(
         f"'{kind}', {column}, {sign}{column}"

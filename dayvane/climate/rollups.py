@@ -35,6 +35,16 @@ def latest_days(weather: DataFrame, today: date) -> DataFrame:
     )
 
 
+def closing_days(weather: DataFrame) -> DataFrame:
+    """Each station's last day of a ``year`` with a temperature, and its last without.
+
+    :func:`latest_days` gives the same for these as for all days.
+    """
+    kinds = (F.year("date").alias("year"), F.isnull("air_temperature_avg").alias("is_unknown"))
+    last = (F.max_by(name, "date").alias(name) for name in ("date", *_CONDITIONS))
+    return weather.groupBy("station_id", *kinds).agg(*last).drop("is_unknown")
+
+
 def network_days(weather: DataFrame) -> DataFrame:
     """One row per date for the whole network, each station counting equally."""
     return weather.groupBy("date").agg(
@@ -60,12 +70,17 @@ def station_periods(weather: DataFrame) -> DataFrame:
     The levels are rolled up from monthly sums and counts, so daily rows are not tripled, and a
     year's mean is still that of its days.
     """
+    return periods_of_months(month_sums(weather))
+
+
+def month_sums(weather: DataFrame) -> DataFrame:
+    """Sums, counts and extremes per station, ``year`` and ``month``."""
     parts = (
         F.expr(f"{how}(double({source})) AS {name}_{how}")
         for name, source in _MEANS.items()
         for how in ("sum", "count")
     )
-    months = weather.groupBy(
+    return weather.groupBy(
         "station_id", F.year("date").alias("year"), F.month("date").alias("month")
     ).agg(
         F.count("*").alias("n_days"),
@@ -73,6 +88,10 @@ def station_periods(weather: DataFrame) -> DataFrame:
         *parts,
         *_temperature_extremes(),
     )
+
+
+def periods_of_months(months: DataFrame) -> DataFrame:
+    """:func:`station_periods` from the rows of :func:`month_sums`."""
     periods = "array(format_string('%04d-%02d', year, month), format_string('%04d', year), 'all')"
     return (
         months.selectExpr("*", f"explode({periods}) AS period")

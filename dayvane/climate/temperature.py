@@ -7,6 +7,9 @@ from dayvane.functions.measures import is_plausible
 from dayvane.operators import series
 from dayvane.schema import DAILY_KEY
 
+# How far before its own day the longest rolling mean begins.
+DAYS_BACK = 29
+
 
 def anomalies(weather: DataFrame, min_days: int = 20) -> DataFrame:
     """Each day's departure from its station's normal for that calendar month.
@@ -43,7 +46,7 @@ def rolling_means(weather: DataFrame) -> DataFrame:
     """Means over the last 7 and 30 calendar days, and the change since the day before."""
 
     def trailing(order: WindowSpec) -> dict[str, Column]:
-        week, month = order.rangeBetween(-6, 0), order.rangeBetween(-29, 0)
+        week, month = order.rangeBetween(-6, 0), order.rangeBetween(-DAYS_BACK, 0)
         return {
             "mean_7d": F.avg("value").over(week),
             "mean_30d": F.avg("value").over(month),
@@ -54,23 +57,27 @@ def rolling_means(weather: DataFrame) -> DataFrame:
     days = weather.selectExpr(
         *DAILY_KEY, "unix_date(date) AS day_no", "double(air_temperature_avg) AS value"
     )
-    return series.with_nearby(days, "day_no", trailing, before=29).drop("day_no", "value")
+    return series.with_nearby(days, "day_no", trailing, before=DAYS_BACK).drop("day_no", "value")
 
 
 def frost_spells(weather: DataFrame, min_days: int = 3) -> DataFrame:
     """Unbroken runs of days whose minimum is below zero, each with its coldest day."""
-    frost_days = weather.where("air_temperature_min < 0").selectExpr(
-        "station_id", "unix_date(date) AS day_no", "struct(air_temperature_min, date) AS coldest"
-    )
-    spells = series.runs(frost_days, "day_no", max_step=1, min_rows=min_days, least=["coldest"])
-    return spells.selectExpr(
-        "station_id",
-        "date_from_unix_date(first) AS start_date",
-        "date_from_unix_date(last) AS end_date",
-        "int(n_rows) AS n_days",
-        "coldest.air_temperature_min AS lowest_temperature",
-        "coldest.date AS coldest_date",
-    )
+    days = _frost_days(weather)
+    return _as_spells(series.runs(days, "day_no", max_step=1, min_rows=min_days, least=["coldest"]))
+
+
+def yearly_frost(weather: DataFrame) -> DataFrame:
+    """The runs of frost days within each ``year``, however short."""
+    days = _frost_days(weather).selectExpr("*", "day_no AS first", "day_no AS last", "1 AS n_rows")
+    return _join_frost(days, "year")
+
+
+def spells_across_years(runs: DataFrame, min_days: int = 3) -> DataFrame:
+    """:func:`frost_spells` from the rows of :func:`yearly_frost`, joined up at each new year."""
+    at_edge = "year(date_from_unix_date(first - 1)) != year(date_from_unix_date(last + 1))"
+    pieces = runs.where(f"n_rows >= {min_days} OR {at_edge}")
+    whole = _join_frost(pieces.selectExpr("*", f"if({at_edge}, NULL, year) AS scope"), "scope")
+    return _as_spells(whole.where(f"n_rows >= {min_days}"))
 
 
 def trends(weather: DataFrame, min_days: int = 10) -> DataFrame:
@@ -103,3 +110,28 @@ def trends(weather: DataFrame, min_days: int = 10) -> DataFrame:
         F.expr("count_if(rise < 0) AS n_falling"),
         F.expr("median(double(rise) / (n * end_n * (end_year - year))) AS trend"),
     )
+
+
+def _frost_days(weather: DataFrame) -> DataFrame:
+    return weather.where("air_temperature_min < 0").selectExpr(
+        "station_id",
+        "year(date) AS year",
+        "unix_date(date) AS day_no",
+        "struct(air_temperature_min, date) AS coldest",
+    )
+
+
+def _join_frost(runs: DataFrame, scope: str) -> DataFrame:
+    totals = [F.sum("n_rows").alias("n_rows"), F.min("coldest").alias("coldest")]
+    return series.join_spans(runs, scope, max_step=1, totals=totals)
+
+
+def _as_spells(runs: DataFrame) -> DataFrame:
+    return runs.selectExpr(
+        "station_id",
+        "date_from_unix_date(first) AS start_date",
+        "date_from_unix_date(last) AS end_date",
+        "int(n_rows) AS n_days",
+        "coldest.air_temperature_min AS lowest_temperature",
+        "coldest.date AS coldest_date",
+    )

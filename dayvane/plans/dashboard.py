@@ -1,6 +1,14 @@
-"""The datasets behind the dashboard, refreshed together after a load."""
+"""The datasets behind the dashboard, refreshed together after a load.
 
-from collections.abc import Callable
+A refresh costs about what the load changed. What depends on one year alone is stored by year, and
+only the changed years are derived again. What spans a station's whole record is put together from
+small yearly digests. Anomalies move with their normals, so they are stored by calendar month.
+"""
+
+import hashlib
+import json
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
@@ -10,21 +18,27 @@ from pyspark.sql import functions as F
 from dayvane.climate import extremes, rollups, temperature
 from dayvane.plans.parallel import side_by_side
 from dayvane.quality import coverage
-from dayvane.sources.files import OwnFolder
+from dayvane.sources.files import OwnFolder, list_names
+from dayvane.sources.scratch import qualify
+from dayvane.tables.commits import Manifest
 from dayvane.tables.daily import DailyTable
 from dayvane.tables.stored import StoredTable
 
+Derivation = Callable[[DataFrame], DataFrame]
+
 _CATALOG = {
     "dataset": "string",
     "n_rows": "bigint",
     "as_of": "date",
     "table_version": "int",
-    "location": "string",
+    "locations": "array<string>",
+    "columns": "string",
+    "year_stamps": "string",
 }
 
 
-def datasets(today: date) -> dict[str, Callable[[DataFrame], DataFrame]]:
-    """Every dataset's name, with the function that derives it from the daily rows."""
+def datasets(today: date) -> dict[str, Derivation]:
+    """Every dataset's name, with the function that derives it from all daily rows at once."""
     return {
         "latest_conditions": partial(rollups.latest_days, today=today),
         "network_daily_overview": rollups.network_days,
@@ -39,39 +53,144 @@ def datasets(today: date) -> dict[str, Callable[[DataFrame], DataFrame]]:
 
 
 def refresh(spark: SparkSession, table: str, target: str, today: date) -> DataFrame:
-    """Derive all datasets from one version of the daily table, and return their catalog.
+    """Bring all datasets up to one version of the daily table, and return their catalog.
 
-    They are written side by side to a new folder, and the catalog is then switched in one step,
-    so charts never mix two loads. If neither the table nor the day has changed, nothing is done.
+    What has changed is written to a new folder, and the catalog is then switched in one step, so
+    charts never mix two loads. If neither the table nor the day has changed, nothing is done.
     """
-    daily = DailyTable(spark, table)
-    version = daily.version()
-    catalog = StoredTable(spark, target, _CATALOG)
-    current = (F.col("table_version") == version) & (F.col("as_of") == today)
-    if not catalog.read().where(current).isEmpty():
-        return catalog.read()
-
-    weather = daily.read(version=version)
-    folder = OwnFolder(f"{catalog.uri}/datasets", "refresh")
-
-    def write(name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        rows, location = derive(weather), f"{folder.uri}/{name}"
-        rows.write.parquet(location)
-        entry = (F.lit(name), F.count("*"), F.lit(today), F.lit(version), F.lit(location))
-        return spark.read.schema(rows.schema).parquet(location).select(*entry).toDF(*_CATALOG)
-
-    try:
-        entries = side_by_side(spark, *(partial(write, *each) for each in datasets(today).items()))
-    except Exception:
-        folder.discard()
-        raise
-    catalog.replace(reduce(DataFrame.unionByName, entries))
-    return catalog.read()
+    daily, catalog = DailyTable(spark, table), _catalog(spark, target)
+    manifest, entries = daily.store.log.latest(), catalog.read().collect()
+    stamps = _year_stamps(manifest)
+    shown = json.loads(entries[0].year_stamps) if entries else {}
+    years = {int(year) for year, _ in stamps.items() ^ shown.items()}
+
+    if years or {(row.as_of, row.table_version) for row in entries} != {(today, manifest.version)}:
+        earlier = {row.dataset: _Parts(row.columns, row.locations) for row in entries}
+        folder = OwnFolder(f"{qualify(spark, target)}/datasets", "refresh")
+        try:
+            stored = _Refresh(daily, manifest.version, years, earlier, folder.uri).run(today)
+        except Exception:
+            folder.discard()
+            raise
+
+        def entry(name: str, parts: _Parts) -> DataFrame:
+            facts = (today, manifest.version, parts.locations, parts.columns, json.dumps(stamps))
+            counted = parts.read(spark).select(F.lit(name), F.count("*"), *map(F.lit, facts))
+            return counted.toDF(*_CATALOG)
+
+        listed = reduce(DataFrame.union, (entry(*each) for each in stored.items()))
+        catalog.replace(listed.coalesce(1))
+    charted = catalog.read().where(F.col("dataset").isin(*datasets(today)))
+    return charted.drop("columns", "year_stamps")
 
 
 def read_dataset(spark: SparkSession, target: str, name: str) -> DataFrame:
     """One dataset as of the latest refresh."""
-    entry = StoredTable(spark, target, _CATALOG).read().where(F.col("dataset") == name).first()
+    entry = _catalog(spark, target).read().where(F.col("dataset") == name).first()
     if entry is None:
         raise KeyError(f"no dataset {name!r} at {target}")
-    return spark.read.parquet(entry.location)
+    return _Parts(entry.columns, entry.locations).read(spark)
+
+
+@dataclass(frozen=True)
+class _Parts:
+    """Stored rows, in Parquet folders whose names end in the number of their part."""
+
+    columns: str
+    locations: list[str]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.columns).parquet(*self.locations)
+
+    def other_than(self, parts: Collection[int]) -> list[str]:
+        return [uri for uri in self.locations if int(uri.rpartition("=")[2]) not in parts]
+
+
+@dataclass(frozen=True)
+class _Refresh:
+    """Writes to ``folder`` what ``earlier`` lacks of a table whose ``years`` have changed."""
+
+    daily: DailyTable
+    version: int
+    years: set[int]
+    earlier: dict[str, _Parts]
+    folder: str
+
+    def run(self, today: date) -> dict[str, _Parts]:
+        """Where every dataset and digest lies afterwards."""
+        yearly = self._together(
+            self._by_year,
+            network_daily_overview=(rollups.network_days, "year(date)"),
+            station_coverage=(coverage.yearly_coverage, "year"),
+            yearly_top_extremes=(extremes.yearly_top, "year"),
+            rolling_temperature=(temperature.rolling_means, "year(date)", temperature.DAYS_BACK),
+            closing_days=(rollups.closing_days, "year"),
+            month_sums=(rollups.month_sums, "year"),
+            yearly_records=(extremes.yearly_records, "year"),
+            yearly_frost=(temperature.yearly_frost, "year"),
+            checksums=(_temperature_checksums, "year"),
+        )
+        latest_days = partial(rollups.latest_days, today=today)
+        overall = self._together(
+            self._from_digest,
+            latest_conditions=(latest_days, yearly["closing_days"]),
+            station_period_rollup=(rollups.periods_of_months, yearly["month_sums"]),
+            station_records=(extremes.overall_records, yearly["yearly_records"]),
+            frost_spells=(temperature.spells_across_years, yearly["yearly_frost"]),
+        )
+        anomalies = self._anomalies("temperature_anomalies", yearly["checksums"])
+        return yearly | overall | {"temperature_anomalies": anomalies}
+
+    @property
+    def _spark(self) -> SparkSession:
+        return self.daily.store.spark
+
+    def _together(self, write: Callable[..., _Parts], **arguments: tuple) -> dict[str, _Parts]:
+        jobs = (partial(write, name, *own) for name, own in arguments.items())
+        return dict(zip(arguments, side_by_side(self._spark, *jobs)))
+
+    def _by_year(self, name: str, derive: Derivation, year: str, days_back: int = 0) -> _Parts:
+        """Rows that look ``days_back`` need the end of the year before, and change with it."""
+        steps = (0, 1) if days_back else (0,)
+        stale = {changed + step for changed in self.years for step in steps}
+        needed = {redone - step for redone in stale for step in steps}
+        in_reach = F.year("date").isin(stale) | F.year(F.date_add("date", days_back)).isin(stale)
+        days = self.daily.read(years=needed, version=self.version).where(in_reach)
+        return self._write(name, derive(days), year, stale)
+
+    def _from_digest(self, name: str, derive: Derivation, digest: _Parts) -> _Parts:
+        return self._write(name, derive(digest.read(self._spark)), "0", {0})
+
+    def _anomalies(self, name: str, checksums: _Parts) -> _Parts:
+        before = self.earlier["checksums"].read(self._spark).collect() if self.earlier else ()
+        stale = {row.month for row in set(before) ^ set(checksums.read(self._spark).collect())}
+        days = self.daily.read(version=self.version).where(F.month("date").isin(stale))
+        return self._write(name, temperature.anomalies(days), "month(date)", stale)
+
+    def _write(self, name: str, rows: DataFrame, part: str, stale: set[int]) -> _Parts:
+        """Replace the ``stale`` parts by those of ``rows``, which the SQL ``part`` numbers."""
+        locations = self.earlier[name].other_than(stale) if self.earlier else []
+        if stale:
+            uri = f"{self.folder}/{name}"
+            numbered = rows.withColumn("part", F.expr(part)).where(F.col("part").isin(stale))
+            numbered.write.partitionBy("part").parquet(uri)
+            locations += (f"{uri}/{new}" for new in list_names(uri) if new.startswith("part="))
+        return _Parts(rows.schema.toDDL(), sorted(locations))
+
+
+def _catalog(spark: SparkSession, target: str) -> StoredTable:
+    return StoredTable(spark, f"{target}/catalog", _CATALOG)
+
+
+def _year_stamps(manifest: Manifest) -> dict[str, str]:
+    """No two writes share a folder, so a year with the same stamp has the same rows."""
+    return {
+        year: hashlib.sha256(json.dumps(sorted(paths)).encode()).hexdigest()
+        for year, paths in manifest.partitions.items()
+    }
+
+
+def _temperature_checksums(weather: DataFrame) -> DataFrame:
+    """One row per year and month, which changes whenever one of its daily means does."""
+    months = weather.groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
+    return months.agg(F.expr("bit_xor(xxhash64(station_id, date, air_temperature_avg)) AS bits"))

@@ -366,12 +366,39 @@ def test_dashboard_switches_all_datasets_at_once(spark, table, tmp_path, sample_
 
     before = table.restore(WEATHER.read(spark, sample_dir)).read()
     catalog = refresh()
-    assert all(spark.read.parquet(row.location).count() == row.n_rows > 0 for row in catalog)
+    assert all(spark.read.parquet(*row.locations).count() == row.n_rows > 0 for row in catalog)
     assert refresh() == catalog
 
     table.merge(frame(spark, WEATHER, [day(TENTH, air_temperature_max=99999)]))
-    with stopped_at_commit(tmp_path / "charts"):
+    with stopped_at_commit(tmp_path / "charts" / "catalog"):
         refresh()
     assert_shows(before)
     refresh()
     assert_shows(table.read())
+
+
+def test_dashboard_rewrites_only_what_a_load_changed(spark, table, tmp_path):
+    def frosty(when: date, low: int = -10):
+        return day(when, air_temperature_avg=when.day - low, air_temperature_min=low)
+
+    def refresh() -> dict[str, set[str]]:
+        catalog = dashboard.refresh(spark, table.uri, tmp_path / "charts", TENTH).collect()
+        return {row.dataset: set(row.locations) for row in catalog}
+
+    def rewritten(name: str) -> set[int]:
+        return {int(uri.rpartition("=")[2]) for uri in after[name] - before[name]}
+
+    winter = [date(2022, 11, 1) + timedelta(days) for days in range(120)]
+    stray, summer = date(2019, 12, 5), date(2020, 7, 1)
+    table.merge(frame(spark, WEATHER, [frosty(when) for when in (stray, summer, *winter)]))
+    before = refresh()
+    table.merge(frame(spark, WEATHER, [frosty(date(2022, 12, 30), low=-300)]))
+    table.delete(table.read(years=[stray.year]))
+    after = refresh()
+
+    assert rewritten("network_daily_overview") == rewritten("station_coverage") == {2022}
+    assert rewritten("rolling_temperature") == {2020, 2022, 2023}
+    assert rewritten("temperature_anomalies") == {12}
+    for name, derive in dashboard.datasets(TENTH).items():
+        shown = dashboard.read_dataset(spark, tmp_path / "charts", name)
+        assert_same_rows(shown, derive(table.read()))

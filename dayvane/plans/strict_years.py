@@ -1,8 +1,8 @@
 """Yearly loads that tolerate nothing: a year is appended whole or refused with a reason.
 
 The outcome is that of running the years one after another in ascending order. The archives are
-nevertheless read once and summarised together; only the verdicts, one row per year, are settled
-in order.
+nevertheless read once, into day totals that also count the flaws, so good lines are never written
+out. Only the verdicts, one row per year, are settled in order.
 """
 
 from collections.abc import Collection
@@ -11,18 +11,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dayvane.functions.dates import has_impossible_date, real_date
+from dayvane.functions.dates import has_impossible_date
 from dayvane.functions.measures import id_fits
-from dayvane.functions.tally import Tally
 from dayvane.operators.parsing import check_archives
-from dayvane.operators.summary import daily_rows, day_totals
+from dayvane.operators.summary import daily_rows
 from dayvane.plans.backfill import run_name
-from dayvane.plans.staging import file_year, lineage, staged
-from dayvane.schema import DAILY_KEY, HISTORICAL_ID_LENGTH
-from dayvane.sources.scratch import temporary_copy
+from dayvane.plans.staging import file_year, lineage, staged_totals
+from dayvane.schema import DAILY_KEY, HISTORICAL_ID_LENGTH, MIN_RECORDS
 from dayvane.sources.year_folders import ArchiveFiles
 from dayvane.tables.daily import DailyTable
 
+_LINE_COUNTS = ("n_archives", "n_lines", "bad_line", "bad_date")
 _OUTCOME = pa.struct(
     {
         "year": pa.int32(),
@@ -47,37 +46,48 @@ def append_years_strictly(
     """
     table = DailyTable(spark, target).create()
     found = ArchiveFiles.find(spark, source, years)
-    checked = check_archives(found.blocks(), HISTORICAL_ID_LENGTH)
-    run = run_name("strict", years)
-    with staged(checked, table.quarantine, run, keep=["source", "line_no"]) as stage:
-        lines = stage.rows.withColumn("file_year", file_year())
-        line_facts = {row.file_year: row for row in _line_facts(lines).collect()}
-        readable = [year for year, row in line_facts.items() if not (row.bad_line or row.bad_date)]
-        reports = lines.where(F.col("file_year").isin(readable) & F.col("line_no").isNotNull())
-        totals = day_totals(reports.withColumn("date", real_date()), ["file_year"])
-
-        span = Tally(first="min(year(date))", last="max(year(date))")
-        with temporary_copy(span.over(daily_rows(totals, ["file_year"])), "days") as days:
-            stored = table.read(years=range(span["first"], span["last"] + 1))
-            of_days = {row.file_year: row for row in day_facts(days, stored).collect()}
-            outcomes = _settle(years, line_facts, of_days)
-            loaded = [year for year, status, *_ in outcomes if status == "loaded"]
-            accepted = days.where(F.col("file_year").isin(loaded))
-            table.insert(accepted.withColumns(lineage("historical", found.as_of)))
+    lines = _flagged(check_archives(found.blocks(), HISTORICAL_ID_LENGTH))
+    run, counts = run_name("strict", years), [F.count_if(name).alias(name) for name in _LINE_COUNTS]
+    with staged_totals(lines, table.quarantine, run, ["file_year"], *counts) as stage:
+        line_facts = {row.file_year: row for row in _line_facts(stage.rows).collect()}
+        readable = [row for row in line_facts.values() if not (row.bad_line or row.bad_date)]
+        totals = stage.rows.where(F.col("file_year").isin([row.file_year for row in readable]))
+        stored = table.read(years={year for row in readable for year in row.dated_in})
+        of_days = {row.file_year: row for row in day_facts(_full_days(totals), stored).collect()}
+
+        outcomes = _settle(years, line_facts, of_days)
+        loaded = [year for year, status, *_ in outcomes if status == "loaded"]
+        accepted = daily_rows(stage.passed.where(F.col("file_year").isin(loaded)))
+        table.insert(accepted.withColumns(lineage("historical", found.as_of)))
     return spark.createDataFrame(pa.Table.from_struct_array(pa.array(outcomes, _OUTCOME)))
 
 
-def _line_facts(lines: DataFrame) -> DataFrame:
+def _flagged(checked: DataFrame) -> DataFrame:
+    """Each line with its ``file_year`` and whether it adds to each of the ``_LINE_COUNTS``."""
     untyped = f"""line_no IS NOT NULL AND (fault IN ('fields', 'integer') OR station_id IS NULL
         OR length(station_id) > {HISTORICAL_ID_LENGTH})"""
-    return lines.groupBy("file_year").agg(
-        F.expr("count_if(nvl(line_no = 1, fault IS NULL)) AS n_archives"),
-        F.count("line_no").alias("n_lines"),
-        F.bool_or(F.expr(untyped)).alias("bad_line"),
-        F.bool_or(has_impossible_date()).alias("bad_date"),
+    return checked.withColumns(
+        {
+            "file_year": file_year(),
+            "n_archives": F.expr("nvl(line_no = 1, fault IS NULL)"),
+            "n_lines": F.isnotnull("line_no"),
+            "bad_line": F.expr(untyped),
+            "bad_date": has_impossible_date(),
+        }
     )
 
 
+def _line_facts(totals: DataFrame) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in _LINE_COUNTS)
+    return totals.groupBy("file_year").agg(*counts, F.collect_set(F.year("date")).alias("dated_in"))
+
+
+def _full_days(totals: DataFrame) -> DataFrame:
+    """The days with enough reports, also of refused lines, each of which is staged on its own."""
+    days = totals.groupBy(*DAILY_KEY, "file_year").agg(F.sum("n_records").alias("n_records"))
+    return days.where(F.col("n_records") >= MIN_RECORDS)
+
+
 def day_facts(days: DataFrame, stored: DataFrame) -> DataFrame:
     """Per file year: its days, their flaws, and the file years that share a day with it."""
     sharing = F.collect_set("file_year").over(Window.partitionBy(*DAILY_KEY))

@@ -60,7 +60,9 @@ def follow_silences(
         years = [year for year in spells.log.latest().partitions if int(year) >= since]
         found = _outages(stations.join_to(spells.read(), "left_semi"))
         new = found.where(f"{_END_YEAR} >= {since}")
-        outages.rewrite(years, lambda old: stations.join_to(old, "left_anti").union(new), load)
+        outages.rewrite(
+            years, lambda old: stations.join_to(old, "left_anti").union(new), load, holding=stations
+        )
 
     return runner.start(
         "outages", OBSERVATIONS, landing, target, [spells, outages], load_batch, interval, max_files

@@ -161,7 +161,8 @@ class StoredTable:
             return
         for seen in self.attempts(load):
             shared = batch.folders.keys() & seen.partitions.keys()
-            affected, spared = self._affected(shared, seen, batch, rule.key)
+            new = self.read_draft(batch, shared)
+            affected, spared = self._affected(shared, seen, new, rule.key)
             if not affected:
                 done = self.commit(batch.parts(), (), seen, load)
             else:
@@ -179,14 +180,23 @@ class StoredTable:
         partitions: Iterable,
         change: Callable[[DataFrame], DataFrame],
         load: Load | None = None,
+        holding: Lookup | None = None,
     ) -> None:
-        """Replace the rows of some partitions by what ``change`` makes of them."""
+        """Replace the rows of some partitions by what ``change`` makes of them.
+
+        With ``holding``, that is done only to the files that hold one of these keys.
+        """
         names = set(map(str, partitions))
         if not names:
             return
         for seen in self.attempts(load):
-            with self.draft(change(self.read(names, seen))) as changed:
-                if self.commit(changed.parts(), names, seen, load):
+            affected, spared = {name: seen.partitions.get(name, []) for name in names}, []
+            if holding:
+                shared = names & seen.partitions.keys()
+                affected, spared = self._affected(shared, seen, holding.rows, holding.key)
+            stored = self._scan(path for paths in affected.values() for path in paths)
+            with self.draft(change(stored)) as changed:
+                if self.commit(changed.parts(), affected, seen, load, spared):
                     return
 
     def remove(self, keys: Lookup, unless: Column, within: Iterable | None = None) -> None:
@@ -228,7 +238,7 @@ class StoredTable:
         return sorted(f"{self.uri}/{path}" for path in outermost)
 
     def _affected(
-        self, shared: set[str], seen: Manifest, batch: Draft, key: Collection[str]
+        self, shared: set[str], seen: Manifest, new: DataFrame, key: Collection[str]
     ) -> tuple[dict[str, list[str]], list[tuple[str, str]]]:
         """By partition, the paths that a merge has to rewrite; and what else those partitions hold.
 
@@ -238,8 +248,8 @@ class StoredTable:
             return {name: seen.partitions[name] for name in shared}, []
         place = (f"string({self._partition_by}) AS part", "_metadata.file_name AS file")
         stored = self.read(shared, seen).selectExpr(f"struct({', '.join(key)}) AS key", *place)
-        new = self.read_draft(batch, shared).selectExpr(f"struct({', '.join(key)}) AS key")
-        hit = set(stored.join(new, "key", "left_semi").drop("key").distinct().collect())
+        keys = new.selectExpr(f"struct({', '.join(key)}) AS key")
+        hit = set(stored.join(keys, "key", "left_semi").drop("key").distinct().collect())
 
         affected, spared = {name: [] for name, _ in hit}, []
         for name in affected:

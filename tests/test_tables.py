@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dayvane.errors import ConstraintViolation, KeyConflict
 from dayvane.operators import merging
+from dayvane.operators.lookup import Lookup
 from dayvane.plans.deployment import migrate_rows
 from dayvane.plans.parallel import side_by_side
 from dayvane.schema import DAILY_COLUMNS
@@ -77,6 +78,16 @@ def test_an_upsert_rewrites_only_the_file_that_holds_its_day(spark, tmp_path, da
     assert len(temperatures(table)) == 81
 
 
+def test_a_rewrite_for_some_keys_spares_the_files_without_them(spark, tmp_path, days):
+    rows = days(*(day(NEW, f"100000-{n:05d}") for n in range(80)))
+    table = DailyTable(spark, tmp_path).restore(rows.repartition(8))
+    before = set(table.read().inputFiles())
+    gone = Lookup(days(day(NEW, "100000-00007")).select("station_id"), ["station_id"])
+    table.store.rewrite([NEW.year], lambda stored: gone.join_to(stored, "left_anti"), holding=gone)
+    assert len(before & set(table.read().inputFiles())) == 7
+    assert set(temperatures(table)) == {(f"100000-{n:05d}", NEW) for n in range(80) if n != 7}
+
+
 def test_an_empty_batch_changes_nothing(table, days):
     version = table.version()
     table.merge(days())

@@ -1,17 +1,25 @@
 """An n-gram model as a weighted automaton with failure arcs (Allauzen, Mohri and Roark, 2003).
 
-Every n-gram that was seen is an arc from the state of its history. A symbol without an arc takes
-the failure arc to the state with one symbol less of history, pays its weight and tries again. The
-state without history has an arc for every symbol.
+Every n-gram that was seen is an arc from the state of its history. A token without an arc takes
+the failure arc to the state with one token less of history, pays its weight and tries again. The
+state without history has an arc for every token.
+
+A token or n-gram is known by a 64-bit *key*. That of a common word is a small number, and up to
+three of those lie side by side in an n-gram's key, which compresses well. Any other key is a hash.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
+from dayvane.llm.arrays import mix
+
 END = 1
+SYMBOL_BITS = 21
+HASHED = np.uint64(1 << 63)
 
 _ROOT = 0
 _LANE_LENGTH = 128
@@ -19,7 +27,7 @@ _LANE_LENGTH = 128
 
 @dataclass(frozen=True)
 class Smoothing:
-    """Each history mixes its own counts with a prior: the estimate for one symbol less of history.
+    """Each history mixes its own counts with a prior: the estimate for one token less of history.
 
     ``P(w | h) = (c(hw) + m P(w | shorter h)) / (c(h) + m)``, with ``m = strength * c(h)**growth``.
     That is Witten-Bell smoothing with the number of different successors taken from Heaps' law. It
@@ -30,77 +38,86 @@ class Smoothing:
     strength: float = 8.0
     growth: float = 0.75
 
-    @property
-    def bits(self) -> int:
-        """An n-gram's key holds its symbols, none of them 0, in this many bits each."""
-        return 63 // self.order
-
     def prior_mass(self, counts: np.ndarray) -> np.ndarray:
         return self.strength * np.maximum(counts, 1) ** self.growth
 
 
-def ngram_keys(symbols: np.ndarray, smoothing: Smoothing) -> list[np.ndarray]:
-    """For each length from 2, the key of the n-gram that ends at each symbol; 0 if there is none.
+def extend(histories: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The key of each history followed by its token. The empty history's key is 0."""
+    keys = histories << SYMBOL_BITS | tokens
+    too_wide = (histories >= HASHED >> SYMBOL_BITS) | (tokens >= HASHED) & (histories != 0)
+    keys[too_wide] = mix(mix(histories[too_wide]) + tokens[too_wide]) | HASHED
+    return keys
+
+
+def ngram_keys(tokens: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each length from 2, the key of the n-gram that ends at each token; 0 if there is none.
 
     Each text ends with ``END``, which is also all the history that the next one starts with.
     """
-    padded = np.append(np.uint64(END), symbols.astype(np.uint64))
-    keys, found = padded, []
-    for length in range(2, smoothing.order + 1):
+    keys = padded = np.append(np.uint64(END), tokens)
+    for length in range(2, order + 1):
         has_history = (keys[:-1] != 0) & ((padded[:-1] != END) | (length == 2))
-        keys = np.append(np.uint64(0), (keys[:-1] << smoothing.bits | padded[1:]) * has_history)
-        found.append(keys[1:])
-    return found
+        keys = np.append(np.uint64(0), extend(keys[:-1], tokens) * has_history)
+        yield keys[1:]
 
 
 class BackoffAutomaton:
-    """The part of a model that some texts can reach. N-gram ``i`` is arc ``i`` and state ``i``."""
+    """The part of a model that ``tokens`` can reach. N-gram ``i`` is arc ``i`` and state ``i``.
+
+    ``keys`` are each of the tokens and each of their n-grams that the corpus has, once, and
+    ``counts`` how often it has them. Without history, a token's probability is its count plus one
+    over ``denominator``.
+    """
 
     def __init__(
-        self, keys: np.ndarray, counts: np.ndarray, unigram: np.ndarray, smoothing: Smoothing
+        self,
+        tokens: np.ndarray,
+        keys: np.ndarray,
+        counts: np.ndarray,
+        denominator: int,
+        smoothing: Smoothing,
     ):
-        """``keys`` are sorted and include all parts of each. ``unigram`` is indexed by symbol."""
-        self.bits, self.order = smoothing.bits, smoothing.order
-        keys, counts = np.append(0, keys.view(np.int64)), np.append(0, counts)
-        sources, symbols = np.searchsorted(keys, keys >> self.bits), keys & self._last(1)
-        self.arcs = pd.Index(sources << self.bits | symbols)
-        self.failures = np.full(len(keys), _ROOT, np.int32)
-        self.targets = np.arange(len(keys), dtype=np.int32)
-
-        masses, probabilities = smoothing.prior_mass(counts), np.append(1, unigram[symbols[1:]])
-        ends = np.searchsorted(keys, [self._last(n) for n in range(self.order + 1)], side="right")
-        for length in range(1, self.order + 1):
-            level = slice(ends[length - 1], ends[length])
-            if length > 1:
-                suffixes = keys[level] & self._last(length - 1)
-                self.failures[level] = pd.Index(keys[: level.start]).get_indexer(suffixes)
-                mass, seen = masses[sources[level]], counts[sources[level]]
-                prior = mass * probabilities[self.failures[level]]
-                probabilities[level] = (counts[level] + prior) / (seen + mass)
+        self.order = smoothing.order
+        self.keys, counts = np.append(np.uint64(0), keys), np.append(0, counts)
+        self.arcs = pd.Index(self.keys, copy=False)
+        self.failures = np.full(len(counts), _ROOT, np.int32)
+        self.targets = np.arange(len(counts), dtype=np.int32) * (self.order > 1)
+
+        masses, probabilities = smoothing.prior_mass(counts), (counts + 1) / denominator
+        shorter = self._arcs_of(np.append(np.uint64(END), tokens))
+        for length, grams in enumerate(ngram_keys(tokens, self.order), start=2):
+            arcs = self._arcs_of(grams)
+            seen = arcs > _ROOT
+            level, sources, failures = arcs[seen], shorter[:-1][seen], shorter[1:][seen]
+            mixed = counts[level] + masses[sources] * probabilities[failures]
+            probabilities[level] = mixed / (counts[sources] + masses[sources])
+            self.failures[level] = failures
             # The longest n-grams are no history, and nor is what precedes the end of a text.
-            forgets = (length == self.order) | ((length > 1) & (symbols[level] == END))
-            self.targets[level][forgets] = self.targets[self.failures[level][forgets]]
-        self.weights = np.log10(probabilities)
-        self.failure_weights = np.log10(masses / (counts + masses))
+            forgets = (length == self.order) | (tokens[seen] == END)
+            self.targets[level[forgets]] = self.targets[failures[forgets]]
+            shorter = np.insert(arcs, 0, _ROOT)
+        self.weights = np.log10(probabilities, out=probabilities)
+        self.failure_weights = np.log10(masses / (counts + masses), out=masses)
 
-    def traverse(self, symbols: np.ndarray) -> np.ndarray:
-        """Read texts from left to right, and give the log10 probability of each symbol.
+    def traverse(self, tokens: np.ndarray) -> np.ndarray:
+        """Read texts from left to right, and give the log10 probability of each token.
 
         The stream is cut into lanes that all advance together. A state depends on no more than the
-        last ``order - 1`` symbols, so a lane first reads those, uncounted, to reach its true state.
+        last ``order - 1`` tokens, so a lane first reads those, uncounted, to reach its true state.
         """
-        lead = self.order - 1
-        padded = np.pad(symbols, (lead, -len(symbols) % _LANE_LENGTH), constant_values=END)
+        lead, tokens = self.order - 1, np.asarray(tokens, np.uint64)
+        padded = np.pad(tokens, (lead, -len(tokens) % _LANE_LENGTH), constant_values=END)
         lanes = sliding_window_view(padded, lead + _LANE_LENGTH)[::_LANE_LENGTH]
         states = np.full(len(lanes), _ROOT)
         paid = [self._advance(states, column) for column in lanes.T.copy()]
-        return np.stack(paid[lead:]).T.ravel()[: len(symbols)]
+        return np.stack(paid[lead:]).T.ravel()[: len(tokens)]
 
-    def _advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Move each state on by its symbol, and give the weights of the arcs that it took."""
+    def _advance(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Move each state on by its token, and give the weights of the arcs that it took."""
         paid, waiting = np.zeros(len(states)), np.arange(len(states))
         for _ in range(self.order):
-            arcs = self.arcs.get_indexer(states[waiting] << self.bits | symbols[waiting])
+            arcs = self._arcs_of(extend(self.keys[states[waiting]], tokens[waiting]))
             moving, waiting, arcs = waiting[arcs >= 0], waiting[arcs < 0], arcs[arcs >= 0]
             paid[moving] += self.weights[arcs]
             states[moving] = self.targets[arcs]
@@ -108,6 +125,6 @@ class BackoffAutomaton:
             states[waiting] = self.failures[states[waiting]]
         return paid
 
-    def _last(self, n_symbols: int) -> int:
-        """The mask for the last symbols of a key, and so the greatest key of that length."""
-        return (1 << self.bits * n_symbols) - 1
+    def _arcs_of(self, keys: np.ndarray) -> np.ndarray:
+        """The arc of each key; -1 for an n-gram that was never seen."""
+        return self.arcs.get_indexer(keys).astype(np.int32)

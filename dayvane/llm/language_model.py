@@ -4,8 +4,8 @@ Nothing is pruned, so the model grows with the corpus and is never in one place.
 documents fetches the corpus-wide counts of its own n-grams, builds from them the part of the
 backoff automaton that it can reach, and traverses that.
 
-Frequent words are symbols of their own. All others share the symbol ``RARE`` within n-grams, and
-divide its probability by their exact counts, which the blocks fetch in the same way.
+The vocabulary has no limit. A broadcast list gives the commonest words short keys, only so that
+their n-grams travel in fewer bytes; all other words travel as hashes and count just the same.
 """
 
 from collections.abc import Iterator
@@ -21,18 +21,24 @@ from pyspark.sql import functions as F
 
 from dayvane.llm import documents
 from dayvane.llm.arrays import bounds_of, run_bounds, sums
-from dayvane.llm.backoff_automaton import END, BackoffAutomaton, Smoothing, ngram_keys
+from dayvane.llm.backoff_automaton import (
+    END,
+    HASHED,
+    SYMBOL_BITS,
+    BackoffAutomaton,
+    Smoothing,
+    ngram_keys,
+)
 from dayvane.llm.corpus_counts import with_corpus_counts
 from dayvane.llm.packets import decode, encode
 from dayvane.llm.texts import Words, chunks
 from dayvane.sources.scratch import releasing_shuffles, temporary_copy
 
-RARE = END + 1
 BLOCK_BYTES = 5 << 20
 
-# A word's key is its hash with this bit set, which no n-gram's key has.
-_WORD_BIT = np.uint64(1 << 63)
-_END_KEY = _WORD_BIT
+# What stands among a block's symbols for a word that is not on the list.
+_UNLISTED = 0
+_END_KEY = HASHED
 _BLOCKS = "n_keys long, documents binary, symbols binary, rare_words binary"
 _SCORES = (
     "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -47,18 +53,18 @@ def score_documents(
 ) -> DataFrame:
     """One row per row of ``docs``, scored by a model of the rows for which ``learn_from`` is true.
 
-    The tokens are the words between ASCII white space, with A to Z lowered, and one end. Words are
-    told apart by a 63-bit hash. ``score`` is the log10 probability of all ``n_tokens``, and
-    ``base_score`` that under add-one unigrams, with one more entry for unknown words. ``n_known``
-    of the tokens occur among the ``train_tokens``. ``max_symbols`` bounds the broadcast list of
-    frequent words. Words with equal counts are all on it or all off it; one seen once is off.
+    The tokens are the words between ASCII white space, with A to Z lowered, and one end. Words and
+    rare n-grams are told apart by 63-bit hashes. ``score`` is the log10 probability of all
+    ``n_tokens``, and ``base_score`` that under add-one unigrams, with one more entry for unknown
+    words. ``n_known`` of the tokens occur among the ``train_tokens``. ``max_symbols`` bounds the
+    broadcast list of common words, and changes no result.
 
     A null or empty text is just its end, and a long one is read whole. Repeated rows each count
     and come out, also with a null id. With nothing to learn from, all scores are 0. Other columns
     are ignored, and no rows give no rows.
     """
-    if RARE + max_symbols >= 1 << min(smoothing.bits, 31):
-        raise ValueError(f"{smoothing.order} of {max_symbols} symbols do not fit into one key")
+    if END + max_symbols >= 1 << SYMBOL_BITS:
+        raise ValueError(f"{max_symbols} symbols do not fit into {SYMBOL_BITS} bits")
     learns = F.coalesce(learn_from.cast("int"), F.lit(0)).alias("learns")
     texts = docs.select(documents.doc_id(), learns, documents.text())
     lexicon = _count_words(texts.where("learns = 1"), max_symbols)
@@ -71,7 +77,7 @@ def score_documents(
             parts = {
                 "documents": pa.table(rows),
                 "symbols": pa.table({"symbol": symbols}),
-                "rare_words": pa.table({"word": tokens[symbols == RARE]}),
+                "rare_words": pa.table({"word": tokens[symbols == _UNLISTED]}),
             }
             size = {"n_keys": [len(symbols) * max(smoothing.order - 1, 1)]}
             yield pa.record_batch(size | {name: [encode(part)] for name, part in parts.items()})
@@ -107,13 +113,8 @@ class _Lexicon:
         keys, symbols, _ = self.tables.value
         numbers, distinct = pd.factorize(tokens, sort=True)
         places = np.searchsorted(keys, distinct, side="right") - 1
-        return np.where(keys[places] == distinct, symbols[places], RARE).astype(np.int32)[numbers]
-
-    def unigram(self) -> np.ndarray:
-        """Each symbol's add-one probability; that of ``RARE`` is what the others leave."""
-        masses = self.counts + 1
-        masses[RARE] = max(self.denominator - masses[END] - masses[RARE + 1 :].sum(), 1)
-        return masses / self.denominator
+        listed = np.where(keys[places] == distinct, symbols[places], _UNLISTED)
+        return listed.astype(np.int32)[numbers]
 
 
 def _tokenize(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +122,7 @@ def _tokenize(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     tokens, n_tokens = [], []
     for chunk in chunks([rows]):
         words = Words(chunk["text"], lower=True)
-        tokens.append(np.insert(words.hashes() | _WORD_BIT, words.bounds[1:], _END_KEY))
+        tokens.append(np.insert(words.hashes() | HASHED, words.bounds[1:], _END_KEY))
         n_tokens.append(words.counts + 1)
     return np.concatenate(tokens), np.concatenate(n_tokens)
 
@@ -144,30 +145,37 @@ def _count_words(texts: DataFrame, max_symbols: int) -> _Lexicon:
         frequent = words.where((band > int(too_rare)) | is_end).toArrow()
 
     keys, counts = frequent["key"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    reserved = [0, counts[keys == _END_KEY].sum(), n_tokens.sum() - counts.sum()]
+    reserved = [0, counts[keys == _END_KEY].sum()]
     # The commonest words get the smallest symbols, which compress best.
     ranked = np.lexsort((keys, -counts))
     ranked = ranked[keys[ranked] != _END_KEY]
     keys, counts = np.append(_END_KEY, keys[ranked]), np.append(reserved, counts[ranked])
-    symbols, order = np.append(END, np.arange(RARE + 1, len(counts))), np.argsort(keys)
+    symbols, order = np.arange(END, len(counts)), np.argsort(keys)
     tables = spark.sparkContext.broadcast((keys[order], symbols[order].astype(np.int32), counts))
     return _Lexicon(int(n_tokens.sum()), int(n_distinct.sum()), tables)
 
 
-def _open(block: dict) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+def _open(block: dict) -> tuple[pa.Table, np.ndarray]:
+    """A block's documents, and the keys of their tokens."""
     rows, symbols, rare = (decode(block[part]) for part in ("documents", "symbols", "rare_words"))
-    return rows, symbols["symbol"].to_numpy(), rare["word"].to_numpy()
+    tokens = symbols["symbol"].to_numpy().astype(np.uint64)
+    tokens[tokens == _UNLISTED] = rare["word"].to_numpy()
+    return rows, tokens
 
 
 def _count_block(smoothing: Smoothing, block: dict) -> tuple[np.ndarray, np.ndarray]:
-    """All n-grams and rare words of a block, and how often its training documents have each."""
-    rows, symbols, rare_words = _open(block)
-    learns = np.repeat(rows["learns"].to_numpy().astype(np.uint64), rows["n_tokens"].to_numpy())
-    kinds = [(keys, learns, np.uint64(0)) for keys in ngram_keys(symbols, smoothing)]
+    """A block's n-grams and unlisted words, and how often its training documents have each."""
+    rows, tokens = _open(block)
+    learns = np.repeat(rows["learns"].to_numpy().astype(np.uint8), rows["n_tokens"].to_numpy())
+    # The top bit is the same within a kind, which leaves room to sort the count along.
+    kinds, hashed = [], [(tokens << 1 | learns)[tokens >= HASHED]]
+    for keys in ngram_keys(tokens, smoothing.order):
+        marked = keys << 1 | learns
+        kinds.append((marked[(keys != 0) & (keys < HASHED)], np.uint64(0)))
+        hashed.append(marked[keys >= HASHED])
     found = []
-    for keys, counts, top_bit in [*kinds, (rare_words, learns[symbols == RARE], _WORD_BIT)]:
-        # The top bit is the same within a kind, which leaves room to sort the count along.
-        marked = np.sort((keys << 1 | counts)[keys != 0])
+    for marked, top_bit in [*kinds, (np.concatenate(hashed), HASHED)]:
+        marked.sort()
         runs = run_bounds(marked >> 1)
         found.append((marked[runs[:-1]] >> 1 | top_bit, np.diff(bounds_of(marked & 1)[runs])))
     keys, counts = map(np.concatenate, zip(*found))
@@ -177,22 +185,21 @@ def _count_block(smoothing: Smoothing, block: dict) -> tuple[np.ndarray, np.ndar
 def _score_block(
     smoothing: Smoothing, lexicon: _Lexicon, block: dict, keys: np.ndarray, totals: np.ndarray
 ) -> pa.Table:
-    rows, symbols, rare_words = _open(block)
-    n_grams = np.searchsorted(keys, _WORD_BIT)
-    counts = lexicon.counts[symbols]
-    counts[symbols == RARE] = totals[n_grams + np.searchsorted(keys[n_grams:], rare_words)]
-    base = np.log10((counts + 1) / lexicon.denominator)
-
-    alphabet, seen = np.flatnonzero(np.bincount(symbols)), np.flatnonzero(totals[:n_grams])
-    unigram = lexicon.unigram()
+    rows, tokens = _open(block)
+    numbers, words = pd.factorize(tokens, sort=True)
+    listed, unlisted = np.split(words, [np.searchsorted(words, HASHED)])
+    word_counts = np.append(lexicon.counts[listed], totals[np.searchsorted(keys, unlisted)])
+    counts = word_counts[numbers]
+
+    is_arc = totals > 0
+    is_arc[np.searchsorted(keys, unlisted)] = False
     automaton = BackoffAutomaton(
-        np.append(alphabet.view(np.uint64), keys[seen]),
-        np.append(lexicon.counts[alphabet], totals[seen]),
-        unigram,
+        tokens,
+        np.append(words, keys[is_arc]),
+        np.append(word_counts, totals[is_arc]),
+        lexicon.denominator,
         smoothing,
     )
-    # A word's share of its symbol's probability: all of it, unless it is rare.
-    shares = base - np.log10(unigram[symbols])
     bounds = bounds_of(rows["n_tokens"].to_numpy())
     return pa.table(
         {
@@ -200,7 +207,7 @@ def _score_block(
             "n_tokens": rows["n_tokens"],
             "n_known": sums(counts > 0, bounds),
             "train_tokens": np.full(len(rows), lexicon.n_tokens),
-            "base_score": sums(base, bounds),
-            "score": sums(automaton.traverse(symbols) + shares, bounds),
+            "base_score": sums(np.log10((counts + 1) / lexicon.denominator), bounds),
+            "score": sums(automaton.traverse(tokens), bounds),
         }
     )

@@ -147,35 +147,30 @@ def benchmark_overlap(docs: list[dict], benchmark: list[dict]):
         )
 
 
-def language_model_scores(docs: list[dict], smoothing=Smoothing(), min_count: int = 2):
-    """The two marks hold a blank, so that they are no word."""
-    end, rare = " end", " rare"
+def language_model_scores(docs: list[dict], smoothing=Smoothing()):
+    """The mark for the end holds a blank, so that it is no word."""
+    end = " end"
     tokens = [[*re.findall(WORD, lower(doc["text"])), end] for doc in docs]
     training = [own for doc, own in zip(docs, tokens) if not in_fold(doc, 7)]
     counts = Counter(token for own in training for token in own)
     denominator = counts.total() + len(counts) + 1
 
-    def symbols(own: list[str]) -> list[str]:
-        return [end, *(t if t == end or counts[t] >= min_count else rare for t in own)]
-
-    rare_mass = 1 + sum(n + 1 for token, n in counts.items() if symbols([token])[1] == rare)
     seen = Counter()
-    for own in map(symbols, training):
-        seen.update(grams(own[1:], 1))
+    for own in training:
+        seen.update(grams(own, 1))
         for size in range(2, smoothing.order + 1):
-            seen.update(grams(own, size))
+            seen.update(grams([end, *own], size))
 
     for doc, own in zip(docs, tokens):
-        score, spelt = 0.0, tuple(symbols(own))
+        score, spelt = 0.0, (end, *own)
         for at, token in enumerate(own, start=1):
-            mass = rare_mass if spelt[at] == rare else counts[token] + 1
-            probability = mass / denominator
+            probability = (counts[token] + 1) / denominator
             for start in range(at - 1, max(at - smoothing.order, -1), -1):
                 n_history = seen[spelt[start:at]]
                 prior = smoothing.strength * max(n_history, 1) ** smoothing.growth
                 mixed = seen[spelt[start : at + 1]] + prior * probability
                 probability = mixed / (n_history + prior)
-            score += math.log10(probability * (counts[token] + 1) / mass)
+            score += math.log10(probability)
         yield dict(
             doc_id=doc["doc_id"],
             held_out=in_fold(doc, 7),

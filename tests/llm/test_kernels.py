@@ -108,9 +108,10 @@ def test_patterns_without_sure_trigrams_demand_nothing(pattern):
 def test_probabilities_after_any_history_add_up_to_one(order):
     smoothing, alphabet = Smoothing(order, strength=1.0), np.arange(1, 6)
     symbols = np.append(np.random.default_rng(0).choice(alphabet, 300), END)
-    grams = np.concatenate([symbols.astype(np.uint64), *ngram_keys(symbols, smoothing)])
+    tokens = symbols.astype(np.uint64)
+    grams = np.concatenate([tokens, *ngram_keys(tokens, smoothing.order)])
     keys, counts = np.unique(grams[grams != 0], return_counts=True)
-    automaton = BackoffAutomaton(keys, counts, np.bincount(symbols) / len(symbols), smoothing)
+    automaton = BackoffAutomaton(tokens, keys, counts, len(tokens) + len(set(tokens)), smoothing)
     for history in ([], [2], [3, 3], [5, 4, 2], [2, END], [2, END, 3], symbols[:128]):
         weights = [automaton.traverse(np.array([*history, symbol]))[-1] for symbol in alphabet]
         assert np.power(10, weights).sum() == pytest.approx(1)

@@ -172,11 +172,12 @@ def test_scores_do_not_depend_on_blocks(spark, awkward_corpus_dir, nothing_is_sm
     assert_same_rows(scored.withColumn("held_out", in_fold(2, 7)), expected)
 
 
-def test_words_beyond_the_symbols_keep_their_exact_counts(spark):
+@pytest.mark.parametrize("max_symbols", [0, 2])
+def test_scores_do_not_depend_on_the_list_of_common_words(spark, max_symbols):
     rows = [(0, "a a a a a a a a b b b b c c d d e"), (1, "c d e f a b")]
     docs = frame(spark, "documents", rows)
-    scored = language_model.score_documents(docs, ~in_fold(2, 7), max_symbols=2)
-    expected = brute_force.language_model_scores(rows_of(docs), min_count=4)
+    scored = language_model.score_documents(docs, ~in_fold(2, 7), max_symbols=max_symbols)
+    expected = brute_force.language_model_scores(rows_of(docs))
     assert_same_rows(scored.withColumn("held_out", in_fold(2, 7)), expected)
 
 

@@ -1,6 +1,7 @@
 """Every corpus query agrees with its plain version, on sample, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -33,18 +34,20 @@ pytestmark = pytest.mark.filterwarnings("ignore:no labelled text")
 
 @pytest.fixture(scope="module")
 def result(spark, request):
-    """The rows of a query for a folder. All run side by side: on tiny inputs they mostly wait."""
+    """The rows of a query for a folder. The selected ones run side by side, mostly waiting."""
 
     def run(name: str, data_dir: str) -> list[dict]:
         return getattr(queries, name)(spark, data_dir).toArrow().to_pylist()
 
+    @cache
+    def start(name: str, folder: str) -> Future:
+        return pool.submit(run, name, request.getfixturevalue(folder))
+
     with ThreadPoolExecutor(max_workers=6) as pool:
-        running = {
-            (name, folder): pool.submit(run, name, request.getfixturevalue(folder))
-            for name in EXPECTED
-            for folder in FOLDERS
-        }
-        yield lambda name, folder: running[name, folder].result()
+        for test in request.session.items:
+            if test.module is request.module and hasattr(test, "callspec"):
+                start(test.callspec.params["name"], test.callspec.params["folder"])
+        yield lambda name, folder: start(name, folder).result()
         pool.shutdown(cancel_futures=True)
 
 

@@ -8,14 +8,17 @@ small yearly digests. Anomalies move with their normals, so they are stored by c
 import hashlib
 import json
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from dayvane.climate import extremes, rollups, temperature
+from dayvane.climate.temperature import DAYS_BACK
 from dayvane.plans.parallel import side_by_side
 from dayvane.quality import coverage
 from dayvane.sources.files import OwnFolder, list_names
@@ -26,15 +29,17 @@ from dayvane.tables.stored import StoredTable
 
 Derivation = Callable[[DataFrame], DataFrame]
 
-_CATALOG = {
-    "dataset": "string",
-    "n_rows": "bigint",
-    "as_of": "date",
-    "table_version": "int",
-    "locations": "array<string>",
-    "columns": "string",
-    "year_stamps": "string",
-}
+_ENTRY = pa.schema(
+    {
+        "dataset": pa.string(),
+        "n_rows": pa.int64(),
+        "as_of": pa.date32(),
+        "table_version": pa.int32(),
+        "locations": pa.list_(pa.string()),
+        "columns": pa.string(),
+        "year_stamps": pa.string(),
+    }
+)
 
 
 def datasets(today: date) -> dict[str, Derivation]:
@@ -72,14 +77,10 @@ def refresh(spark: SparkSession, table: str, target: str, today: date) -> DataFr
         except Exception:
             folder.discard()
             raise
-
-        def entry(name: str, parts: _Parts) -> DataFrame:
-            facts = (today, manifest.version, parts.locations, parts.columns, json.dumps(stamps))
-            counted = parts.read(spark).select(F.lit(name), F.count("*"), *map(F.lit, facts))
-            return counted.toDF(*_CATALOG)
-
-        listed = reduce(DataFrame.union, (entry(*each) for each in stored.items()))
-        catalog.replace(listed.coalesce(1))
+        shared = {"as_of": today, "table_version": manifest.version}
+        shared["year_stamps"] = json.dumps(stamps)
+        listed = [{"dataset": name} | asdict(parts) | shared for name, parts in stored.items()]
+        catalog.replace(spark.createDataFrame(pa.Table.from_pylist(listed, _ENTRY)).coalesce(1))
     charted = catalog.read().where(F.col("dataset").isin(*datasets(today)))
     return charted.drop("columns", "year_stamps")
 
@@ -98,6 +99,7 @@ class _Parts:
 
     columns: str
     locations: list[str]
+    n_rows: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.columns).parquet(*self.locations)
@@ -118,36 +120,34 @@ class _Refresh:
 
     def run(self, today: date) -> dict[str, _Parts]:
         """Where every dataset and digest lies afterwards."""
+        by_year, from_digest = partial(_step, self._by_year), partial(_step, self._from_digest)
         yearly = self._together(
-            self._by_year,
-            network_daily_overview=(rollups.network_days, "year(date)"),
-            station_coverage=(coverage.yearly_coverage, "year"),
-            yearly_top_extremes=(extremes.yearly_top, "year"),
-            rolling_temperature=(temperature.rolling_means, "year(date)", temperature.DAYS_BACK),
-            closing_days=(rollups.closing_days, "year"),
-            month_sums=(rollups.month_sums, "year"),
-            yearly_records=(extremes.yearly_records, "year"),
-            yearly_frost=(temperature.yearly_frost, "year"),
-            checksums=(_temperature_checksums, "year"),
+            network_daily_overview=by_year(rollups.network_days, "year(date)"),
+            station_coverage=by_year(coverage.yearly_coverage, "year"),
+            yearly_top_extremes=by_year(extremes.yearly_top, "year"),
+            rolling_temperature=by_year(temperature.rolling_means, "year(date)", DAYS_BACK),
+            closing_days=by_year(rollups.closing_days, "year"),
+            month_sums=by_year(rollups.month_sums, "year"),
+            yearly_records=by_year(extremes.yearly_records, "year"),
+            yearly_frost=by_year(temperature.yearly_frost, "year"),
+            checksums=by_year(_temperature_checksums, "year"),
         )
         latest_days = partial(rollups.latest_days, today=today)
-        overall = self._together(
-            self._from_digest,
-            latest_conditions=(latest_days, yearly["closing_days"]),
-            station_period_rollup=(rollups.periods_of_months, yearly["month_sums"]),
-            station_records=(extremes.overall_records, yearly["yearly_records"]),
-            frost_spells=(temperature.spells_across_years, yearly["yearly_frost"]),
+        return yearly | self._together(
+            latest_conditions=from_digest(latest_days, yearly["closing_days"]),
+            station_period_rollup=from_digest(rollups.periods_of_months, yearly["month_sums"]),
+            station_records=from_digest(extremes.overall_records, yearly["yearly_records"]),
+            frost_spells=from_digest(temperature.spells_across_years, yearly["yearly_frost"]),
+            temperature_anomalies=_step(self._anomalies, yearly["checksums"]),
         )
-        anomalies = self._anomalies("temperature_anomalies", yearly["checksums"])
-        return yearly | overall | {"temperature_anomalies": anomalies}
 
     @property
     def _spark(self) -> SparkSession:
         return self.daily.store.spark
 
-    def _together(self, write: Callable[..., _Parts], **arguments: tuple) -> dict[str, _Parts]:
-        jobs = (partial(write, name, *own) for name, own in arguments.items())
-        return dict(zip(arguments, side_by_side(self._spark, *jobs)))
+    def _together(self, **steps: Callable[[str], _Parts]) -> dict[str, _Parts]:
+        jobs = (partial(step, name) for name, step in steps.items())
+        return dict(zip(steps, side_by_side(self._spark, *jobs)))
 
     def _by_year(self, name: str, derive: Derivation, year: str, days_back: int = 0) -> _Parts:
         """Rows that look ``days_back`` need the end of the year before, and change with it."""
@@ -175,11 +175,18 @@ class _Refresh:
             numbered = rows.withColumn("part", F.expr(part)).where(F.col("part").isin(stale))
             numbered.write.partitionBy("part").parquet(uri)
             locations += (f"{uri}/{new}" for new in list_names(uri) if new.startswith("part="))
-        return _Parts(rows.schema.toDDL(), sorted(locations))
+        parts = _Parts(rows.schema.toDDL(), sorted(locations))
+        return replace(parts, n_rows=parts.read(self._spark).count())
+
+
+def _step(write: Callable[..., _Parts], *arguments: object) -> Callable[[str], _Parts]:
+    """A write that only lacks the name of its dataset."""
+    return lambda name: write(name, *arguments)
 
 
 def _catalog(spark: SparkSession, target: str) -> StoredTable:
-    return StoredTable(spark, f"{target}/catalog", _CATALOG)
+    columns = {field.name: field.dataType.simpleString() for field in from_arrow_schema(_ENTRY)}
+    return StoredTable(spark, f"{target}/catalog", columns)
 
 
 def _year_stamps(manifest: Manifest) -> dict[str, str]:

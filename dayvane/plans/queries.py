@@ -186,7 +186,7 @@ def dashboard_refresh(
     """The dashboard's datasets after a refresh: one row for each, with its size."""
     table = working_copy(spark, data_dir)
     catalog = dashboard.refresh(spark, table.uri, scratch_folder(spark, "dashboard"), today)
-    return catalog.drop("location")
+    return catalog.drop("locations")
 
 
 def mirror_year_folders(spark: SparkSession, data_dir: str) -> DataFrame:

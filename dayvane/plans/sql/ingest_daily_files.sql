@@ -1,8 +1,5 @@
 -- The lines of the run date's text files that have no bad line.
-SELECT fields[1] AS station_id, n[2] AS year, n[3] AS month, n[4] AS day, n[5] AS hour,
-    n[6] AS air_temperature, n[7] AS dew_point, n[8] AS sea_lvl_pressure,
-    n[9] AS wind_direction, n[10] AS wind_speed, n[11] AS sky_condition,
-    n[12] AS one_hour_precipitation, n[13] AS six_hour_precipitation
+SELECT ${staging_fields}
 FROM (${text_file_lines})
 WHERE starts_with(file_path, 'raw/2024/') AND contains(file_path, '2024-01-15')
 QUALIFY bool_and(typed AND length(fields[1]) <= 14) OVER (PARTITION BY file_path)

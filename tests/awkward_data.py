@@ -138,6 +138,18 @@ def _combined_lines(rng: random.Random) -> list[dict]:
         *("raw/2024/2024-01-15.txt\n", "raw/20245/2024-01-15.txt", "Raw/2024/2024-01-15.txt"),
     ):
         files[path] = [good] * rng.randint(1, 3)
+
+    # 2011 repeats a day of 2010 and fails, so 2012 may have a day of 2011. 2013 has a bad file.
+    dated_in = {1998: [1998], 2010: [2010], 2011: [2010, 2011], 2012: [2011, 2012], 2013: [2013]}
+    for folder, years in dated_in.items():
+        for name, hours in {"early": (0, 1), "late": (1, 2)}.items():
+            files[f"raw/{folder}/{name}.txt"] = [
+                normal(line(year, 2, day, hour, air_temperature=folder % 100 + hour), station)
+                for year in years
+                for station, day in [(STATION, 28), (STATION, 30), ("short", 28)]
+                for hour in hours
+            ]
+    files["raw/2013/refused.txt"] = [*files["raw/2013/late.txt"], good + " "]
     return [{"file_path": path, "value": text} for path, texts in files.items() for text in texts]
 
 

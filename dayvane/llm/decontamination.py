@@ -2,7 +2,10 @@
 
 Of the word k-grams within each window of a text, the one that hashes lowest is a fingerprint. Two
 texts that share a window share that fingerprint, so joining fingerprints misses no shared window.
-Each hit is then extended word by word to both sides, so hashes decide nothing on their own.
+Each hit is then extended to the few windows around it, whose words decide, and not their hashes.
+
+Thousands of items may share a template. So a hit never meets the items one by one: both joins are
+with distinct keys, and a document looks up each list of items once, however often it is hit.
 """
 
 from collections.abc import Iterator
@@ -29,10 +32,7 @@ GRAM_WORDS = 7
 
 _FINGERPRINTS_AT_ONCE = 1 << 15
 _FILTER_SHIFTS = (40, 46, 52)
-_FINGERPRINT = (
-    "fingerprint long, size long, position long, "
-    "before array<binary>, gram array<binary>, after array<binary>"
-)
+_FINGERPRINT = "fingerprint long, size long, position long, context array<binary>"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -48,24 +48,35 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     listed. Documents with a repeated or null id are each judged on their own text. Other columns
     are ignored, and either table may be empty.
     """
-    sizes, hits = _search(docs, benchmark, window)
+    sizes, extended, passages = _search(docs, benchmark, window)
+    sorted_ids = F.sort_array(F.collect_set("item_id")).alias("items")
+    owners = passages.groupBy("passage").agg(sorted_ids)
+    owners = materialize(owners.withColumn("list", F.sha2(F.to_json("items"), 256)), "passages")
+    members = Lookup(owners.select("list", "items").distinct(), ["list"])
+
+    hits = Lookup(owners.select("passage", "list"), ["passage"]).join_to(extended)
     spans = merge_spans(hits.select(*IDENTITY, "start", "end").distinct(), IDENTITY)
-    items = hits.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    found = Lookup(spans.join(items, IDENTITY), IDENTITY).join_to(sizes, "left")
+    met = members.join_to(hits.select(*IDENTITY, "list").distinct())
+    items = met.withColumn("item_id", F.explode("items")).groupBy(*IDENTITY).agg(sorted_ids)
+    found = Lookup(spans.join(items, IDENTITY, "left"), IDENTITY).join_to(sizes, "left")
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "items"))
     return found.select("doc_id", "n_words", *lists)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_contamination` finds nothing, with all columns."""
-    hits = _search(docs, benchmark, window)[1]
+    _, extended, passages = _search(docs, benchmark, window)
+    hits = Lookup(passages.select("passage").distinct(), ["passage"]).join_to(extended)
     contaminated = Lookup(hits.select(*IDENTITY).distinct(), IDENTITY)
     rows = documents.boxed(docs, *documents.identity())
     return contaminated.join_to(rows, "left_anti").select("row.*")
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """Each document's number of words, and every extended hit, from one pass over the texts."""
+def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, ...]:
+    """Each document's number of words, the windows around its hits, and those of the items.
+
+    The documents' texts are read once.
+    """
 
     def winnow_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -76,9 +87,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
                 yield from _winnow(hashes, starts, size).rows(chunk.select(["item_id"]), words)
 
     items = benchmark.select(F.col("item_id").cast("string"), documents.text())
-    tests = items.mapInArrow(winnow_items, f"item_id string, {_FINGERPRINT}").drop("position")
-    renamed = {name: f"item_{name}" for name in ("before", "gram", "after")}
-    known = Lookup(tests.withColumnsRenamed(renamed).distinct(), ["fingerprint", "size"])
+    tests = materialize(items.mapInArrow(winnow_items, f"item_id string, {_FINGERPRINT}"), "items")
+    known = Lookup(tests.select("fingerprint", "size").distinct(), ["fingerprint", "size"])
     sizes = [row.size for row in known.rows.select("size").distinct().collect()]
     bloom_filter = _bloom_filter(known)
 
@@ -96,16 +106,20 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFra
     schema = f"doc_id long, id_key long, text_key long, n_words long, {_FINGERPRINT}"
     winnowed = materialize(texts.mapInArrow(winnow_documents, schema), "fingerprints")
 
-    met = known.join_to(winnowed.where("fingerprint IS NOT NULL")).where("gram = item_gram")
-    start = F.col("position") - _common_length("before", "item_before")
-    end = F.col("position") + F.size("gram") + _common_length("after", "item_after")
-    hits = met.withColumns({"start": start, "end": end}).where("end - start >= size")
-    return winnowed.where("fingerprint IS NULL").select(*IDENTITY, "doc_id", "n_words"), hits
+    hits = known.join_to(winnowed.where("fingerprint IS NOT NULL"), "left_semi")
+    counted = winnowed.where("fingerprint IS NULL").select(*IDENTITY, "doc_id", "n_words")
+    return counted, _extend(hits), _extend(tests)
 
 
-def _common_length(ours: str, theirs: str) -> Column:
-    agreeing = F.zip_with(ours, theirs, lambda our, their: our.eqNullSafe(their))
-    return F.array_position(F.array_append(agreeing, False), False) - 1
+def _extend(fingerprints: DataFrame) -> DataFrame:
+    """A row for each window that holds the k-gram: its ``start``, ``end`` and ``passage``."""
+    shifts = F.expr("explode(sequence(0, array_size(context) - int(size)))")
+    return fingerprints.withColumn("shift", shifts).selectExpr(
+        "* EXCEPT (context)",
+        "position + shift AS start",
+        "position + shift + size AS end",
+        "array_join(CAST(slice(context, shift + 1, int(size)) AS array<string>), ' ') AS passage",
+    )
 
 
 def _winnow(hashes: np.ndarray, starts: np.ndarray, size: int) -> "_Fingerprints":
@@ -132,26 +146,21 @@ class _Fingerprints:
         return _Fingerprints(self.size, self.places[likely], self.hashes[likely])
 
     def rows(self, owners: pa.RecordBatch, words: Words) -> Iterator[pa.RecordBatch]:
-        """Each with its words, and those to either side that a window can reach, nearest first."""
-        length = min(GRAM_WORDS, self.size)
-
-        def listed(firsts: np.ndarray, counts: np.ndarray, step: int = 1) -> pa.Array:
-            chosen = step * ranges(step * firsts, counts)
-            spelt = words.texts.cut(words.starts[chosen], words.lengths[chosen]).to_arrow()
-            return pa.ListArray.from_arrays(bounds_of(counts).astype("i4"), spelt.cast("binary"))
-
+        """Each with its ``context``: the words from ``position`` on that its windows can reach."""
+        reach = self.size - min(GRAM_WORDS, self.size)
         for first in range(0, len(self.places), _FINGERPRINTS_AT_ONCE):
             lot = slice(first, first + _FINGERPRINTS_AT_ONCE)
             at = self.places[lot]
             texts = np.searchsorted(words.bounds, at, side="right") - 1
-            n_before, n_after = at - words.bounds[texts], words.bounds[texts + 1] - at - length
+            starts = np.maximum(at - reach, words.bounds[texts])
+            counts = np.minimum(at + self.size, words.bounds[texts + 1]) - starts
+            chosen, bounds = ranges(starts, counts), bounds_of(counts).astype(np.int32)
+            spelt = words.texts.cut(words.starts[chosen], words.lengths[chosen]).to_arrow()
             columns = dict(zip(owners.column_names, owners.take(texts).columns)) | {
                 "fingerprint": self.hashes[lot].view(np.int64),
                 "size": np.full(len(at), self.size),
-                "position": n_before,
-                "before": listed(at - 1, np.minimum(n_before, self.size - length), step=-1),
-                "gram": listed(at, np.full(len(at), length)),
-                "after": listed(at + length, np.minimum(n_after, self.size - length)),
+                "position": starts - words.bounds[texts],
+                "context": pa.ListArray.from_arrays(bounds, spelt.cast("binary")),
             }
             yield pa.record_batch(columns)
 
@@ -161,7 +170,7 @@ def _without_fingerprints(owners: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(
         dict(zip(owners.column_names, owners.columns))
         | dict.fromkeys(("fingerprint", "size", "position"), numbers)
-        | dict.fromkeys(("before", "gram", "after"), lists)
+        | {"context": lists}
     )
 
 

@@ -24,7 +24,7 @@ from dayvane.llm import (
 )
 from dayvane.llm.backoff_automaton import Smoothing
 from dayvane.llm.bpe import decode_documents
-from dayvane.llm.decontamination import find_contamination
+from dayvane.llm.decontamination import drop_contaminated, find_contamination
 from dayvane.llm.documents import in_fold
 from dayvane.llm.quality_classifier import Training, fit_quality_model, score_quality
 from dayvane.llm.robust_distance import with_robust_distance
@@ -157,6 +157,24 @@ def test_contaminated_spans_and_items(spark, nothing_is_small):
     assert rows_of(found) == [dict(doc_id=1, n_words=12, spans=spans, items=["10", "9"])] * 7
 
 
+def test_a_template_of_many_items_may_be_hit_many_times(spark):
+    # Hit by item, this would be over a hundred million rows.
+    template = "the following are multiple choice questions with answers about the subject below"
+    benchmark = frame(spark, "benchmark", [(n, f"{template} item{n}") for n in range(10_000)])
+    quoting = " ".join(f"{template} gap{n}" for n in range(10_000))
+    docs = frame(spark, "documents", [(1, quoting), (2, "the following are clean")])
+    found = {row["doc_id"]: row for row in rows_of(find_contamination(docs, benchmark))}
+    assert found[1]["spans"] == [dict(start=13 * n, end=13 * n + 12) for n in range(10_000)]
+    assert found[1]["items"] == sorted(map(str, range(10_000)))
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark).collect()] == [2]
+
+
+def test_an_item_without_an_id_marks_words_but_is_not_listed(spark):
+    docs, benchmark = frame(spark, "documents", [(1, "a b")]), [(None, "b")]
+    found = find_contamination(docs, spark.createDataFrame(benchmark, "item_id long, text string"))
+    assert rows_of(found) == [dict(doc_id=1, n_words=2, spans=[dict(start=1, end=2)], items=[])]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     docs, benchmark = frame(spark, "documents", [(1, "a b")]), frame(spark, "benchmark", [])
     expected = [dict(doc_id=1, n_words=2, spans=[], items=[])]

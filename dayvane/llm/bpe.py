@@ -3,6 +3,10 @@
 A task cuts megabytes of text into words at once and lays the symbols of all distinct words in one
 flat array. In each round, every word merges its pair of the lowest rank, and the ranks of the new
 pairs are found by binary search in the sorted table of merges.
+
+A giant word would take thousands of rounds, so it is merged in short parts. That is exact wherever
+the two tokens at a seam, encoded on their own, stay apart: the first merge across the seam in the
+whole word would happen there too. Any other seam is given up, and the parts are merged again.
 """
 
 import json
@@ -32,6 +36,8 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CHUNK_BYTES = 1 << 20
 _IDS_AT_ONCE = 1 << 20
+_GIANT_WORD_BYTES = 4096
+_PART_BYTES = 32
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -100,14 +106,18 @@ class Vocabulary:
 
     def encode(self, strings: pa.Array) -> pa.ListArray:
         texts = Texts.of(strings)
-        words = Texts(texts.raw, self._word_bounds(texts, pc.utf8_length(strings).to_numpy()))
-        encoded = words.to_arrow().dictionary_encode()
-        ids, bounds = self._merge(*self._symbols(encoded.dictionary))
-
-        spelling = encoded.indices.to_numpy().astype(np.int64)
-        sizes = np.diff(bounds)[spelling]
-        per_text = bounds_of(sizes)[np.searchsorted(words.bounds, texts.bounds)].astype(np.int32)
-        return pa.ListArray.from_arrays(per_text, ids[ranges(bounds[spelling], sizes)])
+        words = self._word_bounds(texts, pc.utf8_length(strings).to_numpy())
+        seams, reach = self._seams(words), 0
+        while True:
+            parts = np.insert(words, np.searchsorted(words, seams), seams)
+            ids, bounds = self._encode_parts(Texts(texts.raw, parts))
+            crossed = seams[self._would_merge(ids, bounds[np.searchsorted(parts, seams)])]
+            if not len(crossed):
+                per_text = bounds[np.searchsorted(parts, texts.bounds)].astype(np.int32)
+                return pa.ListArray.from_arrays(per_text, ids)
+            # Ever more neighbours go too, or a shift could travel down a word one seam at a time.
+            before, through = np.searchsorted(crossed, [seams - reach, seams + reach + 1])
+            seams, reach = seams[before == through], 8 * reach + _PART_BYTES
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(self.unknown).to_numpy().view(np.uint32)
@@ -152,6 +162,30 @@ class Vocabulary:
             for start, end in pairwise(bounds):
                 yield from (match.span() for match in pattern.finditer(text, start, end))
 
+    def _seams(self, words: np.ndarray) -> np.ndarray:
+        """Where giant words are cut at first. A special token never is."""
+        lengths = np.diff(words)
+        longest_whole = max([_GIANT_WORD_BYTES, *(len(token.encode()) for token in self.special)])
+        giants = np.flatnonzero(lengths > longest_whole)
+        n_seams = (lengths[giants] - 1) // _PART_BYTES
+        return np.repeat(words[giants], n_seams) + _PART_BYTES * ranges(1, n_seams)
+
+    def _would_merge(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether the bytes of the token at each place and of the one before encode otherwise."""
+        if not len(places):
+            return np.zeros(0, bool)
+        spelt = Texts.of(self.spellings.take(ids[np.column_stack([places - 1, places]).ravel()]))
+        again, bounds = self._encode_parts(Texts(spelt.raw, spelt.bounds[::2].copy()))
+        return again[bounds[:-1]] != ids[places - 1]
+
+    def _encode_parts(self, parts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words or parts of words, and their bounds. Equal ones are merged once."""
+        encoded = parts.to_arrow().dictionary_encode()
+        ids, bounds = self._merge(*self._symbols(encoded.dictionary))
+        spelling = encoded.indices.to_numpy().astype(np.int64)
+        sizes = np.diff(bounds)[spelling]
+        return ids[ranges(bounds[spelling], sizes)], bounds_of(sizes)
+
     def _symbols(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """One symbol per byte, or per special token, and the number of each symbol's word."""
         words = Texts.of(spellings)

@@ -1,8 +1,11 @@
 """What runs inside a task, held against plain Python on generated input."""
 
 import os
+import random
 import re
+import string
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +65,25 @@ def test_encoding_agrees_with_the_library_and_decodes_to_the_text(tokenizers, te
     assert ours.decode(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize(
+    "pieces", [string.ascii_letters, "ACGT", "01", "-=.", "日本語é", ["the", "inter", "ation", "s"]]
+)
+def test_giant_words_encode_as_in_the_library(tokenizers, pieces):
+    ours, library = tokenizers
+    mixed = "".join(random.Random(0).choices(pieces, k=30_000))
+    runs = [pieces[1] * shift + pieces[0] * 20_000 for shift in range(4)]
+    texts = [f"a {mixed} b<|endoftext|>{mixed[7:]}", "", *runs, "\n" * 9_001]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert ours.encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_a_giant_word_takes_few_rounds(tokenizers):
+    ours, word = tokenizers[0], "".join(random.Random(0).choices(string.ascii_letters, k=100_000))
+    with mock.patch.object(ours, "_ranks_at", wraps=ours._ranks_at) as rounds:
+        ours.encode(pa.array([word]))
+    assert rounds.call_count < 500
+
+
 @repeatable
 @given(st.lists(st.integers(0, 255) | st.integers(50_000, 50_300)))
 def test_any_ids_decode_as_in_the_library(tokenizers, ids):

@@ -30,6 +30,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def on_a_cluster(spark) -> Iterator[None]:
+    """The session gives a made-up cluster as its master. Its shared folder is a bare path."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(spark.sparkContext, "master", "spark://cluster.invalid:7077")
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Captured tables of ordinary, dirty data."""

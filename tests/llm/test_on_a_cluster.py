@@ -3,8 +3,14 @@
 import pytest
 
 import corpus_pipeline
+from dayvane.llm import queries
+from tests.llm.test_queries import EXPECTED
 from tests.support import assert_same_rows
 
+QUERIES = [
+    "near_duplicate_groups",
+]
+
 pytestmark = pytest.mark.usefixtures("on_a_cluster")
 
 
@@ -12,3 +18,9 @@ def test_pipeline_drops_copies(spark, empty_corpus_dir):
     docs = spark.sql("VALUES (1, 'a b c'), (2, 'a b c'), (3, 'd e f') AS docs(doc_id, text)")
     kept = corpus_pipeline.deduplicate(spark, docs, empty_corpus_dir)
     assert_same_rows(kept, [{"doc_id": 1, "text": "a b c"}, {"doc_id": 3, "text": "d e f"}])
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_plain_version(spark, sample_dir, name):
+    expected = list(EXPECTED[name](sample_dir))
+    assert_same_rows(getattr(queries, name)(spark, sample_dir).select(*expected[0]), expected)

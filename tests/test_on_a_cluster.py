@@ -7,6 +7,7 @@ from tests.support import assert_same_rows, defined_rows
 
 QUERIES = [
     "append_staged_summary",
+    "backfill_resume",
 ]
 
 pytestmark = pytest.mark.usefixtures("on_a_cluster")

@@ -9,6 +9,7 @@ QUERIES = [
     "append_staged_summary",
     "backfill_resume",
     "backfill_strict_append",
+    "backfill_text_years",
 ]
 
 pytestmark = pytest.mark.usefixtures("on_a_cluster")

@@ -10,6 +10,7 @@ QUERIES = [
     "backfill_resume",
     "backfill_strict_append",
     "backfill_text_years",
+    "backfill_upsert",
 ]
 
 pytestmark = pytest.mark.usefixtures("on_a_cluster")

@@ -11,6 +11,7 @@ QUERIES = [
     "backfill_strict_append",
     "backfill_text_years",
     "backfill_upsert",
+    "clipped_temperature_baseline",
 ]
 
 pytestmark = pytest.mark.usefixtures("on_a_cluster")

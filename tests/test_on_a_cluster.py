@@ -12,6 +12,7 @@ QUERIES = [
     "backfill_text_years",
     "backfill_upsert",
     "clipped_temperature_baseline",
+    "closed_year_refresh",
 ]
 
 pytestmark = pytest.mark.usefixtures("on_a_cluster")

@@ -13,6 +13,7 @@ QUERIES = [
     "backfill_upsert",
     "clipped_temperature_baseline",
     "closed_year_refresh",
+    "combine_archives",
 ]
 
 pytestmark = pytest.mark.usefixtures("on_a_cluster")

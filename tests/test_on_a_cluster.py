@@ -14,6 +14,7 @@ QUERIES = [
     "clipped_temperature_baseline",
     "closed_year_refresh",
     "combine_archives",
+    "daily_catch_up",
 ]
 
 pytestmark = pytest.mark.usefixtures("on_a_cluster")

@@ -18,6 +18,7 @@ QUERIES = [
     "create_weather_table",
     "daily_catch_up",
     "daily_incremental_load",
+    "daily_row_history",
     "dashboard_refresh",
 ]
 

@@ -20,6 +20,7 @@ QUERIES = [
     "daily_incremental_load",
     "daily_row_history",
     "dashboard_refresh",
+    "dew_point_imputation",
 ]
 
 pytestmark = pytest.mark.usefixtures("on_a_cluster")

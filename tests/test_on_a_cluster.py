@@ -21,6 +21,7 @@ QUERIES = [
     "daily_row_history",
     "dashboard_refresh",
     "dew_point_imputation",
+    "full_initial_load",
 ]
 
 pytestmark = pytest.mark.usefixtures("on_a_cluster")

@@ -9,6 +9,7 @@ from tests.support import assert_same_rows
 
 QUERIES = [
     "near_duplicate_groups",
+    "repeated_passages",
 ]
 
 pytestmark = pytest.mark.usefixtures("on_a_cluster")

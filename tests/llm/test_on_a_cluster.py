@@ -11,6 +11,7 @@ QUERIES = [
     "language_model_scores",
     "near_duplicate_groups",
     "repeated_passages",
+    "url_verdicts",
 ]
 
 pytestmark = pytest.mark.usefixtures("on_a_cluster")

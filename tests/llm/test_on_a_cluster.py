@@ -8,6 +8,7 @@ from tests.llm.test_queries import EXPECTED
 from tests.support import assert_same_rows
 
 QUERIES = [
+    "benchmark_overlap",
     "language_model_scores",
     "near_duplicate_groups",
     "repeated_passages",

@@ -12,6 +12,7 @@ QUERIES = [
     "benchmark_overlap",
     "language_model_scores",
     "near_duplicate_groups",
+    "quality_outliers",
     "repeated_passages",
     "url_verdicts",
 ]

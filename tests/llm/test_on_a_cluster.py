@@ -14,6 +14,7 @@ QUERIES = [
     "near_duplicate_groups",
     "quality_outliers",
     "repeated_passages",
+    "secret_spans",
     "url_verdicts",
 ]
 

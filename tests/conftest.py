@@ -9,6 +9,7 @@ import pytest
 from dayvane.catalog import QUERIES
 from dayvane.session import build_session
 from tests import awkward_data
+from tests.settings import only_a_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -38,6 +39,13 @@ def on_a_cluster(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(scope="module")
+def in_a_warehouse(spark, on_a_cluster, tmp_path_factory) -> Iterator[None]:
+    """The made-up cluster names a warehouse, but no folder for checkpoints."""
+    with only_a_warehouse(spark, f"file:{tmp_path_factory.mktemp('warehouse')}"):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Captured tables of ordinary, dirty data."""

@@ -3,6 +3,7 @@
 import pytest
 
 from dayvane.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tests.settings import only_a_warehouse
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("on_a_cluster")
@@ -34,3 +35,23 @@ def test_a_cluster_that_names_no_folder_is_refused(spark, name_folder, monkeypat
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(spark)
+
+
+@pytest.mark.parametrize("scheme", ["", "file:"])
+def test_rows_are_kept_in_a_named_warehouse(spark, tmp_path, scheme):
+    with only_a_warehouse(spark, f"{scheme}{tmp_path}"):
+        assert_same_rows(materialize(spark.range(3), "ids"), [{"id": 0}, {"id": 1}, {"id": 2}])
+    assert list(tmp_path.glob("_scratch/dayvane-ids-*/*.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("master", "warehouse"),
+    [
+        ("yarn", "hdfs://cluster.invalid/spark-warehouse"),
+        ("local-cluster[2,1,1024]", "file:/home/jobs/spark-warehouse"),
+    ],
+)
+def test_a_warehouse_that_all_executors_reach_serves(spark, monkeypatch, master, warehouse):
+    monkeypatch.setattr(spark.sparkContext, "master", master)
+    with only_a_warehouse(spark, warehouse):
+        assert shared_folder(spark) == f"{warehouse}/_scratch"

@@ -7,6 +7,7 @@ from tests.llm.test_queries import EXPECTED
 from tests.support import assert_same_rows
 
 QUERIES = [
+    "archived_pages",
     "secret_spans",
 ]
 

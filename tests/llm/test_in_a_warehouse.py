@@ -9,6 +9,7 @@ from tests.support import assert_same_rows
 QUERIES = [
     "archived_pages",
     "secret_spans",
+    "url_verdicts",
 ]
 
 pytestmark = pytest.mark.usefixtures("in_a_warehouse")

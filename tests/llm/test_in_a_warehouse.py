@@ -11,6 +11,7 @@ QUERIES = [
     "benchmark_overlap",
     "language_model_scores",
     "near_duplicate_groups",
+    "quality_outliers",
     "repeated_passages",
     "secret_spans",
     "url_verdicts",

Hold less in monthly_rollup_refresh when finding touched months

Symptom: monthly_rollup_refresh kept whole daily rows in hash tables that grow with a task's input and spill once they outgrow its memory.
Evidence: To find changed months it grouped the old and new copy of every file that its own upsert had rewritten, on all 29 columns, and did so twice: 2.2 million rows and 176 MB of shuffle each time, with 117 MB in one task, on 0.04 GB of input.
Fix: The upsert's months come from its batch. Only files changed by other jobs are compared, on the five columns that the summary uses, and the touched months are computed once.
Effect: at 1 GB of input CPU 949 -> 526 s, shuffle 4.39 -> 0.41 GB, spill 1.23 -> 0.00 GB, read 2.07 -> 1.02 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 940 -> 570 MB; at 6 GB of input CPU 3980 -> 2020 s, shuffle 35.55 -> 9.03 GB, spill 14.18 -> 0.07 GB, read 13.57 -> 6.36 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 1208 -> 923 MB; with hot keys, at 1 GB of input CPU 902 -> 663 s, shuffle 4.39 -> 0.41 GB, spill 1.21 -> 0.00 GB, read 2.09 -> 1.05 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 973 -> 570 MB.

@@ -9,7 +9,8 @@ from dayvane.climate.rollups import MONTH_KEY, month_start, station_months
 from dayvane.operators.merging import upsert
 from dayvane.plans.staged_reports import loadable_days, unloadable_reports
 from dayvane.plans.staging import LoadReport, lineage, run_for
-from dayvane.schema import DECIMAL
+from dayvane.schema import DAILY_KEY, DECIMAL
+from dayvane.sources.scratch import temporary_copy
 from dayvane.tables.commits import Load
 from dayvane.tables.daily import DailyTable
 from dayvane.tables.stored import StoredTable
@@ -23,6 +24,9 @@ COLUMNS = {
     "highest_temperature": DECIMAL,
 }
 
+# The daily columns that a month is computed from.
+_SUMMARISED = (*DAILY_KEY, "air_temperature_avg", "air_temperature_min", "air_temperature_max")
+
 # The summary remembers, as the sequence of this load, which version of the daily table it shows.
 _FOLLOWS = "daily-table"
 
@@ -68,6 +72,7 @@ def upsert_and_refresh(new_days: DataFrame, daily: DailyTable, monthly: StoredTa
     been a month's extreme. After a stop between the two steps, running both again is correct.
     """
     with daily.checked(new_days) as batch:
+        before = daily.store.log.latest()
         daily.store.merge(batch, upsert())
         summary, now = monthly.log.latest(), daily.store.log.latest()
         shown = daily.store.log.at(summary.loads[_FOLLOWS])
@@ -75,12 +80,17 @@ def upsert_and_refresh(new_days: DataFrame, daily: DailyTable, monthly: StoredTa
             monthly.commit([])
             return
         new = daily.store.read_draft(batch).withColumn("refreshed_in", F.lit(summary.version + 1))
+        # The batch names every day that its upsert changed, so the files rewritten for it only need
+        # comparing if another job committed meanwhile. An empty batch commits nothing.
+        wrote_alone = now.version == before.version + bool(batch.folders)
+        changed = daily.store.differences(shown, before if wrote_alone else now, _SUMMARISED)
         touched = (
-            new.unionByName(daily.store.differences(shown, now), allowMissingColumns=True)
+            new.unionByName(changed, allowMissingColumns=True)
             .groupBy("station_id", month_start())
             .agg(F.max("refreshed_in").alias("refreshed_in"))
         )
         of_years = daily.store.read(now.changed_since(shown), now).select("*", month_start())
-        redone = station_months(of_years.join(touched, MONTH_KEY, "left_semi"))
-        with monthly.draft(touched.join(redone, MONTH_KEY, "left"), shuffle=False) as months:
-            monthly.merge(months, upsert(MONTH_KEY), Load(_FOLLOWS, now.version))
+        with temporary_copy(touched, "touched-months") as due:
+            redone = station_months(of_years.join(due, MONTH_KEY, "left_semi"))
+            with monthly.draft(due.join(redone, MONTH_KEY, "left"), shuffle=False) as months:
+                monthly.merge(months, upsert(MONTH_KEY), Load(_FOLLOWS, now.version))

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dayvane.operators.lookup import Lookup
 from dayvane.operators.merging import Rule
@@ -67,12 +68,14 @@ class StoredTable:
         names = draft.folders if partitions is None else partitions
         return self._scan(draft.folders[name] for name in names)
 
-    def differences(self, older: Manifest, newer: Manifest) -> DataFrame:
-        """The rows that only one of two versions has. Files that both have are not read."""
+    def differences(self, older: Manifest, newer: Manifest, columns: Collection[str]) -> DataFrame:
+        """The rows of ``columns`` that two versions differ by. Files in both are not read."""
         names = newer.changed_since(older)
         before, after = (self._files_of(names, version) for version in (older, newer))
-        counted = self._scan(before ^ after).groupBy(*self.columns).count()
-        return counted.where("count = 1").drop("count")
+        removed = self._scan(before - after).selectExpr(*columns, "-1 AS change")
+        added = self._scan(after - before).selectExpr(*columns, "1 AS change")
+        net = removed.union(added).groupBy(*columns).agg(F.sum("change").alias("change"))
+        return net.where("change != 0").drop("change")
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong in."""

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from dayvane.climate.rollups import station_months
 from dayvane.errors import BadInput, KeyConflict, LoadError
 from dayvane.periods import DEFAULT_RUN_TIME as RUN_TIME
 from dayvane.plans import backfill, dashboard, ingest, monthly, snapshots, staged_reports
@@ -38,6 +39,7 @@ from tests.support import (
     frame,
     line,
     packed,
+    plan_of,
     report,
     stopped_at_commit,
     temperatures,
@@ -355,6 +357,62 @@ def test_monthly_refresh_follows_its_own_and_other_jobs_changes(spark, table, tm
     assert sorted(rows) == [(3, 1, True), (6, 1, False), (9, 1, False)]
 
 
+@pytest.fixture
+def compared(table, monkeypatch) -> list:
+    """Each comparison of two versions that is asked of the table."""
+    found, differences = [], table.store.differences
+
+    def recording(*arguments):
+        found.append(differences(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(table.store, "differences", recording)
+    return found
+
+
+def test_monthly_refresh_compares_only_temperatures_of_other_jobs(spark, table, tmp_path, compared):
+    stored = [day(TENTH + timedelta(days), air_temperature_max=5) for days in range(40)]
+    months = monthly.monthly_table(spark, tmp_path / "months")
+    monthly.build_months(table.restore(frame(spark, WEATHER, stored)), months)
+    new = frame(spark, WEATHER, [day(TENTH, air_temperature_max=9)])
+    monthly.upsert_and_refresh(new, table, months)
+    assert compared.pop().inputFiles() == []
+
+    table.merge(frame(spark, WEATHER, [day(date(2022, 6, 1), air_temperature_max=6)]))
+    monthly.upsert_and_refresh(new, table, months)
+    (changed,) = compared
+    assert changed.inputFiles() == table.read(years=[2022]).inputFiles()
+    assert "wind_speed_avg" not in plan_of(changed)
+
+
+@pytest.mark.parametrize("n_new", [0, 1])
+def test_monthly_refresh_sees_an_overtaking_commit(spark, table, tmp_path, monkeypatch, n_new):
+    months = monthly.monthly_table(spark, tmp_path / "months")
+    monthly.build_months(table.restore(frame(spark, WEATHER, [day(TENTH)])), months)
+    merge = table.store.merge
+
+    def overtaken(*arguments):
+        DailyTable(spark, table.uri).merge(frame(spark, WEATHER, [day(date(2022, 6, 1))]))
+        merge(*arguments)
+
+    monkeypatch.setattr(table.store, "merge", overtaken)
+    new = frame(spark, WEATHER, [day(TENTH, air_temperature_max=9)] * n_new)
+    monthly.upsert_and_refresh(new, table, months)
+    rows = monthly.read_months(months).select("month_start", "refreshed").collect()
+    assert sorted(rows) == [(date(2022, 6, 1), False), (date(2024, 1, 1), bool(n_new))]
+
+
+def test_monthly_refresh_keeps_repeated_days_and_null_keys(spark, table, tmp_path):
+    february, march = date(2024, 2, 2), date(2024, 3, 3)
+    stored = [day(when, air_temperature_avg=5) for when in (TENTH, february, march) * 2]
+    stored += [day(None), day(TENTH, station_id=None)]
+    months = monthly.monthly_table(spark, tmp_path / "months")
+    monthly.build_months(table.restore(frame(spark, WEATHER, stored)), months)
+    table.merge(frame(spark, WEATHER, [day(march, n_records=9, air_temperature_avg=5)]))
+    monthly.upsert_and_refresh(frame(spark, WEATHER, [day(TENTH)]), table, months)
+    assert_same_rows(monthly.read_months(months).drop("refreshed"), station_months(table.read()))
+
+
 def test_dashboard_switches_all_datasets_at_once(spark, table, tmp_path, sample_dir):
     def refresh():
         return sorted(dashboard.refresh(spark, table.uri, tmp_path / "charts", TENTH).collect())

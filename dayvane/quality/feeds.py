Shuffle the lines once in snapshot_revisions

Symptom: snapshot_revisions wrote and read 216 MB of shuffle for 0.05 GB of input.
Evidence: Every line crossed two shuffles: 92 MB to count equal texts within a copy, which removed under 1 percent of the rows, then 111 MB to bring a text's copies together.
Fix: Lines go straight to the shuffle by file and text, and a running total over the sorted rows gives each copy's count. Only lines beyond a year of hourly reports are still added up first, so a file full of one text cannot flood a task. Nothing is broadcast.
Effect: at 1 GB of input CPU 455 -> 376 s, shuffle 2.74 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.71 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 470 -> 352 MB; at 6 GB of input CPU 1729 -> 1360 s, shuffle 19.04 -> 11.34 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 4.21 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 738 -> 268 MB; with hot keys, at 1 GB of input CPU 418 -> 393 s, shuffle 2.74 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.71 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 470 -> 352 MB.

@@ -1,7 +1,7 @@
 """Audits of the fetched copies: what they lack, how they change, and how late they fill up.
 
-One file may hold a large share of all lines, so lines only ever meet in partial aggregates.
-Windows and sets run over a file's snapshot dates, of which there is at most one per day.
+One file may hold a large share of all lines, so lines only meet in partial aggregates, or spread
+by their text. Other windows and sets run over a file's snapshot dates, at most one per day.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +15,11 @@ from dayvane.schema import DAILY_KEY, MEASURES, MIN_RECORDS
 # Sketches of 2**15 buckets have a standard error below 0.6 percent.
 _SKETCH_LG_BUCKETS = 15
 
+# A file holds a year of hourly reports, so an ordinary copy has no more lines than this.
+_HOURS_PER_YEAR = 366 * 24
+
+_TEXT_KEY = ["file_name", "half_1", "half_2"]
+
 
 def missing_values(lines: DataFrame) -> DataFrame:
     """Per station and field, how many good lines of the newest copies lack a value."""
@@ -60,20 +65,23 @@ def revisions(lines: DataFrame) -> DataFrame:
     """Per copy, the lines added and removed since the file's previous copy, as multisets of text.
 
     Each text is compared with the last copy that had it. That counts as kept only if this was
-    the file's previous copy, so no self-join of the lines is needed. A text travels as 128 bits of
-    hash, and is itself never shuffled.
+    the file's previous copy, so no self-join of the lines is needed. A text's count in a copy is
+    the step in its running total, so one shuffle and one sort serve to count and to compare.
     """
-    by_text = Window.partitionBy("file_name", "half_1", "half_2").orderBy("snapshot_date")
-    halves = (F.xxhash64(F.lit(seed), "value").alias(f"half_{seed}") for seed in (1, 2))
-    texts = (
-        lines.groupBy(*COPY_KEY, *halves)
-        .agg(F.count("*").alias("n"))
-        .withColumns(
-            {
-                "last_seen": F.lag("snapshot_date").over(by_text),
-                "n_kept": F.least("n", F.lag("n", default=0).over(by_text)),
-            }
-        )
+    by_text = Window.partitionBy(*_TEXT_KEY).orderBy("snapshot_date")
+    so_far = by_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    goes_on = F.lead("n").over(by_text).isNotNull()
+    in_same_copy = F.lead("snapshot_date").over(by_text).eqNullSafe(F.col("snapshot_date"))
+    totals = _hashed_texts(lines).withColumns(
+        {"total": F.sum("n").over(so_far), "ends_copy": ~(goes_on & in_same_copy)}
+    )
+    last_total, total_before = (F.lag("total", back, 0).over(by_text) for back in (1, 2))
+    n = F.col("total") - last_total
+    texts = totals.where("ends_copy").select(
+        *COPY_KEY,
+        n.alias("n"),
+        F.lag("snapshot_date").over(by_text).alias("last_seen"),
+        F.least(n, last_total - total_before).alias("n_kept"),
     )
     copies = (
         texts.groupBy(*COPY_KEY, "last_seen")
@@ -172,3 +180,16 @@ def heavy_files(lines: DataFrame, min_percent: float = 1) -> DataFrame:
 
 def _timed_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where("hour BETWEEN 0 AND 23").withColumn("date", real_date())
+
+
+def _hashed_texts(lines: DataFrame) -> DataFrame:
+    """Rows that each stand for ``n`` lines of a copy with one text, given as 128 bits of hash.
+
+    Texts seldom repeat within a copy, so adding them all up would cost a shuffle and save nothing.
+    Only lines beyond an ordinary copy's length are added up, which bounds the rows of any one text.
+    """
+    halves = (F.xxhash64(F.lit(seed), "value").alias(f"half_{seed}") for seed in (1, 2))
+    key = [*COPY_KEY, *halves]
+    ordinary = lines.where(f"line_no <= {_HOURS_PER_YEAR}").select(*key, F.lit(1).alias("n"))
+    surplus = lines.where(f"line_no > {_HOURS_PER_YEAR} OR line_no IS NULL")
+    return ordinary.unionByName(surplus.groupBy(*key).agg(F.count("*").alias("n")))

@@ -8,6 +8,7 @@ from dayvane.catalog import QUERIES
 from dayvane.operators.listing import in_year_folders
 from dayvane.operators.parsing import check_archives, parse_lines
 from dayvane.operators.summary import summarize
+from dayvane.quality.feeds import revisions
 from dayvane.sources.archives import unpack
 from dayvane.sources.datasets import ARCHIVES, RAW_LINES
 from tests.support import plan_of, settings
@@ -99,6 +100,18 @@ def test_revisions_shuffle_no_text(spark, sample_dir):
     assert not re.search(r"\) Exchange\nInput.*value#", plan)
 
 
+def test_revisions_shuffle_the_lines_of_ordinary_copies_once(spark):
+    # With constant line numbers, the optimizer drops the branch for overlong copies.
+    lines = spark.range(9).selectExpr(
+        "string(id % 2) AS file_name",
+        "date_from_unix_date(int(id)) AS snapshot_date",
+        "1L AS line_no",
+        "string(id % 3) AS value",
+    )
+    assert len(re.findall(r"\) Exchange\nInput.*half_1#", plan_of(revisions(lines)))) == 1
+    assert operators(revisions(lines)).count("Exchange") == 4
+
+
 def test_only_the_columns_in_use_are_read(spark, sample_dir):
     plan = plan_of(QUERIES["reporting_gaps"](spark, sample_dir))
     assert "ReadSchema: struct<station_id:string,date:date>" in plan

@@ -58,6 +58,25 @@ def test_revisions_compare_multisets_with_the_previous_copy(answer):
     ]
 
 
+def test_revisions_count_a_text_that_fills_an_overlong_copy(answer):
+    lines = copy_of([""] * 20_000 + ["a"], january(10)) + copy_of(["a"] + [""] * 9_000, january(11))
+    found = answer("snapshot_revisions", "snapshot_date n_lines n_added n_removed", lines=lines)
+    assert found == [(january(10), 20_001, 20_001, 0), (january(11), 9_001, 0, 11_000)]
+
+
+def test_revisions_count_repeated_rows_and_rows_with_nulls(answer):
+    lines = copy_of(["a", "c"], None) + copy_of(["a", None], january(10)) * 2
+    lines += [row | {"line_no": None} for row in copy_of(["a", None, "b"], january(11))]
+    lines += copy_of(["a"], january(12), file_name=None)
+    columns = "n_lines snapshot_date previous_date n_added n_removed"
+    assert answer("snapshot_revisions", columns, lines=lines) == [
+        (1, january(12), None, 1, 0),
+        (2, None, None, 2, 0),
+        (3, january(11), january(10), 1, 2),
+        (4, january(10), None, 4, 2),
+    ]
+
+
 def test_gaps_are_filled_across_midnight(answer):
     known = [(22, 10, 10), (22, 10, 20), (1, 11, 45), (8, 11, 0)]
     reports = [report(hour, on, air_temperature=value) for hour, on, value in known]
